@@ -1,0 +1,51 @@
+"""Mergeable frequency summaries computed per partition.
+
+Misra-Gries keeps at most ``k`` counters per partition. Summing the summaries of
+all partitions gives, for every item, an underestimate of its true count by at most
+N / (k + 1), where N is the number of items summarised. Only ``k`` rows per
+partition are shuffled, however skewed the items are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item STRING, count BIGINT"
+
+
+def _reduce(counters: dict, k: int) -> dict:
+    """Subtract the (k+1)-th largest counter from every counter and drop the non-positive ones."""
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counters.items() if c > cut}
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        total = 0
+        for batch in batches:
+            values = batch["item"].dropna()
+            total += len(values)
+            for item, c in values.value_counts(sort=False).items():
+                counters[item] = counters.get(item, 0) + int(c)
+            if len(counters) > 2 * k:
+                counters = _reduce(counters, k)
+        counters = _reduce(counters, k)
+        rows = [(item, c) for item, c in counters.items()] + [(None, total)]
+        yield pd.DataFrame(rows, columns=["item", "count"])
+    return run
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries of ``column`` with ``k`` counters.
+
+    Returns (item, count) rows; the row with a null item carries the number of
+    non-null items the partition summarised, so the total N needs no second pass.
+    """
+    return df.select(F.col(column).cast("string").alias("item")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
