@@ -303,3 +303,61 @@ WHERE e.type = 'SHARED_IDENTIFIERS' AND e.src <> e.dst
                   WHERE a.client = e.src AND b.client = e.dst)
 """
 
+
+
+# DuckDB reference for ring membership: reachability over undirected client links,
+# each client named by the smallest id it reaches.
+COMPONENT_CTES = f"""
+{CLEAN_GRAPH_CTES},
+clients AS (SELECT id, labels FROM clean_nodes WHERE list_contains(labels, 'Client')),
+links AS (SELECT id, src, dst FROM clean_edges
+          WHERE type = 'SHARED_IDENTIFIERS' AND src IN (SELECT id FROM clients) AND dst IN (SELECT id FROM clients)),
+und AS (SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links),
+reach(id, root) AS (SELECT id, id FROM clients UNION SELECT u.b, r.root FROM reach r JOIN und u ON u.a = r.id),
+components AS (SELECT id AS nodeId, min(root) AS componentId FROM reach GROUP BY id),
+sizes AS (SELECT componentId, count(*) AS clusterSize FROM components GROUP BY componentId)
+"""
+
+WEAKLY_CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {COMPONENT_CTES} SELECT nodeId, componentId FROM components"
+
+COMPONENT_SIZES_SQL = f"WITH RECURSIVE {COMPONENT_CTES} SELECT componentId, clusterSize FROM sizes"
+
+COMPONENT_MEMBERS_SQL = f"""
+WITH RECURSIVE {COMPONENT_CTES}
+SELECT c.componentId, s.clusterSize, list_sort(list(c.nodeId)) AS nodes
+FROM components c JOIN sizes s USING (componentId) GROUP BY c.componentId, s.clusterSize
+"""
+
+RING_PAIRS_TEMPLATE = """
+WITH RECURSIVE {ctes},
+big AS (SELECT c.nodeId FROM components c JOIN sizes s USING (componentId) WHERE s.clusterSize > {threshold})
+SELECT src AS client, dst AS others FROM links WHERE src IN (SELECT nodeId FROM big)
+UNION ALL
+SELECT dst, src FROM links WHERE src IN (SELECT nodeId FROM big) AND src <> dst
+"""
+
+FRAUD_RINGS_GT9_SQL = RING_PAIRS_TEMPLATE.format(ctes=COMPONENT_CTES, threshold=9)
+
+FRAUD_RINGS_GT10_SQL = RING_PAIRS_TEMPLATE.format(ctes=COMPONENT_CTES, threshold=10)
+
+FRAUD_RING_COUNTS_SQL = f"""
+WITH RECURSIVE {COMPONENT_CTES}
+SELECT CAST(t.threshold AS INTEGER) AS threshold, count(s.componentId) AS n_clusters
+FROM (VALUES (9), (10)) AS t(threshold) LEFT JOIN sizes s ON s.clusterSize > t.threshold
+GROUP BY t.threshold
+"""
+
+RING_SUMMARY_SQL = f"""
+WITH RECURSIVE {COMPONENT_CTES},
+members AS (SELECT c.componentId, c.nodeId, list_contains(n.labels, 'FirstPartyFraudster') AS fraud
+            FROM components c JOIN clean_nodes n ON n.id = c.nodeId),
+moved AS (
+  SELECT componentId, sum(amount) AS total_amount FROM (
+    SELECT DISTINCT c.componentId, t.id, t.amount
+    FROM clean_edges e JOIN components c ON c.nodeId = e.src JOIN clean_nodes t ON t.id = e.dst
+    WHERE e.type = 'PERFORMED' AND list_contains(t.labels, 'Transaction')) x GROUP BY componentId)
+SELECT m.componentId, count(*) AS clusterSize, count(*) FILTER (WHERE fraud) AS n_fraudsters,
+       (SELECT count(*) FROM links l JOIN components c ON c.nodeId = l.src WHERE c.componentId = m.componentId) AS n_links,
+       coalesce((SELECT total_amount FROM moved v WHERE v.componentId = m.componentId), 0.0) AS total_amount
+FROM members m GROUP BY m.componentId HAVING count(*) >= 2
+"""
