@@ -177,37 +177,56 @@ SELECT topic, "partition", key, "offset", value, "timestamp" FROM ranked WHERE r
 """
 
 
-def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
-    """Activity sessions per (topic, key): a record joins the current session when it
-    comes less than ``gap_seconds`` after the previous one.
+PARTIAL_SESSION_SCHEMA = "topic STRING, key BINARY, first_t BIGINT, last_t BIGINT, n BIGINT"
 
-    Sessions are built in two levels so a hot key never lands on one task: first
-    within (topic, key, hour bucket) groups, then the partial sessions (at most a
-    few per bucket) are stitched across bucket boundaries with the same gap rule.
+
+def partial_sessions(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions of (topic, key) computed inside UTC time buckets only.
+
+    Within a bucket a record joins the current session when it comes less than
+    ``gap_seconds`` after the previous one. Bucketing bounds every window partition
+    by one key's records in one bucket, so a hot key is spread over many tasks.
+    Returns (topic, key, first_t, last_t, n) with times in microseconds.
     """
     gap_us = gap_seconds * 1_000_000
-    ts = F.unix_micros("timestamp")
-    ev = (events.groupBy("topic", "key", ts.alias("t")).agg(F.count("*").alias("n"))
+    ev = (events.groupBy("topic", "key", F.unix_micros("timestamp").alias("t")).agg(F.count("*").alias("n"))
           .withColumn("b", F.floor(F.col("t") / (bucket_seconds * 1_000_000))))
-    w1 = Window.partitionBy("topic", "key", "b").orderBy("t")
-    local = (ev.withColumn("new", F.coalesce(F.col("t") - F.lag("t").over(w1) >= gap_us, F.lit(True)))
-             .withColumn("sid", F.sum(F.col("new").cast("int")).over(w1))
-             .groupBy("topic", "key", "b", "sid")
-             .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("n").alias("n")))
-    w2 = Window.partitionBy("topic", "key").orderBy("first_t")
-    stitched = (local
-                .withColumn("new", F.coalesce(F.col("first_t") - F.lag("last_t").over(w2) >= gap_us, F.lit(True)))
-                .withColumn("gid", F.sum(F.col("new").cast("int")).over(w2))
-                .groupBy("topic", "key", "gid")
-                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
-                     F.sum("n").alias("n_records")))
-    return stitched.select(
+    w = Window.partitionBy("topic", "key", "b").orderBy("t")
+    return (ev.withColumn("new", F.coalesce(F.col("t") - F.lag("t").over(w) >= gap_us, F.lit(True)))
+            .withColumn("sid", F.sum(F.col("new").cast("int")).over(w))
+            .groupBy("topic", "key", "b", "sid")
+            .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("n").cast("bigint").alias("n"))
+            .select("topic", "key", "first_t", "last_t", "n"))
+
+
+def stitch_sessions(partials: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Merge partial sessions of the same (topic, key) that overlap or lie closer than the gap.
+
+    Partial sessions may come from different buckets or different micro-batches and
+    may overlap in time; a partial session starts a new session only when it begins
+    at least ``gap_seconds`` after every earlier one has ended.
+    """
+    gap_us = gap_seconds * 1_000_000
+    w = Window.partitionBy("topic", "key").orderBy("first_t", "last_t")
+    reach = F.max("last_t").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (partials
+              .withColumn("new", F.coalesce(F.col("first_t") - reach >= gap_us, F.lit(True)))
+              .withColumn("gid", F.sum(F.col("new").cast("int")).over(w))
+              .groupBy("topic", "key", "gid")
+              .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
+                   F.sum("n").alias("n_records")))
+    return merged.select(
         "topic", "key",
         F.timestamp_micros("first_t").alias("session_start"),
         F.timestamp_micros(F.col("last_t") + gap_us).alias("session_end"),
         F.col("n_records").cast("bigint").alias("n_records"))
 
 
+def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Activity sessions of each (topic, key) separated by ``gap_seconds`` of silence."""
+    return stitch_sessions(partial_sessions(events, gap_seconds), gap_seconds)
+
+
 KEY_SESSIONS_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM topic_records WHERE key IS NOT NULL),
 flagged AS (
