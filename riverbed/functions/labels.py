@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def label_set(labels: Column | str = "labels") -> Column:
     """Distinct labels sorted ascending by code point; an empty list stays empty."""
     c = F.col(labels) if isinstance(labels, str) else labels
-    return F.array_sort(F.array_distinct(c))
+    return F.sort_array(F.array_distinct(c))
 
 
 def has_label(label: str, labels: Column | str = "labels") -> Column:

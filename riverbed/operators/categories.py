@@ -242,3 +242,6 @@ SELECT a.category AS cat_a, b.category AS cat_b, count(*) AS n_pages
 FROM page_tags a JOIN page_tags b ON a.page_id = b.page_id AND a.category < b.category
 GROUP BY 1, 2
 """
+
+
+TEXT_SCAN_SQL = "SELECT dump_file, line_no, value FROM dump_lines"

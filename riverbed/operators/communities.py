@@ -1,8 +1,8 @@
 """Iterative graph algorithms: PageRank over client transfers and label propagation.
 
 Both iterate joins and grouped aggregates over DataFrames. Ranks and labels are
-checkpointed to the shared checkpoint folder every few rounds so the plan never
-grows with the number of iterations and a lost executor costs a few rounds at most.
+checkpointed to the shared checkpoint folder every round, so the plan never grows
+with the number of iterations and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,45 +14,46 @@ from riverbed.session import checkpoint_root
 
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+             max_iter: int = 2000, unroll: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all vertices.
 
-    ``vertices`` has ``id``; ``arcs`` has ``a``, ``b``, ``w`` (weight). Iterates
-    r'(v) = (1 - d) / N + d * (sum_a r(a) w(a, v) / W(a) + S / N) until no rank moves
-    by more than ``tol`` relative to itself; the error left is then below
-    ``tol * d / (1 - d)``. Each iteration runs one job that both materialises the new
-    ranks and returns the change and the dangling mass for the next step. Raises
+    ``vertices`` has ``id``; ``arcs`` has ``a``, ``b``, ``w`` (weight) between vertices.
+    The fixed point of r = (1 - d) / N + d * (P^T r + S / N), S being the rank held by
+    vertices without out-arcs, is c * x where x solves x = 1 + d * P^T x and the scalar
+    c makes the ranks sum to 1. Iterating x needs no global scalar per step, so
+    ``unroll`` iterations run as one job (one shuffle each) and only their last change
+    comes back to the driver. The transition table carries a zero-weight self row per
+    vertex, so every vertex keeps a row and the previous iterate is referenced once.
+    Iterates are checkpointed after every job, which keeps the plan ``unroll`` steps
+    deep. Stops when no vertex moves by more than ``tol`` relative to itself; raises
     after ``max_iter`` iterations.
     """
     checkpoint_root(vertices.sparkSession)
-    ids = vertices.select("id").distinct().checkpoint()
-    n = ids.count()
-    if n == 0:
-        return ids.select(F.col("id"), F.lit(0.0).alias("rank"))
-    out_w = arcs.groupBy("a").agg(F.sum("w").alias("W"))
-    norm = (arcs.join(out_w, "a").select("a", "b", (F.col("w") / F.col("W")).alias("p"))
-            .checkpoint())
-    has_out = out_w.select(F.col("a").alias("id"), F.lit(True).alias("has_out"))
-    ranks = (ids.join(has_out, "id", "left")
-             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (norm.join(ranks.select(F.col("id").alias("a"), "rank"), "a")
-                   .groupBy(F.col("b").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = (ranks.join(contrib, "id", "left")
-               .select("id", "has_out", F.col("rank").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks.unpersist()
-        ranks = new.select("id", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if (stats["change"] or 0.0) < tol:
-            return ranks.select("id", "rank")
+    ids = vertices.select("id").distinct()
+    out_w = arcs.groupBy("a").agg(F.sum("w").alias("w_out"))
+    moves = arcs.join(out_w, "a").select(
+        "a", "b", (F.col("w") / F.col("w_out")).alias("p"), F.lit(False).alias("self"))
+    selves = ids.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("p"),
+                        F.lit(True).alias("self"))
+    transitions = moves.unionByName(selves).checkpoint()
+    x = selves.select(F.col("a").alias("id"), F.lit(1.0).alias("x")).checkpoint()
+    done = 0
+    while done < max_iter:
+        step = x
+        for _ in range(unroll):
+            step = (transitions.join(step.select(F.col("id").alias("a"), "x"), "a")
+                    .groupBy(F.col("b").alias("id"))
+                    .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"),
+                         F.max(F.when(F.col("self"), F.col("x"))).alias("old")))
+        step = step.checkpoint()
+        done += unroll
+        change = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        x = step.select("id", "x")
+        if change is None or change < tol:
+            total = x.agg(F.sum("x")).first()[0]
+            if total is None:
+                return x.select("id", F.lit(0.0).alias("rank"))
+            return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 

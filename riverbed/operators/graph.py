@@ -30,15 +30,19 @@ clean_edges AS (
 
 
 def clean_nodes(nodes: DataFrame) -> DataFrame:
-    """One row per node id with its label set normalised (sorted, distinct)."""
-    return (nodes.dropDuplicates(["id"])
-            .withColumn("labels", label_set("labels")))
+    """One row per node id with its label set normalised (sorted, distinct).
+
+    Rows sharing an id are identical copies, so a plain ``distinct`` (a hash
+    aggregate on the row) removes them; keeping one row per id with ``first`` would
+    force a sort-based aggregate because of the array column.
+    """
+    return nodes.distinct().withColumn("labels", label_set("labels"))
 
 
 def clean_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per edge id whose source and target both exist among the nodes."""
     ids = nodes.select("id")
-    deduped = edges.dropDuplicates(["id"])
+    deduped = edges.distinct()
     return (deduped
             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -50,7 +54,7 @@ def dangling_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ids = nodes.select("id").distinct()
     src_ok = ids.select(F.col("id").alias("src"), F.lit(True).alias("src_ok"))
     dst_ok = ids.select(F.col("id").alias("dst"), F.lit(True).alias("dst_ok"))
-    flagged = (edges.dropDuplicates(["id"]).select("id", "src", "dst", "type")
+    flagged = (edges.select("id", "src", "dst", "type").distinct()
                .join(src_ok, "src", "left").join(dst_ok, "dst", "left"))
     missing = (F.when(F.col("src_ok").isNull() & F.col("dst_ok").isNull(), "both")
                .when(F.col("src_ok").isNull(), "src")
@@ -299,3 +303,8 @@ SELECT a.type AS type_1, b.type AS type_2, count(*) AS n_paths
 FROM inc a JOIN inc b ON a.node = b.node AND a.id <> b.id
 GROUP BY 1, 2
 """
+
+
+GRAPH_NODES_CLEAN_SQL = f"WITH {CLEAN_GRAPH_CTES} SELECT id, labels, name, amount, created_at FROM clean_nodes"
+
+GRAPH_EDGES_CLEAN_SQL = f"WITH {CLEAN_GRAPH_CTES} SELECT id, src, dst, type, created_at FROM clean_edges"

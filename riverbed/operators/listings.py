@@ -18,6 +18,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.functions.time import utc_date
+
 MONITOR = ["bucket", "prefix"]
 
 # DuckDB building blocks for the reference SQL: the ok-poll sequence with each
@@ -276,7 +278,7 @@ FROM per_poll WINDOW w AS (PARTITION BY bucket, prefix ORDER BY polled_at, poll_
 def folder_change_counts_daily(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """Added and removed keys per monitor, UTC day of the poll and top-level folder."""
     changes = listing_changes(polls, listings)
-    days = polls.select("poll_id", F.to_date("polled_at").alias("day"))
+    days = polls.select("poll_id", utc_date("polled_at").alias("day"))
     return (changes.join(days, "poll_id")
             .withColumn("folder", F.substring_index("key", "/", 1))
             .groupBy("bucket", "prefix", "day", "folder")
@@ -297,10 +299,10 @@ def poll_health_daily(polls: DataFrame) -> DataFrame:
     """Polls, successes, failures and the longest gap between ok polls per monitor and UTC day."""
     seq = poll_sequence(polls)
     gaps = (seq.where(F.col("prev_polled_at").isNotNull())
-            .select(*MONITOR, F.to_date("polled_at").alias("day"),
+            .select(*MONITOR, utc_date("polled_at").alias("day"),
                     (F.unix_micros("polled_at") - F.unix_micros("prev_polled_at")).alias("gap_us"))
             .groupBy(*MONITOR, "day").agg((F.max("gap_us") / 1e6).alias("max_gap_seconds")))
-    daily = (polls.groupBy(*MONITOR, F.to_date("polled_at").alias("day"))
+    daily = (polls.groupBy(*MONITOR, utc_date("polled_at").alias("day"))
              .agg(F.count("*").alias("n_polls"),
                   F.count_if(F.col("status") == "ok").alias("n_ok"),
                   F.count_if(F.col("status") != "ok").alias("n_failed")))
@@ -345,3 +347,16 @@ UNION ALL SELECT poll_id, key, 'orphan_poll', n_rows FROM checked WHERE NOT know
 UNION ALL SELECT poll_id, key, 'failed_poll', n_rows FROM checked WHERE known AND status <> 'ok'
 UNION ALL SELECT poll_id, key, 'outside_prefix', n_rows FROM checked WHERE known AND NOT starts_with(key, prefix)
 """
+
+
+# Keys added and removed between the first and the latest ok poll of the monitor
+# that was polled last.
+BUCKET_PERIOD_DIFF_SQL = """
+WITH mon AS (SELECT bucket, prefix FROM bucket_polls WHERE status = 'ok' ORDER BY polled_at DESC, poll_id DESC LIMIT 1),
+ends AS (SELECT arg_min(poll_id, (polled_at, poll_id)) AS a, arg_max(poll_id, (polled_at, poll_id)) AS b
+         FROM bucket_polls p JOIN mon USING (bucket, prefix) WHERE p.status = 'ok'),
+ka AS (SELECT DISTINCT key FROM bucket_listings WHERE poll_id = (SELECT a FROM ends)),
+kb AS (SELECT DISTINCT key FROM bucket_listings WHERE poll_id = (SELECT b FROM ends))
+SELECT key, 'added' AS change FROM kb WHERE key NOT IN (SELECT key FROM ka)
+UNION ALL SELECT key, 'removed' FROM ka WHERE key NOT IN (SELECT key FROM kb)
+"""

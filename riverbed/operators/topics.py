@@ -238,3 +238,6 @@ SELECT topic, key, min("timestamp") AS session_start, max("timestamp") + INTERVA
        count(*) AS n_records
 FROM grouped GROUP BY topic, key, sid
 """
+
+
+TOPIC_INGEST_SQL = "SELECT DISTINCT key, value, topic, \"partition\", \"offset\", \"timestamp\", timestampType FROM topic_records"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.labels import has_label
-from riverbed.operators import communities, graph, patterns, rings
+from riverbed.operators import communities, graph, learn, patterns, rings
 from riverbed.operators.components import connected_components
 from riverbed.session import work_dir
 from riverbed.sources.tables import read_graph_edges, read_graph_nodes
@@ -202,3 +202,8 @@ def pagerank_clients(spark, base_dir):
 def label_propagation_communities(spark, base_dir, rounds: int = 5):
     nodes, edges = load_graph(spark, base_dir)
     return communities.label_propagation(nodes, edges, rounds)
+
+
+def fraudster_classifier(spark, base_dir):
+    nodes, edges, _, _, components = _rings(spark, base_dir)
+    return learn.fraudster_scores(nodes, edges, components)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from riverbed.operators import listings
 from riverbed.operators.graph import write_table
 from riverbed.session import work_dir
@@ -53,3 +55,18 @@ def listing_anomalies(spark, base_dir, out_dir: str | None = None):
     out = out_dir or work_dir(spark, "listing_anomalies")
     write_table(listings.listing_anomalies(*_inputs(spark, base_dir)), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def bucket_period_diff(spark, base_dir):
+    """What changed in the most recently polled monitor over its whole history:
+    the keys added and removed between its first and its latest ok listing."""
+    polls = read_bucket_polls(spark, base_dir)
+    latest = (polls.where("status = 'ok'").orderBy(F.desc("polled_at"), F.desc("poll_id"))
+              .select("bucket", "prefix").first())
+    if latest is None:
+        raise ValueError("no ok poll to compare")
+    span = (polls.where((F.col("status") == "ok") & (F.col("bucket") == latest["bucket"])
+                        & (F.col("prefix") == latest["prefix"]))
+            .agg(F.min(F.struct("polled_at", "poll_id")).alias("a"), F.max(F.struct("polled_at", "poll_id")).alias("b"))
+            .first())
+    return snapshot_diff(spark, base_dir, span["a"]["poll_id"], span["b"]["poll_id"])

@@ -26,7 +26,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "riverbed",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one in
@@ -39,6 +40,8 @@ def build_session(master: str | None = None, app_name: str = "riverbed",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
