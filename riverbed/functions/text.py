@@ -36,11 +36,12 @@ def split_lines(body: Column | str = "body") -> Column:
 
 
 def count_lines(body: Column | str = "body") -> Column:
-    """Number of lines of a body without materialising them."""
+    """Number of lines of a body without materialising them (null for an unknown body)."""
     c = F.col(body) if isinstance(body, str) else body
     breaks = F.size(F.split(c, LINE_BREAK_PATTERN, -1)) - 1
     ends_with_break = c.rlike(r"(\r\n|\n|\r)$")
-    return (F.when(c.isNull() | (c == ""), F.lit(0))
+    return (F.when(c.isNull(), F.lit(None))
+            .when(c == "", F.lit(0))
             .when(ends_with_break, breaks)
             .otherwise(breaks + 1)).cast("bigint")
 
