@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import checkpoint_root
+from riverbed.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 200
 
@@ -70,11 +70,11 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     partial answer.
     """
     checkpoint_root(vertices.sparkSession)
-    edges = _canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    edges = _canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))).transform(materialize)
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             break
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = _small_star(_large_star(edges)).transform(materialize)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     assigned = edges.select(F.col("big").alias("nodeId"), F.col("small").alias("componentId"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.labels import has_any_label, has_label
 from riverbed.operators.components import connected_components
 from riverbed.operators.graph import CLEAN_GRAPH_CTES
-from riverbed.session import checkpoint_root
+from riverbed.session import checkpoint_root, materialize
 
 LINK_TYPE = "SHARED_IDENTIFIERS"
 IDENTIFIER_LABELS = ("Email", "Phone", "Device")
@@ -177,9 +177,9 @@ def shortest_hops_to_fraud(clients: DataFrame, links: DataFrame, max_rounds: int
                  .select(F.col("src").alias("a"), F.col("dst").alias("b"))
                  .unionByName(links.where(F.col("src") != F.col("dst"))
                               .select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                 .distinct().checkpoint())
+                 .distinct().transform(materialize))
     settled = (clients.where(has_label("FirstPartyFraudster"))
-               .select(F.col("id").alias("node"), F.lit(0).alias("hops")).checkpoint())
+               .select(F.col("id").alias("node"), F.lit(0).alias("hops")).transform(materialize))
     frontier = settled
     hops = 0
     while not frontier.isEmpty():
@@ -190,8 +190,8 @@ def shortest_hops_to_fraud(clients: DataFrame, links: DataFrame, max_rounds: int
                    .select(F.col("b").alias("node")).distinct()
                    .join(settled, "node", "left_anti")
                    .select("node", F.lit(hops).alias("hops")))
-        frontier = reached.checkpoint()
-        settled = settled.unionByName(frontier).checkpoint()
+        frontier = reached.transform(materialize)
+        settled = settled.unionByName(frontier).transform(materialize)
     return (clients.select(F.col("id").alias("client_id"))
             .join(settled.withColumnRenamed("node", "client_id"), "client_id", "left")
             .select("client_id", F.col("hops").cast("int").alias("hops")))

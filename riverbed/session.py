@@ -33,7 +33,8 @@ def build_session(master: str | None = None, app_name: str = "riverbed",
     ``checkpoint_dir`` is only applied when the cluster has not named one in
     ``spark.checkpoint.dir``; on a cluster that setting must point at shared storage.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():
@@ -69,3 +70,16 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/riverbed/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "step"):
+    """Write ``df`` once to a fresh folder below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but runs the plan a single
+    time (an eager ``checkpoint()`` of an unpersisted plan computes it twice), and
+    the stored columnar copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
