@@ -111,18 +111,33 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM tags)
 """
 
 
-def page_spans(lines: DataFrame) -> DataFrame:
+def page_spans(lines: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
     """(dump_file, start, end) of every page: a '<page>' line whose next marker is '</page>'.
 
-    Only marker lines enter the window, so each dump file contributes two rows per page.
+    Only marker lines take part, and the "next marker" is found in two levels so no
+    window spans a whole dump file: inside buckets of ``bucket`` line numbers, and
+    for the last marker of a bucket from a per-file window over bucket summaries
+    (one row per bucket holding markers).
     """
     marks = (lines.select("dump_file", "line_no", F.trim("value").alias("mark"))
-             .where(F.col("mark").isin("<page>", "</page>")))
-    w = Window.partitionBy("dump_file").orderBy("line_no")
-    return (marks.select("dump_file", "line_no", "mark",
-                         F.lead("mark").over(w).alias("next_mark"),
-                         F.lead("line_no").over(w).alias("next_line"))
-            .where((F.col("mark") == "<page>") & (F.col("next_mark") == "</page>"))
+             .where(F.col("mark").isin("<page>", "</page>"))
+             .withColumn("b", F.floor(F.col("line_no") / bucket)))
+    inner = Window.partitionBy("dump_file", "b").orderBy("line_no")
+    local = marks.select("dump_file", "b", "line_no", "mark",
+                         F.lead("mark").over(inner).alias("next_mark"),
+                         F.lead("line_no").over(inner).alias("next_line"))
+    firsts = (marks.groupBy("dump_file", "b")
+              .agg(F.min_by("mark", "line_no").alias("first_mark"), F.min("line_no").alias("first_line")))
+    following = Window.partitionBy("dump_file").orderBy("b")
+    carry = firsts.select("dump_file", "b",
+                          F.lead("first_mark").over(following).alias("carry_mark"),
+                          F.lead("first_line").over(following).alias("carry_line"))
+    resolved = (local.join(carry, ["dump_file", "b"])
+                .select("dump_file", "line_no", "mark",
+                        F.coalesce("next_line", "carry_line").alias("next_line"),
+                        F.when(F.col("next_line").isNotNull(), F.col("next_mark"))
+                         .otherwise(F.col("carry_mark")).alias("next_mark")))
+    return (resolved.where((F.col("mark") == "<page>") & (F.col("next_mark") == "</page>"))
             .select("dump_file", F.col("line_no").alias("start"), F.col("next_line").alias("end")))
 
 

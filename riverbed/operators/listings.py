@@ -52,9 +52,13 @@ def poll_sequence(polls: DataFrame) -> DataFrame:
 
 
 def key_sets(listings: DataFrame, seq: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct (poll_id, key[, extra...]) of the listings of ok polls."""
+    """Distinct (poll_id, key[, extra...]) of the listings of ok polls.
+
+    Rows of one key in one poll are identical copies, so a plain ``distinct`` (a hash
+    aggregate) removes them.
+    """
     return (listings.join(seq.select("poll_id"), "poll_id", "left_semi")
-            .select("poll_id", "key", *extra).dropDuplicates(["poll_id", "key"]))
+            .select("poll_id", "key", *extra).distinct())
 
 
 def _shift_to_next(keys: DataFrame, seq: DataFrame) -> DataFrame:
@@ -155,8 +159,8 @@ def bucket_snapshot(polls: DataFrame, listings: DataFrame, as_of: _dt.datetime |
               .select(*MONITOR, F.col("last.poll_id").alias("poll_id")))
     rows = listings.where(F.col("key").startswith(key_prefix)) if key_prefix else listings
     return (rows.join(chosen, "poll_id")
-            .dropDuplicates(["poll_id", "key"])
-            .select("bucket", "prefix", "key", "poll_id", "size_bytes", "etag", "last_modified"))
+            .select("bucket", "prefix", "key", "poll_id", "size_bytes", "etag", "last_modified")
+            .distinct())
 
 
 BUCKET_SNAPSHOT_SQL = """

@@ -110,3 +110,11 @@ def test_text_scan_keeps_blank_and_repeated_lines(spark, data_dir):
     lines = read_dump_lines(spark, f"{data_dir}/sf0.01")
     assert lines.count() == lines.select("dump_file", "line_no").distinct().count()
     assert lines.where(F.col("value") == "").count() > 0
+
+
+def test_page_boundaries_across_small_line_buckets(spark):
+    rows = ["<page>", "<id>1</id>", "[[Category:A]]", "</page>", "x", "<page>", "<id>2</id>", "x", "x",
+            "[[Category:B]]", "</page>", "<page>", "<id>3</id>", "[[Category:C]]"]
+    spans = sorted(tuple(r) for r in categories.page_spans(_lines(spark, rows), bucket=2)
+                   .select("start", "end").collect())
+    assert spans == [(1, 4), (6, 11)]
