@@ -17,7 +17,9 @@ OFFSET_BUCKET = 1 << 16
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(RECORD_ID)
+    """One row per record. Redeliveries are identical rows, so a plain ``distinct``
+    (a hash aggregate) removes them without sorting payloads."""
+    return records.distinct()
 
 
 def topic_messages(records: DataFrame, topic: str = "app.messages") -> DataFrame:
