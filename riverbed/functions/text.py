@@ -6,8 +6,12 @@ code with no Python worker in the scan.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A category tag: '[[Category:' in exact case, then the shortest text (possibly
 # empty) before the next ']]'. Matches are found left to right without overlap.
@@ -25,6 +29,21 @@ def extract_categories(value: Column | str = "value", pattern: str = CATEGORY_PA
     return F.regexp_extract_all(c, F.lit(pattern), 1)
 
 
+def python_category_extractor(pattern: str = r"\[\[Category:(.*?)\]\]"):
+    """A vectorised pandas UDF applying Python's ``re.findall`` with ``pattern``.
+
+    Python's '.' excludes only '\n', which is what the native pattern reproduces; this
+    extractor is the slow path for patterns Java regular expressions cannot express.
+    """
+    compiled = re.compile(pattern)
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def extract(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: compiled.findall(v) if v is not None else [])
+
+    return extract
+
+
 def split_lines(body: Column | str = "body") -> Column:
     """Lines of a text body: a final line end adds no empty line, an empty body has none."""
     c = F.col(body) if isinstance(body, str) else body

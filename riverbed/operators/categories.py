@@ -41,14 +41,19 @@ FROM dump_lines
 """
 
 
-def category_occurrences(lines: DataFrame) -> DataFrame:
-    """One row per tag occurrence."""
-    return lines.select(F.explode(extract_categories("value")).alias("category"))
+def category_occurrences(lines: DataFrame, extractor=extract_categories) -> DataFrame:
+    """One row per tag occurrence.
+
+    ``extractor`` maps the line column to an array of tags; the default is the native
+    pattern extraction, and any other ``Column -> Column`` function (a different
+    pattern, or a user-defined function) can be passed in its place.
+    """
+    return lines.select(F.explode(extractor(F.col("value"))).alias("category"))
 
 
-def category_counts(lines: DataFrame) -> DataFrame:
+def category_counts(lines: DataFrame, extractor=extract_categories) -> DataFrame:
     """Occurrences per distinct category (the full histogram)."""
-    return category_occurrences(lines).groupBy("category").agg(F.count("*").alias("count"))
+    return category_occurrences(lines, extractor).groupBy("category").agg(F.count("*").alias("count"))
 
 
 CATEGORY_COUNTS_ALL_SQL = f"""
@@ -57,13 +62,13 @@ SELECT category, count(*) AS count FROM tags GROUP BY category
 """
 
 
-def top_categories(lines: DataFrame, k: int = 50) -> DataFrame:
+def top_categories(lines: DataFrame, k: int = 50, extractor=extract_categories) -> DataFrame:
     """The ``k`` most frequent categories, ties by category in code point order.
 
     Planned as a partial and final count followed by a top-k that keeps only ``k``
     rows per partition.
     """
-    return category_counts(lines).orderBy(F.desc("count"), "category").limit(k)
+    return category_counts(lines, extractor).orderBy(F.desc("count"), "category").limit(k)
 
 
 TOP_CATEGORIES_SQL = f"""

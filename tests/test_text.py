@@ -118,3 +118,21 @@ def test_page_boundaries_across_small_line_buckets(spark):
     spans = sorted(tuple(r) for r in categories.page_spans(_lines(spark, rows), bucket=2)
                    .select("start", "end").collect())
     assert spans == [(1, 4), (6, 11)]
+
+
+def test_python_extractor_agrees_with_native(spark, data_dir):
+    from riverbed.functions.text import python_category_extractor
+    lines = read_dump_lines(spark, f"{data_dir}/sf0.01")
+    native = {tuple(r) for r in categories.category_counts(lines).collect()}
+    python = {tuple(r) for r in categories.category_counts(lines, python_category_extractor()).collect()}
+    assert native == python
+
+
+def test_read_lines_round_trip(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/objects")
+    with open(f"{scratch}/objects/a.txt", "w", newline="") as f:
+        f.write("one\n\ntwo [[Category:T]]\r\nthree")
+    from riverbed.sources.text import read_lines
+    got = [r.value for r in read_lines(spark, f"{scratch}/objects").collect()]
+    assert sorted(got) == sorted(["one", "", "two [[Category:T]]", "three"])
