@@ -46,7 +46,7 @@ class MonitorStore:
 
 def process_polls(polls: DataFrame, listings: DataFrame, store: MonitorStore, batch_id: int) -> None:
     """Compare one micro-batch of polls with the saved snapshots and record the outcome."""
-    ok = polls.where(F.col("status") == "ok").select("poll_id", "bucket", "prefix", "polled_at")
+    ok = polls.where(F.col("status") == "ok").select("poll_id", "bucket", "prefix", "polled_at").cache()
     state = store.latest_state(batch_id).join(ok.select(*ops.MONITOR).distinct(), ops.MONITOR, "left_semi")
     state = state.cache()
     saved_batches = {r["batch"] for r in state.select("batch").distinct().collect()}
@@ -58,7 +58,7 @@ def process_polls(polls: DataFrame, listings: DataFrame, store: MonitorStore, ba
     seq_listings = batch_listings.unionByName(saved_keys.select("poll_id", "key"))
 
     changes = (ops.listing_changes(seq_polls, seq_listings)
-               .join(ok.select("poll_id"), "poll_id", "left_semi"))
+               .join(ok.select("poll_id"), "poll_id", "left_semi")).persist()
     store.changes.write(changes, batch_id)
 
     seq = ops.poll_sequence(seq_polls).join(ok.select("poll_id"), "poll_id", "left_semi")
@@ -81,7 +81,8 @@ def process_polls(polls: DataFrame, listings: DataFrame, store: MonitorStore, ba
                     F.lit(batch_id).cast("bigint").alias("batch")))
     store.snapshots.write(batch_listings.join(last.select("poll_id"), "poll_id", "left_semi").distinct(), batch_id)
     store.state.write(last, batch_id)
-    state.unpersist()
+    for cached in (changes, state, ok):
+        cached.unpersist()
 
 
 def run_monitor(polls: DataFrame, listings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
