@@ -218,7 +218,7 @@ def page_categories(lines: DataFrame) -> DataFrame:
     per_page = copies.groupBy("page_id").agg(
         F.min_by("title", F.struct("dump_file", "start")).alias("title"),
         F.count("*").alias("n_copies"))
-    cats = tags.groupBy("page_id").agg(F.array_sort(F.collect_list("category")).alias("categories"))
+    cats = tags.groupBy("page_id").agg(F.sort_array(F.collect_list("category")).alias("categories"))
     return (per_page.join(cats, "page_id", "left")
             .select("page_id", "title", "n_copies",
                     F.coalesce("categories", F.array().cast("array<string>")).alias("categories")))

@@ -239,7 +239,7 @@ FROM deg ORDER BY degree DESC, id LIMIT 20
 def transaction_amounts_by_type(nodes: DataFrame) -> DataFrame:
     """Count and amount statistics per transaction type (its labels besides Transaction)."""
     tx = nodes.where(has_label("Transaction")).select(
-        F.array_join(F.array_sort(F.array_except(F.array_distinct("labels"),
+        F.array_join(F.sort_array(F.array_except(F.array_distinct("labels"),
                                                  F.array(F.lit("Transaction")))), ":")
         .alias("transaction_type"),
         "amount")

@@ -63,7 +63,7 @@ def component_members(components: DataFrame, min_size: int = 1) -> DataFrame:
     sizes = component_sizes(components).where(F.col("clusterSize") >= min_size)
     return (components.join(sizes, "componentId")
             .groupBy("componentId", "clusterSize")
-            .agg(F.array_sort(F.collect_list("nodeId")).alias("nodes")))
+            .agg(F.sort_array(F.collect_list("nodeId")).alias("nodes")))
 
 
 def ring_pairs(components: DataFrame, links: DataFrame, threshold: int) -> DataFrame:
@@ -238,7 +238,7 @@ def shared_identifier_usage(nodes: DataFrame, edges: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("n_clients")).where(F.col("n_clients") >= 2))
     kinds = nodes.select(
         F.col("id").alias("identifier"),
-        F.array_join(F.array_sort(F.array_intersect(
+        F.array_join(F.sort_array(F.array_intersect(
             F.array_distinct("labels"), F.array(*[F.lit(x) for x in IDENTIFIER_LABELS]))), ":").alias("kind"),
         F.col("name").alias("value"))
     return counts.join(kinds, "identifier").select(

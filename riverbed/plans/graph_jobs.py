@@ -41,8 +41,12 @@ def edge_type_counts(spark, base_dir):
     return graph.edge_type_counts(edges)
 
 
-def user_nodes(spark, base_dir, label: str = "User"):
-    return graph.nodes_by_label(graph.clean_nodes(read_graph_nodes(spark, base_dir)), label)
+def user_nodes(spark, base_dir, label: str = "User", preview: bool = False):
+    """Nodes with ``label`` and their properties; ``preview`` prints the first 20 rows."""
+    result = graph.nodes_by_label(graph.clean_nodes(read_graph_nodes(spark, base_dir)), label)
+    if preview:
+        result.show(20)
+    return result
 
 
 def nodes_with_labels(spark, base_dir, all_of=("Client", "FirstPartyFraudster"), none_of=()):
@@ -107,9 +111,13 @@ def projected_ring_edges(spark, base_dir, out_dir: str | None = None):
     return spark.read.parquet(f"{out}/links")
 
 
-def fraud_transaction_types(spark, base_dir):
+def fraud_transaction_types(spark, base_dir, show: bool = False):
+    """Fraud paths per transaction label; ``show`` prints them by frequency, untruncated."""
     nodes, edges = load_graph(spark, base_dir)
-    return patterns.fraud_transaction_types(nodes, edges)
+    result = patterns.fraud_transaction_types(nodes, edges)
+    if show:
+        result.show(result.count(), truncate=False)
+    return result
 
 
 def second_degree_fraud_contacts(spark, base_dir):

@@ -42,3 +42,11 @@ def test_page_assignment_is_an_equi_join(spark, data_dir):
     copies, tags = categories.pages(read_dump_lines(spark, f"{data_dir}/sf0.01"))
     plan = _plan(tags)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_command_line_lists_every_job():
+    from riverbed.plans.cli import jobs
+    names = jobs()
+    assert {"top_categories", "listing_changes", "fraud_transaction_types", "topic_messages",
+            "bucket_monitor_stream", "file_arrival_log"} <= set(names)
+    assert "load_graph" not in names and "table_stream" not in names
