@@ -49,7 +49,7 @@ def client_features(nodes: DataFrame, edges: DataFrame, components: DataFrame) -
     sharing = uses.groupBy("identifier").agg(F.count("*").alias("sharing"))
     ident = (uses.join(sharing, "identifier").groupBy(F.col("client").alias("client_id"))
              .agg(F.count("*").alias("n_identifiers"), F.max("sharing").alias("max_sharing")))
-    performed = patterns._performed_by(nodes, edges, ("Client",))
+    performed = patterns.performed_by(nodes, edges, ("Client",))
     amounts = nodes.select(F.col("id").alias("t"), "amount")
     activity = (performed.join(amounts, "t").groupBy(F.col("payer").alias("client_id"))
                 .agg(F.count("*").alias("n_transactions"),
@@ -57,7 +57,7 @@ def client_features(nodes: DataFrame, edges: DataFrame, components: DataFrame) -
     arcs = patterns.client_transfer_arcs(nodes, edges)
     t_in = arcs.groupBy(F.col("b").alias("client_id")).agg(F.sum("w").alias("n_transfers_in"))
     t_out = arcs.groupBy(F.col("a").alias("client_id")).agg(F.sum("w").alias("n_transfers_out"))
-    ends = patterns._transaction_ends(nodes, edges).select("t", F.col("other").alias("client_id")).distinct()
+    ends = patterns.transaction_ends(nodes, edges).select("t", F.col("other").alias("client_id")).distinct()
     fraud_tx = ends.join(train_fraud, "client_id").select("t", F.col("client_id").alias("f")).distinct()
     contacts = (ends.join(fraud_tx, "t").where(F.col("client_id") != F.col("f"))
                 .groupBy("client_id").agg(F.count_distinct("f").alias("tx_train_fraud_contacts")))

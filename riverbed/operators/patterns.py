@@ -18,19 +18,19 @@ from riverbed.operators.graph import CLEAN_GRAPH_CTES, incidences
 FRAUDSTER = ("Client", "FirstPartyFraudster")
 
 
-def _end_roles(nodes: DataFrame) -> DataFrame:
+def client_roles(nodes: DataFrame) -> DataFrame:
     """Clients tagged as fraudster (True) or honest client (False)."""
     return (nodes.where(has_label("Client"))
             .select(F.col("id").alias("other"),
                     has_label("FirstPartyFraudster").alias("is_fraudster")))
 
 
-def _transaction_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def transaction_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(t, edge id, other, is_fraudster) for every edge between a transaction and a client."""
     transactions = nodes.where(has_label("Transaction")).select(F.col("id").alias("node"))
     return (incidences(edges, with_other=True)
             .join(transactions, "node", "left_semi")
-            .join(_end_roles(nodes), "other")
+            .join(client_roles(nodes), "other")
             .select(F.col("node").alias("t"), "id", "other", "is_fraudster"))
 
 
@@ -40,7 +40,7 @@ def fraud_transaction_types(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     For each transaction t, f = its edges to fraudster clients and c = its edges to
     honest clients; the two ends can never be the same edge, so t lies on f * c paths.
     """
-    per_tx = (_transaction_ends(nodes, edges)
+    per_tx = (transaction_ends(nodes, edges)
               .groupBy("t")
               .agg(F.count_if(F.col("is_fraudster")).alias("f"),
                    F.count_if(~F.col("is_fraudster")).alias("c"))
@@ -74,7 +74,7 @@ def second_degree_fraud_contacts(nodes: DataFrame, edges: DataFrame) -> DataFram
     Distinct (t, fraudster) and (t, client) pairs are formed first, so parallel edges
     never multiply the join; the join then yields one row per (client, t, fraudster).
     """
-    ends = _transaction_ends(nodes, edges).select("t", "other", "is_fraudster").distinct()
+    ends = transaction_ends(nodes, edges).select("t", "other", "is_fraudster").distinct()
     frauds = ends.where(F.col("is_fraudster")).select("t", F.col("other").alias("f"))
     honest = ends.where(~F.col("is_fraudster")).select("t", F.col("other").alias("client_id"))
     contacts = honest.join(frauds, "t")
@@ -97,7 +97,7 @@ GROUP BY c.id
 """
 
 
-def _performed_by(nodes: DataFrame, edges: DataFrame, payer_labels=("Client",)) -> DataFrame:
+def performed_by(nodes: DataFrame, edges: DataFrame, payer_labels=("Client",)) -> DataFrame:
     """(payer, t): PERFORMED edges from a node with ``payer_labels`` to a transaction."""
     payers = nodes.where(has_labels(payer_labels)).select(F.col("id").alias("src"))
     transactions = nodes.where(has_label("Transaction")).select(F.col("id").alias("dst"))
@@ -106,7 +106,7 @@ def _performed_by(nodes: DataFrame, edges: DataFrame, payer_labels=("Client",))
             .select(F.col("src").alias("payer"), F.col("dst").alias("t")))
 
 
-def _paid_to(nodes: DataFrame, edges: DataFrame, payee_label: str) -> DataFrame:
+def paid_to(nodes: DataFrame, edges: DataFrame, payee_label: str) -> DataFrame:
     """(t, payee): TO edges from a transaction to a node holding ``payee_label``."""
     payees = nodes.where(has_label(payee_label)).select(F.col("id").alias("dst"))
     transactions = nodes.where(has_label("Transaction")).select(F.col("id").alias("src"))
@@ -117,8 +117,8 @@ def _paid_to(nodes: DataFrame, edges: DataFrame, payee_label: str) -> DataFrame:
 
 def fraud_exposed_merchants(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Merchants paid by transactions that first-party fraudsters performed."""
-    fraud_tx = _performed_by(nodes, edges, FRAUDSTER).select("t").distinct()
-    paid = _paid_to(nodes, edges, "Merchant").join(fraud_tx, "t", "left_semi").distinct()
+    fraud_tx = performed_by(nodes, edges, FRAUDSTER).select("t").distinct()
+    paid = paid_to(nodes, edges, "Merchant").join(fraud_tx, "t", "left_semi").distinct()
     amounts = nodes.select(F.col("id").alias("t"), "amount")
     per_merchant = (paid.join(amounts, "t")
                     .groupBy(F.col("payee").alias("merchant_id"))
@@ -150,8 +150,8 @@ def distinct_payers_approx(nodes: DataFrame, edges: DataFrame, rsd: float = 0.01
     per task rather than one task holding all their payments. With ``rsd`` = 1% the
     5% error bound is five standard deviations; small counts are exact.
     """
-    payers = _performed_by(nodes, edges, ("Client",))
-    paid = _paid_to(nodes, edges, "Merchant")
+    payers = performed_by(nodes, edges, ("Client",))
+    paid = paid_to(nodes, edges, "Merchant")
     return (paid.join(payers, "t")
             .groupBy(F.col("payee").alias("merchant_id"))
             .agg(F.approx_count_distinct("payer", rsd).cast("bigint").alias("n_payers_est")))
@@ -170,8 +170,8 @@ GROUP BY m.id
 
 def client_transfer_arcs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Weighted arcs (a, b, w) between clients: one unit per (PERFORMED, TO) pair through a transaction."""
-    payers = _performed_by(nodes, edges, ("Client",))
-    payees = _paid_to(nodes, edges, "Client")
+    payers = performed_by(nodes, edges, ("Client",))
+    payees = paid_to(nodes, edges, "Client")
     return (payers.join(payees, "t")
             .groupBy(F.col("payer").alias("a"), F.col("payee").alias("b"))
             .agg(F.count("*").cast("double").alias("w")))
