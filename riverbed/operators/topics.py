@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.payloads import classify_payloads, decode_utf8
+from riverbed.session import materialize
 
 RECORD_ID = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 1 << 16
@@ -31,8 +32,13 @@ def topic_messages(records: DataFrame, topic: str = "app.messages") -> DataFrame
 
 def json_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(messages, quarantine): records whose payload is a JSON object with a string
-    'message', and every other non-null record with its raw bytes."""
-    classified = classify_payloads(distinct_records(records).where(F.col("value").isNotNull())).cache()
+    'message', and every other non-null record with its raw bytes.
+
+    Payloads are classified once and written below the shared checkpoint folder, so
+    both outputs read the stored classification instead of parsing twice.
+    """
+    classified = classify_payloads(distinct_records(records).where(F.col("value").isNotNull()))
+    classified = materialize(classified, "json_messages")
     fit = (classified.where(F.col("class") == "json_message")
            .select("topic", "partition", "offset", "message"))
     quarantine = (classified.where(F.col("class") != "json_message")
