@@ -166,10 +166,10 @@ def pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = page_spans(lines)
     useful = (lines.select(
         "dump_file", "line_no",
-        F.regexp_extract("value", r"<id>(.*?)</id>", 1).alias("id_text"),
+        F.regexp_extract("value", r"(?s)<id>(.*?)</id>", 1).alias("id_text"),
         F.col("value").contains("<id>").alias("has_id"),
-        F.regexp_extract("value", r"<title>(.*?)</title>", 1).alias("title"),
-        F.col("value").rlike(r"<title>.*?</title>").alias("has_title"),
+        F.regexp_extract("value", r"(?s)<title>(.*?)</title>", 1).alias("title"),
+        F.col("value").rlike(r"(?s)<title>.*?</title>").alias("has_title"),
         extract_categories("value").alias("categories"))
         .where(F.col("has_id") | F.col("has_title") | (F.size("categories") > 0)))
     placed = assign_to_pages(useful, spans)

@@ -136,3 +136,9 @@ def test_read_lines_round_trip(spark, scratch):
     from riverbed.sources.text import read_lines
     got = [r.value for r in read_lines(spark, f"{scratch}/objects").collect()]
     assert sorted(got) == sorted(["one", "", "two [[Category:T]]", "three"])
+
+
+def test_titles_keep_line_separator_characters(spark):
+    rows = ["<page>", "<title>A B\rC</title>", "<id>3</id>", "</page>"]
+    pages = categories.page_categories(_lines(spark, rows)).collect()
+    assert [(r.page_id, r.title) for r in pages] == [(3, "A B\rC")]
