@@ -364,3 +364,23 @@ kb AS (SELECT DISTINCT key FROM bucket_listings WHERE poll_id = (SELECT b FROM e
 SELECT key, 'added' AS change FROM kb WHERE key NOT IN (SELECT key FROM ka)
 UNION ALL SELECT key, 'removed' FROM ka WHERE key NOT IN (SELECT key FROM kb)
 """
+
+
+def detection_lag(polls: DataFrame, listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long each monitor takes to notice new objects.
+
+    For every key a poll reports as added, the lag is the poll's ``polled_at`` minus
+    the key's ``last_modified`` in that listing. Per monitor: number of additions, an
+    approximate median lag (rank error at most n / ``accuracy``) and the exact
+    largest lag, in seconds.
+    """
+    added = listing_changes(polls, listings).where(F.col("change") == "added")
+    modified = listings.select("poll_id", "key", "last_modified").distinct()
+    times = polls.select("poll_id", "polled_at")
+    lags = (added.join(modified, ["poll_id", "key"]).join(times, "poll_id")
+            .select("bucket", "prefix",
+                    ((F.unix_micros("polled_at") - F.unix_micros("last_modified")) / 1e6).alias("lag")))
+    return lags.groupBy("bucket", "prefix").agg(
+        F.count("*").alias("n_added"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("p50_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"))

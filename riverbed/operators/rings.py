@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.labels import has_any_label, has_label
 from riverbed.operators.components import connected_components
 from riverbed.operators.graph import CLEAN_GRAPH_CTES
+from riverbed.operators.patterns import paid_to, performed_by
 from riverbed.session import checkpoint_root, materialize
 
 LINK_TYPE = "SHARED_IDENTIFIERS"
@@ -361,3 +362,34 @@ SELECT m.componentId, count(*) AS clusterSize, count(*) FILTER (WHERE fraud) AS
        coalesce((SELECT total_amount FROM moved v WHERE v.componentId = m.componentId), 0.0) AS total_amount
 FROM members m GROUP BY m.componentId HAVING count(*) >= 2
 """
+
+
+def ring_transfer_flows(nodes: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
+    """Money moved between fraud rings through client-to-client transfers.
+
+    A transfer is a transaction performed by client a and paid to client b; it is
+    counted once per (payer ring, payee ring) with its amount (null amounts add
+    nothing). Flows inside one ring have equal ring ids.
+    """
+    ring = components.select(F.col("nodeId").alias("client"), F.col("componentId").alias("ring"))
+    payers = performed_by(nodes, edges).join(ring.withColumnRenamed("client", "payer"), "payer")
+    payees = paid_to(nodes, edges, "Client").join(ring.withColumnRenamed("client", "payee"), "payee")
+    flows = (payers.select("t", F.col("ring").alias("from_ring"))
+             .join(payees.select("t", F.col("ring").alias("to_ring")), "t")
+             .distinct()
+             .join(nodes.select(F.col("id").alias("t"), "amount"), "t"))
+    return flows.groupBy("from_ring", "to_ring").agg(
+        F.count("*").alias("n_transfers"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
+
+
+RING_TRANSFER_FLOWS_SQL = f"""
+WITH RECURSIVE {COMPONENT_CTES},
+transfers AS (
+  SELECT DISTINCT t.id AS t, ca.componentId AS from_ring, cb.componentId AS to_ring, t.amount
+  FROM clean_edges p JOIN clean_nodes t ON t.id = p.dst JOIN clean_edges e ON e.src = t.id
+       JOIN components ca ON ca.nodeId = p.src JOIN components cb ON cb.nodeId = e.dst
+  WHERE p.type = 'PERFORMED' AND e.type = 'TO' AND list_contains(t.labels, 'Transaction'))
+SELECT from_ring, to_ring, count(*) AS n_transfers, coalesce(sum(amount), 0.0) AS total_amount
+FROM transfers GROUP BY from_ring, to_ring
+"""

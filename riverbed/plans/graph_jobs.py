@@ -215,3 +215,8 @@ def label_propagation_communities(spark, base_dir, rounds: int = 5):
 def fraudster_classifier(spark, base_dir):
     nodes, edges, _, _, components = _rings(spark, base_dir)
     return learn.fraudster_scores(nodes, edges, components)
+
+
+def ring_transfer_flows(spark, base_dir):
+    nodes, edges, _, _, components = _rings(spark, base_dir)
+    return rings.ring_transfer_flows(nodes, edges, components)

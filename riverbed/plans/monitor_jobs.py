@@ -70,3 +70,7 @@ def bucket_period_diff(spark, base_dir):
             .agg(F.min(F.struct("polled_at", "poll_id")).alias("a"), F.max(F.struct("polled_at", "poll_id")).alias("b"))
             .first())
     return snapshot_diff(spark, base_dir, span["a"]["poll_id"], span["b"]["poll_id"])
+
+
+def detection_lag(spark, base_dir):
+    return listings.detection_lag(*_inputs(spark, base_dir))

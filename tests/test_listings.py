@@ -102,3 +102,22 @@ def test_law_previous_plus_added_minus_removed(spark, data_dir):
             continue
         c = changes.get(pid, {"added": set(), "removed": set()})
         assert (sets.get(prev, set()) | c["added"]) - c["removed"] == sets.get(pid, set())
+
+
+def test_detection_lag_against_python(spark, data_dir):
+    from collections import defaultdict
+
+    from riverbed.sources.tables import read_bucket_listings, read_bucket_polls
+    base = f"{data_dir}/sf0.01"
+    polls, rows = read_bucket_polls(spark, base), read_bucket_listings(spark, base)
+    when = {r.poll_id: r.polled_at for r in polls.collect()}
+    modified = {(r.poll_id, r.key): r.last_modified for r in rows.collect()}
+    lags = defaultdict(list)
+    for r in listings.listing_changes(polls, rows).where("change = 'added'").collect():
+        lags[(r.bucket, r.prefix)].append((when[r.poll_id] - modified[(r.poll_id, r.key)]).total_seconds())
+    for r in listings.detection_lag(polls, rows).collect():
+        values = sorted(lags[(r.bucket, r.prefix)])
+        assert r.n_added == len(values)
+        assert abs(r.max_lag_seconds - values[-1]) < 1e-6
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - r.p50_lag_seconds) < 1e-6]
+        assert ranks and min(abs(k - 0.5 * len(values)) for k in ranks) <= 0.01 * len(values) + 1

@@ -89,3 +89,9 @@ def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     got = assert_same(job(spark, folder), _duck(folder), sql)
     if scale == "sf0.01":
         assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ring_transfer_flows(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    assert_same(graph_jobs.ring_transfer_flows(spark, folder), _duck(folder), rings.RING_TRANSFER_FLOWS_SQL)
