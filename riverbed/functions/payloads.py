@@ -70,7 +70,7 @@ def classify_payloads(records: DataFrame) -> DataFrame:
     trivial = (F.when(F.col("value").isNull(), "null")
                .when(F.length("value") == 0, "empty")
                .when(~F.is_valid_utf8(raw), "invalid_utf8")
-               .when(raw.rlike(r"(?U)^\s+$"), "blank"))
+               .when(raw.rlike(r"(?U)^\s+\z"), "blank"))
     staged = records.withColumn("class", trivial)
     decided = staged.where(F.col("class").isNotNull()).withColumn("message", F.lit(None).cast("string"))
     parsed = (staged.where(F.col("class").isNull())

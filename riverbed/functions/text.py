@@ -48,7 +48,7 @@ def split_lines(body: Column | str = "body") -> Column:
     """Lines of a text body: a final line end adds no empty line, an empty body has none."""
     c = F.col(body) if isinstance(body, str) else body
     parts = F.split(c, LINE_BREAK_PATTERN, -1)
-    ends_with_break = c.rlike(r"(\r\n|\n|\r)$")
+    ends_with_break = c.rlike(r"(\r\n|\n|\r)\z")
     return (F.when(c.isNull() | (c == ""), F.array().cast("array<string>"))
             .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
             .otherwise(parts))
@@ -58,7 +58,7 @@ def count_lines(body: Column | str = "body") -> Column:
     """Number of lines of a body without materialising them (null for an unknown body)."""
     c = F.col(body) if isinstance(body, str) else body
     breaks = F.size(F.split(c, LINE_BREAK_PATTERN, -1)) - 1
-    ends_with_break = c.rlike(r"(\r\n|\n|\r)$")
+    ends_with_break = c.rlike(r"(\r\n|\n|\r)\z")
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.lit(0))
             .when(ends_with_break, breaks)
