@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import checkpoint_root, materialize
+from riverbed.session import Rounds, checkpoint_root, materialize
 
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6,
@@ -35,8 +35,9 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
         "a", "b", (F.col("w") / F.col("w_out")).alias("p"), F.lit(False).alias("self"))
     selves = ids.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("p"),
                         F.lit(True).alias("self"))
-    transitions = moves.unionByName(selves).transform(materialize)
-    x = selves.select(F.col("a").alias("id"), F.lit(1.0).alias("x")).transform(materialize)
+    transitions = materialize(moves.unionByName(selves), "pagerank_transitions")
+    rounds = Rounds(vertices.sparkSession, "pagerank")
+    x = rounds.keep(selves.select(F.col("a").alias("id"), F.lit(1.0).alias("x")))
     done = 0
     while done < max_iter:
         step = x
@@ -45,7 +46,7 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
                     .groupBy(F.col("b").alias("id"))
                     .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"),
                          F.max(F.when(F.col("self"), F.col("x"))).alias("old")))
-        step = step.transform(materialize)
+        step = rounds.keep(step)
         done += unroll
         change = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = step.select("id", "x")
@@ -67,18 +68,18 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 5) -> Da
     partially aggregated, so hub nodes do not concentrate on one task.
     """
     checkpoint_root(nodes.sparkSession)
-    votes_from = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
-                  .unionByName(edges.where(F.col("src") != F.col("dst"))
-                               .select(F.col("dst").alias("node"), F.col("src").alias("nbr")))
-                  .transform(materialize))
-    labels = nodes.select("id", F.col("id").alias("community")).transform(materialize)
+    votes_from = materialize(edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
+                             .unionByName(edges.where(F.col("src") != F.col("dst"))
+                                          .select(F.col("dst").alias("node"), F.col("src").alias("nbr"))),
+                             "label_votes")
+    stored = Rounds(nodes.sparkSession, "label_propagation")
+    labels = stored.keep(nodes.select("id", F.col("id").alias("community")))
     for _ in range(rounds):
         tallies = (votes_from.join(labels.select(F.col("id").alias("nbr"), "community"), "nbr")
                    .groupBy("node", "community").agg(F.count("*").alias("votes")))
         best = (tallies.groupBy("node")
                 .agg(F.max(F.struct("votes", (-F.col("community")).alias("neg"))).alias("top"))
                 .select(F.col("node").alias("id"), (-F.col("top.neg")).alias("won")))
-        labels = (labels.join(best, "id", "left")
-                  .select("id", F.coalesce("won", "community").alias("community"))
-                  .transform(materialize))
+        labels = stored.keep(labels.join(best, "id", "left")
+                             .select("id", F.coalesce("won", "community").alias("community")))
     return labels

@@ -9,8 +9,8 @@ Each round is a handful of shuffles on the edge list. The neighbourhood minimum
 grouped ``min`` (partially aggregated on every task) joined back to the edges,
 rather than a window, so a node that collects a third of all edges is split by
 adaptive skew handling instead of landing on one task. Every round's edges are
-checkpointed to the shared checkpoint folder so lineage stays one round deep and a
-lost executor recomputes at most one round.
+written to the shared checkpoint folder (replacing the previous round's copy), so
+lineage stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import checkpoint_root, materialize
+from riverbed.session import Rounds, checkpoint_root
 
 MAX_ROUNDS = 200
 
@@ -70,11 +70,12 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     partial answer.
     """
     checkpoint_root(vertices.sparkSession)
-    edges = _canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))).transform(materialize)
+    rounds = Rounds(vertices.sparkSession, "components")
+    edges = rounds.keep(_canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             break
-        edges = _small_star(_large_star(edges)).transform(materialize)
+        edges = rounds.keep(_small_star(_large_star(edges)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     assigned = edges.select(F.col("big").alias("nodeId"), F.col("small").alias("componentId"))

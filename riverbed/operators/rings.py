@@ -18,7 +18,7 @@ from riverbed.functions.labels import has_any_label, has_label
 from riverbed.operators.components import connected_components
 from riverbed.operators.graph import CLEAN_GRAPH_CTES
 from riverbed.operators.patterns import paid_to, performed_by
-from riverbed.session import checkpoint_root, materialize
+from riverbed.session import Rounds, checkpoint_root, materialize
 
 LINK_TYPE = "SHARED_IDENTIFIERS"
 IDENTIFIER_LABELS = ("Email", "Phone", "Device")
@@ -173,14 +173,17 @@ def shortest_hops_to_fraud(clients: DataFrame, links: DataFrame, max_rounds: int
     empty, so the answer is exact for paths of any length. The settled distances are
     checkpointed every round; the frontier is never collected.
     """
-    checkpoint_root(clients.sparkSession)
-    adjacency = (links.where(F.col("src") != F.col("dst"))
-                 .select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                 .unionByName(links.where(F.col("src") != F.col("dst"))
-                              .select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                 .distinct().transform(materialize))
-    settled = (clients.where(has_label("FirstPartyFraudster"))
-               .select(F.col("id").alias("node"), F.lit(0).alias("hops")).transform(materialize))
+    spark = clients.sparkSession
+    checkpoint_root(spark)
+    adjacency = materialize(
+        links.where(F.col("src") != F.col("dst"))
+        .select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .unionByName(links.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("a"), F.col("src").alias("b")))
+        .distinct(), "hops_adjacency")
+    settled_rounds = Rounds(spark, "hops_settled")
+    frontier_rounds = Rounds(spark, "hops_frontier")
+    settled = settled_rounds.keep(clients.where(has_label("FirstPartyFraudster"))
+                                  .select(F.col("id").alias("node"), F.lit(0).alias("hops")))
     frontier = settled
     hops = 0
     while not frontier.isEmpty():
@@ -191,8 +194,8 @@ def shortest_hops_to_fraud(clients: DataFrame, links: DataFrame, max_rounds: int
                    .select(F.col("b").alias("node")).distinct()
                    .join(settled, "node", "left_anti")
                    .select("node", F.lit(hops).alias("hops")))
-        frontier = reached.transform(materialize)
-        settled = settled.unionByName(frontier).transform(materialize)
+        frontier = frontier_rounds.keep(reached)
+        settled = settled_rounds.keep(settled.unionByName(frontier))
     return (clients.select(F.col("id").alias("client_id"))
             .join(settled.withColumnRenamed("node", "client_id"), "client_id", "left")
             .select("client_id", F.col("hops").cast("int").alias("hops")))

@@ -83,3 +83,32 @@ def materialize(df, label: str = "step"):
     path = work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Rounds:
+    """The stored rounds of one iterative computation, keeping only the latest.
+
+    ``keep(df)`` writes the new round below the shared checkpoint folder and reads it
+    back; once the new round is stored, the folder of the round it replaces (made by
+    this same object, and no longer read by any plan) is deleted, so an iteration
+    over a large edge list holds one or two copies on disk instead of one per round.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.label = label
+        self.current: str | None = None
+
+    def keep(self, df):
+        path = work_dir(self.spark, self.label)
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        if self.current is not None:
+            self._delete(self.current)
+        self.current = path
+        return stored
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
