@@ -7,10 +7,14 @@ with the number of iterations and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import Rounds, checkpoint_root, materialize
+from riverbed.session import Rounds, broadcast_threshold, checkpoint_root, materialize
+
+# Approximate size of one (id, x) row of the rank vector, for the broadcast check.
+RANK_ROW_BYTES = 24
 
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6,
@@ -20,8 +24,12 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
     ``vertices`` has ``id``; ``arcs`` has ``a``, ``b``, ``w`` (weight) between vertices.
     The fixed point of r = (1 - d) / N + d * (P^T r + S / N), S being the rank held by
     vertices without out-arcs, is c * x where x solves x = 1 + d * P^T x and the scalar
-    c makes the ranks sum to 1. Iterating x needs no global scalar per step, so
-    ``unroll`` iterations run as one job (one shuffle each) and only their last change
+    c makes the ranks sum to 1. The transition table is stored once. When the rank
+    vector fits under the broadcast threshold (checked from the vertex count),
+    adaptive execution broadcasts it into each join; beyond that, the transition table
+    is kept hash-partitioned by source in memory (spilling to disk), so an iteration
+    joins it in place and shuffles only the partial sums per target. Iterating x needs
+    no global scalar per step, so ``unroll`` iterations run as one job (one shuffle each) and only their last change
     comes back to the driver. The transition table carries a zero-weight self row per
     vertex, so every vertex keeps a row and the previous iterate is referenced once.
     Iterates are checkpointed after every job, which keeps the plan ``unroll`` steps
@@ -35,8 +43,14 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
         "a", "b", (F.col("w") / F.col("w_out")).alias("p"), F.lit(False).alias("self"))
     selves = ids.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("p"),
                         F.lit(True).alias("self"))
+    spark = vertices.sparkSession
     transitions = materialize(moves.unionByName(selves), "pagerank_transitions")
-    rounds = Rounds(vertices.sparkSession, "pagerank")
+    n_vertices = transitions.where("self").count()
+    co_partition = n_vertices * RANK_ROW_BYTES > broadcast_threshold(spark)
+    if co_partition:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        transitions = transitions.repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = Rounds(spark, "pagerank")
     x = rounds.keep(selves.select(F.col("a").alias("id"), F.lit(1.0).alias("x")))
     done = 0
     while done < max_iter:
@@ -51,10 +65,14 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
         change = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = step.select("id", "x")
         if change is None or change < tol:
+            if co_partition:
+                transitions.unpersist()
             total = x.agg(F.sum("x")).first()[0]
             if total is None:
                 return x.select("id", F.lit(0.0).alias("rank"))
             return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+    if co_partition:
+        transitions.unpersist()
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 

@@ -213,3 +213,19 @@ def test_classifier_features_never_read_test_labels(spark, data_dir):
         "filter(labels, x -> x <> 'FirstPartyFraudster') ELSE labels END AS labels", "name", "amount", "created_at")
     again = rounded(learn.client_features(flipped, edges, comps).drop("y").orderBy("client_id").collect())
     assert base == again
+
+
+def test_pagerank_with_co_partitioned_transitions(spark):
+    rnd = random.Random(12)
+    n = 30
+    arcs = Counter((rnd.randrange(n), rnd.randrange(n)) for _ in range(70))
+    vertices = spark.createDataFrame([(i,) for i in range(n)], "id BIGINT")
+    arc_df = spark.createDataFrame([(a, b, float(w)) for (a, b), w in arcs.items()], "a BIGINT, b BIGINT, w DOUBLE")
+    small = {r.id: r.rank for r in communities.pagerank(vertices, arc_df).collect()}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = {r.id: r.rank for r in communities.pagerank(vertices, arc_df).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert max(abs(small[i] - large[i]) / small[i] for i in range(n)) < 1e-9
