@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import extract_categories
 from riverbed.operators.sketches import misra_gries
+from riverbed.session import materialize
 
 LINE_BUCKET = 1024
 
@@ -101,7 +102,7 @@ def frequent_categories_approx(lines: DataFrame, support: float = 0.01, counters
     A category is reported when its estimate reaches ``support * N`` minus that bound,
     so every category at or above the support appears and none below half of it.
     """
-    summary = misra_gries(category_occurrences(lines), "category", counters).cache()
+    summary = materialize(misra_gries(category_occurrences(lines), "category", counters), "category_summaries")
     total = summary.where(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
     slack = total / (counters + 1)
     return (summary.where(F.col("item").isNotNull())

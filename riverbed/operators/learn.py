@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.labels import has_label
 from riverbed.operators import patterns, rings
+from riverbed.session import materialize
 
 FEATURES = ["log_ring_size", "n_links", "n_identifiers", "max_sharing", "n_transactions",
             "log_amount", "n_transfers_in", "n_transfers_out", "ring_train_fraud_share",
@@ -81,7 +82,7 @@ def client_features(nodes: DataFrame, edges: DataFrame, components: DataFrame) -
 
 def fraudster_scores(nodes: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
     """(client_id, split, score): probability of being a first-party fraudster."""
-    feats = client_features(nodes, edges, components).cache()
+    feats = materialize(client_features(nodes, edges, components), "client_features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
