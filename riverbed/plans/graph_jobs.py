@@ -24,19 +24,23 @@ def load_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def node_count(spark, base_dir):
+    """Number of distinct node ids in the node export (0 for an empty export)."""
     return graph.count_nodes(read_graph_nodes(spark, base_dir))
 
 
 def edge_count(spark, base_dir):
+    """Number of distinct relationships whose two endpoints were exported."""
     _, edges = load_graph(spark, base_dir)
     return graph.count_edges(edges)
 
 
 def label_set_counts(spark, base_dir):
+    """Nodes per whole label set (sorted, distinct), the graph profile's label breakdown."""
     return graph.label_set_counts(graph.clean_nodes(read_graph_nodes(spark, base_dir)))
 
 
 def edge_type_counts(spark, base_dir):
+    """Relationships per type, ordered by count."""
     _, edges = load_graph(spark, base_dir)
     return graph.edge_type_counts(edges)
 
@@ -50,34 +54,41 @@ def user_nodes(spark, base_dir, label: str = "User", preview: bool = False):
 
 
 def nodes_with_labels(spark, base_dir, all_of=("Client", "FirstPartyFraudster"), none_of=()):
+    """Nodes carrying every label of ``all_of`` and none of ``none_of``, with sorted labels and name."""
     return graph.nodes_with_labels(graph.clean_nodes(read_graph_nodes(spark, base_dir)), all_of, none_of)
 
 
 def graph_schema(spark, base_dir):
+    """Label-level summary: which node labels connect through which relationship types."""
     nodes, edges = load_graph(spark, base_dir)
     return graph.graph_schema(nodes, edges)
 
 
 def node_degrees(spark, base_dir):
+    """Out-degree and in-degree of every node, nodes without edges included."""
     nodes, edges = load_graph(spark, base_dir)
     return graph.node_degrees(nodes, edges)
 
 
 def top_hubs(spark, base_dir, k: int = 20):
+    """The ``k`` nodes with most incident relationships, to spot hubs such as busy merchants."""
     nodes, edges = load_graph(spark, base_dir)
     return graph.top_hubs(nodes, edges, k)
 
 
 def transaction_amounts_by_type(spark, base_dir):
+    """Count, sum, mean, min and max of transaction amounts per transaction type."""
     return graph.transaction_amounts_by_type(graph.clean_nodes(read_graph_nodes(spark, base_dir)))
 
 
 def two_hop_path_counts(spark, base_dir):
+    """Two-edge paths through every node counted per pair of edge types (the volume behind path queries)."""
     _, edges = load_graph(spark, base_dir)
     return graph.two_hop_path_counts(edges)
 
 
 def dangling_edges(spark, base_dir):
+    """Quarantine view: relationships pointing at node ids absent from the node export."""
     return graph.dangling_edges(read_graph_edges(spark, base_dir), read_graph_nodes(spark, base_dir))
 
 
@@ -121,16 +132,19 @@ def fraud_transaction_types(spark, base_dir, show: bool = False):
 
 
 def second_degree_fraud_contacts(spark, base_dir):
+    """Honest clients sharing a transaction with first-party fraudsters, with counts of both."""
     nodes, edges = load_graph(spark, base_dir)
     return patterns.second_degree_fraud_contacts(nodes, edges)
 
 
 def fraud_exposed_merchants(spark, base_dir):
+    """Merchants paid by transactions that first-party fraudsters performed, with count and amount."""
     nodes, edges = load_graph(spark, base_dir)
     return patterns.fraud_exposed_merchants(nodes, edges)
 
 
 def distinct_payers_approx(spark, base_dir):
+    """Estimated number of distinct paying clients per merchant (HyperLogLog++, 1% standard error)."""
     nodes, edges = load_graph(spark, base_dir)
     return patterns.distinct_payers_approx(nodes, edges)
 
@@ -143,64 +157,77 @@ def _rings(spark, base_dir):
 
 
 def weakly_connected_components(spark, base_dir):
+    """Every client with its fraud ring: the smallest client id of its shared-identifier component."""
     return _rings(spark, base_dir)[4]
 
 
 def component_sizes(spark, base_dir):
+    """Number of clients in every fraud ring, single clients included."""
     return rings.component_sizes(_rings(spark, base_dir)[4])
 
 
 def component_members(spark, base_dir, min_size: int = 1):
+    """Member client ids of every fraud ring with at least ``min_size`` clients."""
     return rings.component_members(_rings(spark, base_dir)[4], min_size)
 
 
 def fraud_rings_gt9(spark, base_dir):
+    """Linked client pairs, both directions, inside fraud rings of more than 9 clients."""
     _, _, _, links, components = _rings(spark, base_dir)
     return rings.ring_pairs(components, links, 9)
 
 
 def fraud_rings_gt10(spark, base_dir):
+    """Linked client pairs, both directions, inside fraud rings of more than 10 clients."""
     _, _, _, links, components = _rings(spark, base_dir)
     return rings.ring_pairs(components, links, 10)
 
 
 def fraud_ring_counts(spark, base_dir, thresholds=(9, 10)):
+    """How many fraud rings are larger than each threshold."""
     return rings.fraud_ring_counts(_rings(spark, base_dir)[4], thresholds)
 
 
 def ring_summary(spark, base_dir):
+    """Per fraud ring of two or more clients: size, fraudsters, links and money its members moved."""
     nodes, edges, _, links, components = _rings(spark, base_dir)
     return rings.ring_summary(nodes, components, links, edges)
 
 
 def ring_triangles(spark, base_dir):
+    """Triangles of shared-identifier links around each client, a density signal for rings."""
     nodes, edges = load_graph(spark, base_dir)
     clients, links = rings.project_clients(nodes, edges)
     return rings.ring_triangles(clients, links)
 
 
 def shortest_hops_to_fraud(spark, base_dir):
+    """Fewest shared-identifier links from every client to a first-party fraudster."""
     nodes, edges = load_graph(spark, base_dir)
     clients, links = rings.project_clients(nodes, edges)
     return rings.shortest_hops_to_fraud(clients, links)
 
 
 def derived_identity_links(spark, base_dir):
+    """Client pairs using a common email, phone or device, with how many they share."""
     nodes, edges = load_graph(spark, base_dir)
     return rings.derived_identity_links(nodes, edges)
 
 
 def shared_identifier_usage(spark, base_dir):
+    """Emails, phones and devices used by two or more clients."""
     nodes, edges = load_graph(spark, base_dir)
     return rings.shared_identifier_usage(nodes, edges)
 
 
 def unsupported_shared_links(spark, base_dir):
+    """Given shared-identifier links whose two clients use no identifier in common."""
     nodes, edges = load_graph(spark, base_dir)
     return rings.unsupported_shared_links(nodes, edges)
 
 
 def pagerank_clients(spark, base_dir):
+    """PageRank of every client over the graph of money transfers between clients."""
     nodes, edges = load_graph(spark, base_dir)
     clients = nodes.where(has_label("Client")).select("id")
     arcs = patterns.client_transfer_arcs(nodes, edges)
@@ -208,15 +235,18 @@ def pagerank_clients(spark, base_dir):
 
 
 def label_propagation_communities(spark, base_dir, rounds: int = 5):
+    """Community of every node after ``rounds`` rounds of synchronous label propagation."""
     nodes, edges = load_graph(spark, base_dir)
     return communities.label_propagation(nodes, edges, rounds)
 
 
 def fraudster_classifier(spark, base_dir):
+    """Score of every client as a likely first-party fraudster, trained without held-out labels."""
     nodes, edges, _, _, components = _rings(spark, base_dir)
     return learn.fraudster_scores(nodes, edges, components)
 
 
 def ring_transfer_flows(spark, base_dir):
+    """Transfers and amounts moved between fraud rings (and inside them)."""
     nodes, edges, _, _, components = _rings(spark, base_dir)
     return rings.ring_transfer_flows(nodes, edges, components)

@@ -7,8 +7,10 @@ from riverbed.sources.tables import read_landing_files
 
 
 def file_arrival_log(spark, base_dir):
+    """One record per file admitted from the landing folder: first put's time, size and lines."""
     return landing.file_arrival_log(read_landing_files(spark, base_dir))
 
 
 def file_versions(spark, base_dir):
+    """Per landing path: writes, deletes, distinct contents and its last event."""
     return landing.file_versions(read_landing_files(spark, base_dir))

@@ -15,38 +15,47 @@ def _inputs(spark, base_dir):
 
 
 def listing_changes(spark, base_dir):
+    """Keys added to or removed from each monitored bucket between consecutive ok listings."""
     return listings.listing_changes(*_inputs(spark, base_dir))
 
 
 def change_report(spark, base_dir):
+    """Per poll: added and removed counts, with each quiet spell reported once."""
     return listings.change_report(*_inputs(spark, base_dir))
 
 
 def bucket_snapshot(spark, base_dir, as_of=None, key_prefix: str = ""):
+    """Objects each monitor held at ``as_of`` (its latest ok listing by then), under ``key_prefix``."""
     return listings.bucket_snapshot(*_inputs(spark, base_dir), as_of=as_of, key_prefix=key_prefix)
 
 
 def snapshot_diff(spark, base_dir, poll_a: int, poll_b: int):
+    """Keys added and removed between two given polls; fails unless both are ok polls."""
     return listings.snapshot_diff(*_inputs(spark, base_dir), poll_a, poll_b)
 
 
 def object_modifications(spark, base_dir):
+    """Objects overwritten in place (same key, new etag) between consecutive ok listings."""
     return listings.object_modifications(*_inputs(spark, base_dir))
 
 
 def object_lifetimes(spark, base_dir):
+    """First and last sighting, polls, spans of presence and presence at the end of every object."""
     return listings.object_lifetimes(*_inputs(spark, base_dir))
 
 
 def bucket_growth(spark, base_dir):
+    """Object count and stored bytes per ok poll with the change from the previous one."""
     return listings.bucket_growth(*_inputs(spark, base_dir))
 
 
 def folder_change_counts_daily(spark, base_dir):
+    """Added and removed objects per monitor, UTC day and top-level folder."""
     return listings.folder_change_counts_daily(*_inputs(spark, base_dir))
 
 
 def poll_health_daily(spark, base_dir):
+    """Polls, successes, failures and the longest gap between ok polls per monitor and UTC day."""
     return listings.poll_health_daily(read_bucket_polls(spark, base_dir))
 
 
@@ -73,4 +82,5 @@ def bucket_period_diff(spark, base_dir):
 
 
 def detection_lag(spark, base_dir):
+    """How long after an object's last modification each monitor reports it as added."""
     return listings.detection_lag(*_inputs(spark, base_dir))

@@ -21,40 +21,48 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
 
 
 def topic_messages(spark, base_dir, topic: str = "app.messages", echo: bool = False):
+    """Stream one topic, decode payloads and deliver every non-empty message once."""
     records = table_stream(spark, base_dir, "topic_records")
     return topic_streams.consume_messages(records, work_dir(spark, "topic_messages"), topic, echo)
 
 
 def topic_ingest(spark, base_dir):
+    """Stream every distinct topic record into a durable table exactly once."""
     return topic_streams.ingest(table_stream(spark, base_dir, "topic_records"), work_dir(spark, "topic_ingest"))
 
 
 def topic_latest_by_key(spark, base_dir):
+    """Stream records into a table holding the latest value per key (tombstones delete)."""
     return topic_streams.latest_by_key(table_stream(spark, base_dir, "topic_records"),
                                        work_dir(spark, "topic_latest_by_key"))
 
 
 def topic_counts_per_minute(spark, base_dir):
+    """Stream per-topic, per-minute record and message counts, accepting late records."""
     return topic_streams.counts_per_minute(table_stream(spark, base_dir, "topic_records"),
                                            work_dir(spark, "topic_counts_per_minute"))
 
 
 def key_sessions(spark, base_dir):
+    """Stream producer-key activity sessions separated by 30 minutes of silence."""
     return topic_streams.key_sessions(table_stream(spark, base_dir, "topic_records"),
                                       work_dir(spark, "key_sessions"))
 
 
 def category_counts_stream(spark, base_dir):
+    """Stream running category occurrence counts while dump files keep arriving."""
     return text_streams.running_category_counts(table_stream(spark, base_dir, "dump_lines"),
                                                 work_dir(spark, "category_counts_stream"))
 
 
 def file_arrivals_hourly(spark, base_dir):
+    """Stream admitted landing files and their lines per hour of modification time."""
     return landing_streams.admitted_per_hour(table_stream(spark, base_dir, "landing_files"),
                                              work_dir(spark, "file_arrivals_hourly"))
 
 
 def landing_folder_merge(spark, base_dir):
+    """Stream puts and deletes into a table mirroring the landing folder's current files."""
     return landing_streams.merge_folder(table_stream(spark, base_dir, "landing_files"),
                                         work_dir(spark, "landing_folder_merge"))
 

@@ -39,24 +39,30 @@ def category_counts_all(spark, base_dir, out_dir: str | None = None):
 
 
 def line_categories(spark, base_dir):
+    """The category tags of every dump line as an ordered list."""
     return categories.line_categories(read_dump_lines(spark, base_dir))
 
 
 def page_categories(spark, base_dir):
+    """Every wiki page with its title, number of exported copies and sorted category set."""
     return categories.page_categories(read_dump_lines(spark, base_dir))
 
 
 def category_page_counts(spark, base_dir):
+    """Distinct wiki pages per category (the per-article reading of the ranking)."""
     return categories.category_page_counts(read_dump_lines(spark, base_dir))
 
 
 def category_cooccurrence(spark, base_dir):
+    """For every pair of categories, the pages tagged with both."""
     return categories.category_cooccurrence(read_dump_lines(spark, base_dir))
 
 
 def distinct_categories_approx(spark, base_dir):
+    """Estimated number of distinct category strings (HyperLogLog++, 1% standard error)."""
     return categories.distinct_categories_approx(read_dump_lines(spark, base_dir))
 
 
 def frequent_categories_approx(spark, base_dir):
+    """Categories holding at least 1% of all tag occurrences, with estimated counts."""
     return categories.frequent_categories_approx(read_dump_lines(spark, base_dir))
