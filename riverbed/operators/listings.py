@@ -148,13 +148,17 @@ def bucket_snapshot(polls: DataFrame, listings: DataFrame, as_of: _dt.datetime |
                     key_prefix: str = "") -> DataFrame:
     """Objects each monitor held at ``as_of``: the listing of its latest ok poll by then.
 
-    ``as_of`` defaults to the latest ``polled_at`` of the poll table (one scalar).
+    ``as_of`` defaults to the latest ``polled_at`` of the poll table (one scalar, carried
+    as epoch microseconds so no local time zone touches it).
     """
     if as_of is None:
-        as_of = polls.agg(F.max("polled_at")).first()[0]
-        if as_of is None:
+        latest_us = polls.agg(F.max(F.unix_micros("polled_at"))).first()[0]
+        if latest_us is None:
             return listings.sparkSession.createDataFrame([], BUCKET_SNAPSHOT_SCHEMA)
-    chosen = (polls.where((F.col("status") == "ok") & (F.col("polled_at") <= F.lit(as_of).cast("timestamp")))
+        limit = F.timestamp_micros(F.lit(latest_us))
+    else:
+        limit = F.lit(as_of).cast("timestamp")
+    chosen = (polls.where((F.col("status") == "ok") & (F.col("polled_at") <= limit))
               .groupBy(*MONITOR).agg(F.max(F.struct("polled_at", "poll_id")).alias("last"))
               .select(*MONITOR, F.col("last.poll_id").alias("poll_id")))
     rows = listings.where(F.col("key").startswith(key_prefix)) if key_prefix else listings
