@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators import listings as ops
-from riverbed.streaming.ledger import BatchLedger, run_available
+from riverbed.streaming.ledger import BatchLedger, run_available, start_continuous
 
 CHANGE_SCHEMA = "poll_id BIGINT, bucket STRING, prefix STRING, key STRING, change STRING"
 REPORT_SCHEMA = ("poll_id BIGINT, bucket STRING, prefix STRING, polled_at TIMESTAMP, n_added BIGINT, "
@@ -91,3 +91,15 @@ def run_monitor(polls: DataFrame, listings: DataFrame, out_dir: str) -> tuple[Da
     run_available(polls, lambda batch, batch_id: process_polls(batch, listings, store, batch_id),
                   f"{out_dir}/checkpoint")
     return store.changes.read(), store.reports.read()
+
+
+def start_monitor(polls: DataFrame, listings: DataFrame, out_dir: str, interval: str = "1 second"):
+    """Run the monitor continuously, checking for new polls every ``interval``.
+
+    Returns (query, store): the running query and the monitor's tables, whose
+    ``changes.read()`` and ``reports.read()`` show everything recorded so far.
+    """
+    store = MonitorStore(polls.sparkSession, out_dir)
+    query = start_continuous(polls, lambda batch, batch_id: process_polls(batch, listings, store, batch_id),
+                             f"{out_dir}/checkpoint", interval)
+    return query, store

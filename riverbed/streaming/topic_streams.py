@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.payloads import decode_utf8
 from riverbed.operators import topics
-from riverbed.streaming.ledger import BatchLedger, run_available
+from riverbed.streaming.ledger import BatchLedger, run_available, start_continuous
 
 MESSAGE_SCHEMA = "topic STRING, `partition` INT, `offset` BIGINT, message STRING"
 RECORD_SCHEMA = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -47,17 +47,32 @@ def consume_messages(records: DataFrame, out_dir: str, topic: str = "app.message
     on the driver). Returns the delivered messages.
     """
     ledger = BatchLedger(records.sparkSession, f"{out_dir}/messages", MESSAGE_SCHEMA)
-    messages = (records.where(F.col("topic") == topic)
-                .dropDuplicates(topics.RECORD_ID)
-                .select("topic", "partition", "offset", decode_utf8("value").alias("message"))
-                .where(F.col("message").isNotNull() & (F.col("message") != "")))
+    run_available(_messages(records, topic), _message_sink(ledger, echo), f"{out_dir}/checkpoint")
+    return ledger.read()
+
+
+def _messages(records: DataFrame, topic: str) -> DataFrame:
+    return (records.where(F.col("topic") == topic)
+            .dropDuplicates(topics.RECORD_ID)
+            .select("topic", "partition", "offset", decode_utf8("value").alias("message"))
+            .where(F.col("message").isNotNull() & (F.col("message") != "")))
+
 
+def _message_sink(ledger: BatchLedger, echo: bool):
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if ledger.write(batch, batch_id) and echo:
             batch.select("message").foreachPartition(_echo_partition)
+    return deliver
 
-    run_available(messages, deliver, f"{out_dir}/checkpoint")
-    return ledger.read()
+
+def start_consumer(records: DataFrame, out_dir: str, topic: str = "app.messages", echo: bool = True,
+                   interval: str = "1 second"):
+    """Consume ``topic`` continuously (for example from :func:`kafka_source`); returns
+    (query, ledger of delivered messages)."""
+    ledger = BatchLedger(records.sparkSession, f"{out_dir}/messages", MESSAGE_SCHEMA)
+    query = start_continuous(_messages(records, topic), _message_sink(ledger, echo), f"{out_dir}/checkpoint",
+                             interval)
+    return query, ledger
 
 
 def ingest(records: DataFrame, out_dir: str) -> DataFrame:

@@ -166,3 +166,21 @@ def test_watcher_reads_each_file_once_with_exact_names(spark, scratch):
                              ("in/late.txt", "late"): 1})
     per_batch = Counter(r.detected_at for r in got.select("filename", "detected_at").distinct().collect())
     assert max(per_batch.values()) == 1
+
+
+def test_continuous_monitor_picks_up_new_polls(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.01"
+    poll_files = _split(base, "bucket_polls", f"{scratch}/staging", 3, order_by="polled_at")
+    rows = read_table(spark, base, "bucket_listings")
+    source = f"{scratch}/polls"
+    _release(poll_files[:1], source)
+    query, store = monitor_stream.start_monitor(stream_table(spark, source, "bucket_polls"), rows,
+                                                f"{scratch}/out", interval="1 second")
+    try:
+        query.processAllAvailable()
+        _release(poll_files[1:], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    polls = read_table(spark, base, "bucket_polls")
+    assert rows_of_spark(store.changes.read()) == rows_of_spark(listings.listing_changes(polls, rows))
