@@ -17,15 +17,21 @@ RECORD_ID = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 1 << 16
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record. Redeliveries are identical rows, so a plain ``distinct``
-    (a hash aggregate) removes them without sorting payloads."""
+def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per record with the record id and ``columns`` (all columns by default).
+
+    Redeliveries are identical rows, so projecting first and then a plain
+    ``distinct`` (a hash aggregate) removes them while reading and shuffling only the
+    columns a job needs; payloads are never moved for jobs that do not use them.
+    """
+    if columns:
+        records = records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return records.distinct()
 
 
 def topic_messages(records: DataFrame, topic: str = "app.messages") -> DataFrame:
     """Decoded, non-empty messages of one topic (whitespace, '0' and JSON kept verbatim)."""
-    return (distinct_records(records.where(F.col("topic") == topic))
+    return (distinct_records(records.where(F.col("topic") == topic), "value")
             .select("topic", "partition", "offset", decode_utf8("value").alias("message"))
             .where(F.col("message").isNotNull() & (F.col("message") != "")))
 
@@ -37,7 +43,7 @@ def json_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Payloads are classified once and written below the shared checkpoint folder, so
     both outputs read the stored classification instead of parsing twice.
     """
-    classified = classify_payloads(distinct_records(records).where(F.col("value").isNotNull()))
+    classified = classify_payloads(distinct_records(records, "key", "value").where(F.col("value").isNotNull()))
     classified = materialize(classified, "json_messages")
     fit = (classified.where(F.col("class") == "json_message")
            .select("topic", "partition", "offset", "message"))
@@ -48,7 +54,7 @@ def json_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def payload_classes(records: DataFrame) -> DataFrame:
     """Distinct records per topic and payload kind."""
-    return (classify_payloads(distinct_records(records))
+    return (classify_payloads(distinct_records(records, "value"))
             .groupBy("topic", "class").agg(F.count("*").alias("n_records")))
 
 
@@ -58,7 +64,7 @@ def hot_keys(records: DataFrame, k: int = 20) -> DataFrame:
     The rank filter is planned as a per-partition group limit before the window's
     shuffle, so each task forwards at most ``k`` keys per topic.
     """
-    counts = (distinct_records(records.where(F.col("key").isNotNull()))
+    counts = (distinct_records(records.where(F.col("key").isNotNull()), "key")
               .groupBy("topic", "key").agg(F.count("*").alias("n_records")))
     w = Window.partitionBy("topic").orderBy(F.desc("n_records"), "key")
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -98,7 +104,7 @@ def late_records(records: DataFrame, threshold_seconds: float = 60.0,
     partition: a prefix maximum over offset buckets (one row per bucket), then a
     running maximum inside each bucket of at most ``bucket`` offsets.
     """
-    recs = (distinct_records(records).select("topic", "partition", "offset", "timestamp")
+    recs = (distinct_records(records, "timestamp")
             .withColumn("bucket", F.floor(F.col("offset") / bucket)))
     per_bucket = recs.groupBy("topic", "partition", "bucket").agg(F.max("timestamp").alias("bucket_max"))
     wb = (Window.partitionBy("topic", "partition").orderBy("bucket")
@@ -130,7 +136,7 @@ def message_length_quantiles_approx(records: DataFrame, accuracy: int = 10000) -
     ``percentile_approx`` keeps a mergeable quantile summary whose rank error is at
     most n / ``accuracy``, well inside the required 1% of n.
     """
-    msgs = (distinct_records(records).select("topic", decode_utf8("value").alias("message"))
+    msgs = (distinct_records(records, "value").select("topic", decode_utf8("value").alias("message"))
             .where(F.col("message").isNotNull() & (F.col("message") != ""))
             .select("topic", F.char_length("message").alias("len")))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
