@@ -71,11 +71,13 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     """
     checkpoint_root(vertices.sparkSession)
     rounds = Rounds(vertices.sparkSession, "components")
-    edges = rounds.keep(_canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
+    edges = _canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    # A round leaves a star forest unchanged, so convergence is tested after each
+    # round rather than before the first one.
     for _ in range(max_rounds):
+        edges = rounds.keep(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
-        edges = rounds.keep(_small_star(_large_star(edges)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     assigned = edges.select(F.col("big").alias("nodeId"), F.col("small").alias("componentId"))
