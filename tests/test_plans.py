@@ -50,3 +50,13 @@ def test_command_line_lists_every_job():
     assert {"top_categories", "listing_changes", "fraud_transaction_types", "topic_messages",
             "bucket_monitor_stream", "file_arrival_log"} <= set(names)
     assert "load_graph" not in names and "table_stream" not in names
+
+
+def test_file_selection_is_pushed_into_the_scan(spark, data_dir):
+    plan = _plan(text_jobs.text_scan(spark, f"{data_dir}/sf0.01", dump_file="dumps/x.xml"))
+    assert "EqualTo(dump_file,dumps/x.xml)" in plan
+
+
+def test_poll_status_filter_is_pushed_into_the_scan(spark, data_dir):
+    plan = _plan(monitor_jobs.listing_changes(spark, f"{data_dir}/sf0.01"))
+    assert "EqualTo(status,ok)" in plan
