@@ -3,8 +3,9 @@
     spark-submit riverbed/plans/cli.py top_categories --tables s3a://bucket/tables --show 50
     python -m riverbed.plans.cli fraud_transaction_types --tables /data/tables
 
-The session comes from the submitting environment; store endpoints and credentials
-belong in its ``spark.hadoop.*`` settings.
+The master and resources come from the submitting environment (spark-submit or
+spark-defaults); store endpoints and credentials belong in its ``spark.hadoop.*``
+settings. The web UI is kept off.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from riverbed.plans import graph_jobs, landing_jobs, monitor_jobs, stream_jobs, text_jobs, topic_jobs
-from riverbed.session import configure
+from riverbed.session import build_session
 
 MODULES = (text_jobs, monitor_jobs, landing_jobs, topic_jobs, stream_jobs, graph_jobs)
 # Functions of the plan modules that build inputs rather than results.
@@ -43,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints nothing)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.getOrCreate())
+    spark = build_session()
     result = available[args.job](spark, args.tables)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
