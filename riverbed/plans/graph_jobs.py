@@ -149,48 +149,65 @@ def distinct_payers_approx(spark, base_dir):
     return patterns.distinct_payers_approx(nodes, edges)
 
 
-def _rings(spark, base_dir):
+def _rings(spark, base_dir, components_path: str | None = None):
+    """The cleaned graph, its client projection and the ring of every client.
+
+    With ``components_path`` the rings are read from a table written earlier by
+    :func:`weakly_connected_components` instead of being computed again, so a batch
+    of ring reports over the same export pays for the component rounds once.
+    """
     nodes, edges = load_graph(spark, base_dir)
     clients, links = rings.project_clients(nodes, edges)
-    components = connected_components(clients, links)
+    if components_path:
+        components = spark.read.schema("nodeId BIGINT, componentId BIGINT").parquet(components_path)
+    else:
+        components = connected_components(clients, links)
     return nodes, edges, clients, links, components
 
 
-def weakly_connected_components(spark, base_dir):
-    """Every client with its fraud ring: the smallest client id of its shared-identifier component."""
-    return _rings(spark, base_dir)[4]
+def weakly_connected_components(spark, base_dir, out_dir: str | None = None):
+    """Every client with its fraud ring: the smallest client id of its shared-identifier component.
+
+    With ``out_dir`` the ring table is also written there, for the other ring jobs'
+    ``components_path``.
+    """
+    components = _rings(spark, base_dir)[4]
+    if out_dir:
+        graph.write_table(components, out_dir)
+        return spark.read.parquet(out_dir)
+    return components
 
 
-def component_sizes(spark, base_dir):
+def component_sizes(spark, base_dir, components_path: str | None = None):
     """Number of clients in every fraud ring, single clients included."""
-    return rings.component_sizes(_rings(spark, base_dir)[4])
+    return rings.component_sizes(_rings(spark, base_dir, components_path)[4])
 
 
-def component_members(spark, base_dir, min_size: int = 1):
+def component_members(spark, base_dir, min_size: int = 1, components_path: str | None = None):
     """Member client ids of every fraud ring with at least ``min_size`` clients."""
-    return rings.component_members(_rings(spark, base_dir)[4], min_size)
+    return rings.component_members(_rings(spark, base_dir, components_path)[4], min_size)
 
 
-def fraud_rings_gt9(spark, base_dir):
+def fraud_rings_gt9(spark, base_dir, components_path: str | None = None):
     """Linked client pairs, both directions, inside fraud rings of more than 9 clients."""
-    _, _, _, links, components = _rings(spark, base_dir)
+    _, _, _, links, components = _rings(spark, base_dir, components_path)
     return rings.ring_pairs(components, links, 9)
 
 
-def fraud_rings_gt10(spark, base_dir):
+def fraud_rings_gt10(spark, base_dir, components_path: str | None = None):
     """Linked client pairs, both directions, inside fraud rings of more than 10 clients."""
-    _, _, _, links, components = _rings(spark, base_dir)
+    _, _, _, links, components = _rings(spark, base_dir, components_path)
     return rings.ring_pairs(components, links, 10)
 
 
-def fraud_ring_counts(spark, base_dir, thresholds=(9, 10)):
+def fraud_ring_counts(spark, base_dir, thresholds=(9, 10), components_path: str | None = None):
     """How many fraud rings are larger than each threshold."""
-    return rings.fraud_ring_counts(_rings(spark, base_dir)[4], thresholds)
+    return rings.fraud_ring_counts(_rings(spark, base_dir, components_path)[4], thresholds)
 
 
-def ring_summary(spark, base_dir):
+def ring_summary(spark, base_dir, components_path: str | None = None):
     """Per fraud ring of two or more clients: size, fraudsters, links and money its members moved."""
-    nodes, edges, _, links, components = _rings(spark, base_dir)
+    nodes, edges, _, links, components = _rings(spark, base_dir, components_path)
     return rings.ring_summary(nodes, components, links, edges)
 
 
@@ -240,13 +257,13 @@ def label_propagation_communities(spark, base_dir, rounds: int = 5):
     return communities.label_propagation(nodes, edges, rounds)
 
 
-def fraudster_classifier(spark, base_dir):
+def fraudster_classifier(spark, base_dir, components_path: str | None = None):
     """Score of every client as a likely first-party fraudster, trained without held-out labels."""
-    nodes, edges, _, _, components = _rings(spark, base_dir)
+    nodes, edges, _, _, components = _rings(spark, base_dir, components_path)
     return learn.fraudster_scores(nodes, edges, components)
 
 
-def ring_transfer_flows(spark, base_dir):
+def ring_transfer_flows(spark, base_dir, components_path: str | None = None):
     """Transfers and amounts moved between fraud rings (and inside them)."""
-    nodes, edges, _, _, components = _rings(spark, base_dir)
+    nodes, edges, _, _, components = _rings(spark, base_dir, components_path)
     return rings.ring_transfer_flows(nodes, edges, components)

@@ -229,3 +229,13 @@ def test_pagerank_with_co_partitioned_transitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert max(abs(small[i] - large[i]) / small[i] for i in range(n)) < 1e-9
+
+
+def test_ring_jobs_reuse_a_stored_ring_table(spark, data_dir, scratch):
+    from tests.oracle import rows_of_spark
+    base = f"{data_dir}/sf0.01"
+    stored = graph_jobs.weakly_connected_components(spark, base, out_dir=f"{scratch}/rings")
+    assert rows_of_spark(stored) == rows_of_spark(graph_jobs.weakly_connected_components(spark, base))
+    for job in (graph_jobs.component_sizes, graph_jobs.fraud_rings_gt9, graph_jobs.ring_summary):
+        again = job(spark, base, components_path=f"{scratch}/rings")
+        assert rows_of_spark(again) == rows_of_spark(job(spark, base)), job.__name__
