@@ -1,8 +1,9 @@
 """Iterative graph algorithms: PageRank over client transfers and label propagation.
 
 Both iterate joins and grouped aggregates over DataFrames. Ranks and labels are
-checkpointed to the shared checkpoint folder every round, so the plan never grows
-with the number of iterations and a lost executor costs one round at most.
+written to the shared checkpoint folder every round (replacing the round before),
+so the plan never grows with the number of iterations and a lost executor costs
+one round at most.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: f
     adaptive execution broadcasts it into each join; beyond that, the transition table
     is kept hash-partitioned by source in memory (spilling to disk), so an iteration
     joins it in place and shuffles only the partial sums per target. Iterating x needs
-    no global scalar per step, so ``unroll`` iterations run as one job (one shuffle each) and only their last change
-    comes back to the driver. The transition table carries a zero-weight self row per
-    vertex, so every vertex keeps a row and the previous iterate is referenced once.
-    Iterates are checkpointed after every job, which keeps the plan ``unroll`` steps
-    deep. Stops when no vertex moves by more than ``tol`` relative to itself; raises
-    after ``max_iter`` iterations.
+    no global scalar per step, so ``unroll`` iterations run as one job (one shuffle
+    each) and only their last change comes back to the driver. The transition table
+    carries a zero-weight self row per vertex, so every vertex keeps a row and the
+    previous iterate is referenced once. Each job's last iterate is written to the
+    shared checkpoint folder (replacing the previous one), which keeps the plan
+    ``unroll`` steps deep. Stops when no vertex moves by more than ``tol`` relative to
+    itself; raises after ``max_iter`` iterations.
     """
     checkpoint_root(vertices.sparkSession)
     ids = vertices.select("id").distinct()

@@ -170,8 +170,9 @@ def shortest_hops_to_fraud(clients: DataFrame, links: DataFrame, max_rounds: int
     """Fewest links from every client to a first-party fraudster (multi-source BFS).
 
     The frontier starts at all fraudsters and grows by one hop per round until it is
-    empty, so the answer is exact for paths of any length. The settled distances are
-    checkpointed every round; the frontier is never collected.
+    empty, so the answer is exact for paths of any length. The settled distances and
+    the frontier are written to the shared checkpoint folder every round; neither is
+    ever collected.
     """
     spark = clients.sparkSession
     checkpoint_root(spark)
