@@ -184,3 +184,19 @@ def test_continuous_monitor_picks_up_new_polls(spark, data_dir, scratch):
         query.stop()
     polls = read_table(spark, base, "bucket_polls")
     assert rows_of_spark(store.changes.read()) == rows_of_spark(listings.listing_changes(polls, rows))
+
+
+def test_continuous_consumer_delivers_new_records_once(spark, data_dir, scratch):
+    paths = _split(f"{data_dir}/sf0.01", "topic_records", f"{scratch}/staging", 2)
+    source = f"{scratch}/source"
+    _release(paths[:1], source)
+    query, ledger = topic_streams.start_consumer(stream_table(spark, source, "topic_records"), f"{scratch}/out",
+                                                 "app.messages", echo=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _release(paths[1:], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = topics.topic_messages(read_table(spark, f"{data_dir}/sf0.01", "topic_records"), "app.messages")
+    assert rows_of_spark(ledger.read()) == rows_of_spark(want)
