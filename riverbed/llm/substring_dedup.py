@@ -48,10 +48,6 @@ def _split(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
             ((hashes // np.uint64(buckets)) & np.uint64((1 << 48) - 1)).astype(np.int64))
 
 
-def _home(ids: np.ndarray, buckets: int) -> np.ndarray:
-    return ids % buckets
-
-
 def _groups(keys: np.ndarray) -> Iterator[slice]:
     """Slices of equal keys in a sorted array."""
     if len(keys):
@@ -86,7 +82,7 @@ def _hash_windows(window: int, buckets: int) -> Callable:
     return run
 
 
-def _find_repeats(buckets: int) -> Callable:
+def _find_repeats(homes: int) -> Callable:
     """Per bucket: windows that a document of smaller id has as well, packed by the home of their document."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         def joined(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +99,7 @@ def _find_repeats(buckets: int) -> Callable:
         repeat = ids > ids[smallest]
         settled = joined(rows[known])
         hashes, ids = np.concatenate([hashes[repeat], settled[0]]), np.concatenate([ids[repeat], settled[1]])
-        home = _home(ids, buckets)
+        home = ids % homes
         order = np.lexsort((ids, home))
         hashes, ids, home = hashes[order], ids[order], home[order]
         bucket = int(rows["bucket"].iloc[0])
@@ -169,9 +165,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, buckets
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
     windows = texts.where("doc_id IS NOT NULL").mapInPandas(_hash_windows(window, buckets), PACKED)
-    repeats = windows.groupBy("bucket").applyInPandas(_find_repeats(buckets), REPEATS)
-    homes = texts.withColumn("home", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.pmod(F.xxhash64("data"), F.lit(buckets))).cast("int"))
-    kept = homes.groupBy("home").cogroup(repeats.groupBy("home")).applyInPandas(
+    # A bucket sends one row to each home of documents, so there are fewer homes than buckets.
+    homes = max(1, buckets // 4)
+    repeats = windows.groupBy("bucket").applyInPandas(_find_repeats(homes), REPEATS)
+    housed = texts.withColumn("home", F.coalesce(F.pmod("doc_id", F.lit(homes)), F.pmod(F.xxhash64("data"), F.lit(homes))).cast("int"))
+    kept = housed.groupBy("home").cogroup(repeats.groupBy("home")).applyInPandas(
         _remove(window, buckets),
         "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept BINARY, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
     return kept.withColumn("kept", F.col("kept").cast("string"))
