@@ -17,6 +17,7 @@ from riverbed.session import materialize
 
 WINDOW = 5
 SIMILARITY = 0.8
+PIECE = 240  # words of a text searched at a time; a multiple of every step
 BROADCAST_ROWS = 1_000_000  # windows of at most 24 bytes; beyond that Spark joins by shuffle
 
 # A slot is a word that starts with 0 and its type; no other word starts with a digit.
@@ -36,7 +37,7 @@ def template_words(text: Column) -> Column:
     named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1")
     # A digit inside a word stays part of no number; thousands and decimals stay in theirs.
     numbered = F.when(text.rlike("[0-9]"), F.regexp_replace(
-        F.regexp_replace(named, r"(?<![0-9\p{L}])([0-9]++)(?:[.,]([0-9]++))?(?:[.,]([0-9]++))?(?!\p{L})(?: ?(" + UNITS + r")(?!\p{L}))?",
+        F.regexp_replace(named, r"(?<![0-9\p{L}])([0-9]++)(?:[.,]([0-9]++))?(?:[.,]([0-9]++))?(?: ?(" + UNITS + r")(?!\p{L})|(?!\p{L}))",
                          f" {NUMBER}$1$2$3 {UNIT}$4 "), r"(?<![\p{L}\p{N}])0(?![nup])", "o")).otherwise(named)
     return F.filter(F.split(F.lower(numbered), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
@@ -45,20 +46,25 @@ def _shape(word: Column) -> Column:
     return F.when(word.startswith("0"), F.substring(word, 1, 2)).otherwise(word)
 
 
-def _windows(words: Column, step: Column | int) -> Column:
-    """Hashes of the template windows that start at every ``step``-th word."""
-    shapes = F.transform(words, lambda word: F.xxhash64(_shape(word)))
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(step)))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(shapes, at + 1, WINDOW)))
+def _shape_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(_shape(word)))
 
 
-def _agreement(question: Column, region: Column) -> Column:
+def _windows(hashes: str, step: int) -> Column:
+    """Hashes of the template windows that start at every ``step``-th place of a column of
+    ``_shape_hashes``. (As an expression they would be computed anew for every window.)"""
+    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW, F.lit(step)))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, WINDOW)))
+
+
+def _agreement(question: str, region: str) -> Column:
     """Share of the question's words found at their place in ``region``, or one place beside it.
 
     ``region`` starts one word before the question does.
     """
-    shapes = F.transform(region, _shape)
-    found = F.filter(F.transform(question, lambda word, i: F.array_contains(F.slice(shapes, i + 1, 3), _shape(word))), lambda hit: hit)
+    near = [F.slice(region, 1 + i, F.size(question)).alias(f"near{i}") for i in range(3)]
+    found = F.filter(F.arrays_zip(F.col(question).alias("word"), *near),
+                     lambda p: _shape(p["word"]).isin(*[_shape(p[f"near{i}"]) for i in range(3)]))
     return F.size(found) / F.size(question)
 
 
@@ -80,25 +86,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = SIMILA
     or units differ. Documents are searched from every fifth word on, questions have windows
     everywhere, so nine agreeing words in a row are always found; for shorter questions
     documents are searched more densely. Questions of fewer than five words match nothing,
-    nor do null and empty texts. Rows that share an id count as one document or question.
+    nor do null and empty texts. Rows that share an id, or have none, count as one document or
+    question.
     """
     questions = materialize(benchmark.select("item_id", template_words(F.col("text")).alias("question"))
                             .where(F.size("question") >= WINDOW).distinct(), "questions")
-    shortest = questions.agg(F.min(F.size("question"))).first()[0] or WINDOW
-    step = min(WINDOW, shortest - WINDOW + 1)
-    windows = materialize(questions.select("item_id", F.posexplode(_windows(F.col("question"), 1)).alias("at", "window")).distinct(), "windows")
+    shortest, longest = questions.agg(F.min(F.size("question")), F.max(F.size("question"))).first()
+    step = min(WINDOW, (shortest or WINDOW) - WINDOW + 1)
+    hashed = questions.select("item_id", _shape_hashes(F.col("question")).alias("hashes"))
+    windows = materialize(hashed.select("item_id", F.posexplode(_windows("hashes", 1)).alias("at", "window")).distinct(), "windows")
     small = windows.count() <= BROADCAST_ROWS
-    texts = documents.select("doc_id", template_words(F.col("text")).alias("words"))
-    seeds = texts.select("doc_id", "words", F.posexplode(_windows(F.col("words"), step)).alias("nth", "window"))
-    hits = (seeds.join(F.broadcast(windows) if small else windows, "window")
-            .select("doc_id", "item_id", "at", (F.col("nth") * step - F.col("at")).alias("start"), "words"))
-    start = F.col("start")
-    # From one word before the question; where the document starts later, blanks stand in.
-    region = F.concat(F.array_repeat(F.lit(""), F.greatest(1 - start, F.lit(0))),
-                      F.slice("words", F.greatest(start, F.lit(1)), F.size("question") + 2))
-    laid = (hits.join(F.broadcast(questions) if small else questions, "item_id")
+    # Long texts are searched in pieces, so that a hit carries its surroundings only. A piece has
+    # room for a question on either side; before and behind the text, that is blanks.
+    room = (longest or 0) + 2
+    blanks = F.array_repeat(F.lit(""), room)
+    texts = (documents.select("doc_id", template_words(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
+             .select("doc_id", F.concat(blanks, "words", blanks).alias("words")))
+    firsts = F.sequence(F.lit(1), F.size("words") - 2 * room, F.lit(PIECE))
+    pieces = texts.select("doc_id", F.explode(F.transform(firsts, lambda at: F.slice("words", at, PIECE + 2 * room))).alias("piece"))
+    seeds = (pieces.withColumn("hashes", _shape_hashes(F.slice("piece", room + 1, PIECE + WINDOW - 1)))
+             .select("doc_id", "piece", F.posexplode(_windows("hashes", step)).alias("nth", "window")))
+    hits = seeds.join(F.broadcast(windows) if small else windows, "window")
+    # From one word before the question to one behind it.
+    region = F.slice("piece", F.col("nth") * step - F.col("at") + room, F.size("question") + 2)
+    named = questions.withColumnRenamed("item_id", "name")
+    laid = (hits.join(F.broadcast(named) if small else named, F.col("item_id").eqNullSafe(F.col("name")))
             .select("doc_id", "item_id", "question", region.alias("region")))
-    scored = laid.select("doc_id", "item_id", _agreement(F.col("question"), F.col("region")).alias("similarity"),
+    scored = laid.select("doc_id", "item_id", _agreement("question", "region").alias("similarity"),
                          _consistent(F.col("question"), F.col("region")).alias("consistent"),
                          (F.size(F.array_except("question", "region")) == 0).alias("same_values"))
     return (scored.where((F.col("similarity") >= least) & (F.col("consistent") | F.col("same_values")))
@@ -106,7 +120,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = SIMILA
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Documents without any benchmark question, with all their columns."""
+    """Documents without any benchmark question, with all their columns.
+
+    Rows without an id stay, as nothing tells a leaking one from the others.
+    """
     leaks = find_leaks(documents, benchmark, least).select(F.col("doc_id").alias("leak_id")).distinct()
     return documents.join(leaks, documents["doc_id"] == leaks["leak_id"], "left_anti")
 
