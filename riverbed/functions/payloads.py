@@ -10,6 +10,7 @@ because Spark's JSON readers accept trailing garbage and reject duplicate keys.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 PAYLOAD_CLASSES = ("null", "empty", "invalid_utf8", "blank", "json_message", "json_other", "text")
 
 
+_PARTS = re.compile(r'"(?:[^"\\]|\\.)*+"|[\[\]{}]|[^"\[\]{}]+|"', re.DOTALL)
+
+
 def decode_utf8(value: Column | str = "value") -> Column:
     """Binary payload as text; invalid sequences become U+FFFD, null stays null."""
     c = F.col(value) if isinstance(value, str) else value
@@ -34,10 +38,37 @@ def _clean_surrogates(text: str) -> str:
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _load(text: str):
+    # Numbers stay text, as Python refuses to read very long ones.
+    return json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+
+
+def _without_depth(text: str) -> str:
+    """``text`` with the containers inside its outermost one checked, from the inside, and emptied."""
+    levels = [[]]
+    for part in _PARTS.findall(text):
+        if part in ("[", "{"):
+            levels.append([part])
+        elif part in ("]", "}") and len(levels) > 1:
+            closed = "".join(levels.pop()) + part
+            if len(levels) > 1:
+                _load(closed)
+                closed = "[]"
+            levels[-1].append(closed)
+        else:
+            levels[-1].append(part)
+    if len(levels) > 1:
+        raise ValueError("not JSON: a container is not closed")
+    return "".join(levels[0])
+
+
 def _json_kind(text: str) -> tuple[str, str | None]:
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            doc = _load(text)
+        except RecursionError:
+            doc = _load(_without_depth(text))
+    except ValueError:
         return "text", None
     if isinstance(doc, dict) and isinstance(doc.get("message"), str):
         message = doc["message"]

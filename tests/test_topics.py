@@ -131,3 +131,12 @@ def test_quantiles_and_distinct_keys_within_bounds(spark, data_dir):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n
     for r in topics.distinct_keys_approx(records).collect():
         assert abs(r.n_keys_est - len(keys[r.topic])) <= 0.05 * len(keys[r.topic])
+
+
+def test_long_numbers_and_deep_nesting_are_json(spark):
+    deep = "[" * 50_000 + "]" * 50_000
+    values = {f'{{"message": "x", "n": {"7" * 5000}}}': "json_message", f'{{"a": {deep}, "message": "x"}}': "json_message",
+              deep: "json_other", deep + "]": "text", "[" + deep: "text", deep[:-1] + "}": "text", f'{{"a": 1{deep}}}': "text",
+              f'{{"message": "[[" , "b": {deep}}}': "json_message"}
+    rows = spark.createDataFrame([(value.encode(),) for value in values], "value BINARY")
+    assert {r.value.decode(): r["class"] for r in classify_payloads(rows).collect()} == values
