@@ -118,33 +118,25 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM tags)
 
 
 def page_spans(lines: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
-    """(dump_file, start, end) of every page: a '<page>' line whose next marker is '</page>'.
+    """(dump_file, start, end) of every page: a '<page>' line and the next '</page>' line.
 
-    Only marker lines take part, and the "next marker" is found in two levels so no
-    window spans a whole dump file: inside buckets of ``bucket`` line numbers, and
-    for the last marker of a bucket from a per-file window over bucket summaries
-    (one row per bucket holding markers).
+    A page without its own closing line runs on to that of a later page. Only marker lines
+    take part, and the closing line is found in two levels so no window spans a whole
+    dump file: inside buckets of ``bucket`` line numbers, and beyond the bucket from a
+    per-file window over bucket summaries (one row per bucket holding markers).
     """
     marks = (lines.select("dump_file", "line_no", F.trim("value").alias("mark"))
              .where(F.col("mark").isin("<page>", "</page>"))
              .withColumn("b", F.floor(F.col("line_no") / bucket)))
-    inner = Window.partitionBy("dump_file", "b").orderBy("line_no")
-    local = marks.select("dump_file", "b", "line_no", "mark",
-                         F.lead("mark").over(inner).alias("next_mark"),
-                         F.lead("line_no").over(inner).alias("next_line"))
-    firsts = (marks.groupBy("dump_file", "b")
-              .agg(F.min_by("mark", "line_no").alias("first_mark"), F.min("line_no").alias("first_line")))
-    following = Window.partitionBy("dump_file").orderBy("b")
-    carry = firsts.select("dump_file", "b",
-                          F.lead("first_mark").over(following).alias("carry_mark"),
-                          F.lead("first_line").over(following).alias("carry_line"))
-    resolved = (local.join(carry, ["dump_file", "b"])
-                .select("dump_file", "line_no", "mark",
-                        F.coalesce("next_line", "carry_line").alias("next_line"),
-                        F.when(F.col("next_line").isNotNull(), F.col("next_mark"))
-                         .otherwise(F.col("carry_mark")).alias("next_mark")))
-    return (resolved.where((F.col("mark") == "<page>") & (F.col("next_mark") == "</page>"))
-            .select("dump_file", F.col("line_no").alias("start"), F.col("next_line").alias("end")))
+    closing = F.when(F.col("mark") == "</page>", F.col("line_no"))
+    inner = Window.partitionBy("dump_file", "b").orderBy("line_no").rowsBetween(1, Window.unboundedFollowing)
+    local = marks.select("dump_file", "b", "line_no", "mark", F.first(closing, ignorenulls=True).over(inner).alias("end"))
+    following = Window.partitionBy("dump_file").orderBy("b").rowsBetween(1, Window.unboundedFollowing)
+    carry = (marks.groupBy("dump_file", "b").agg(F.min(closing).alias("first_end"))
+             .select("dump_file", "b", F.first("first_end", ignorenulls=True).over(following).alias("carry_end")))
+    return (local.where(F.col("mark") == "<page>").join(carry, ["dump_file", "b"])
+            .select("dump_file", F.col("line_no").alias("start"), F.coalesce("end", "carry_end").alias("end"))
+            .where(F.col("end").isNotNull()))
 
 
 def assign_to_pages(rows: DataFrame, spans: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
@@ -193,10 +185,11 @@ PAGES_CTES = r"""
 marks AS (
   SELECT dump_file, line_no, trim(value, ' ') AS mark FROM dump_lines WHERE trim(value, ' ') IN ('<page>', '</page>')),
 spans AS (
-  SELECT dump_file, line_no AS start, next_line AS "end" FROM (
-    SELECT *, lead(mark) OVER w AS next_mark, lead(line_no) OVER w AS next_line
-    FROM marks WINDOW w AS (PARTITION BY dump_file ORDER BY line_no)) m
-  WHERE mark = '<page>' AND next_mark = '</page>'),
+  SELECT dump_file, line_no AS start, "end" FROM (
+    SELECT *, min(CASE WHEN mark = '</page>' THEN line_no END) OVER (
+      PARTITION BY dump_file ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS "end"
+    FROM marks) m
+  WHERE mark = '<page>' AND "end" IS NOT NULL),
 placed AS (
   SELECT s.dump_file, s.start, l.line_no, l.value
   FROM spans s JOIN dump_lines l ON l.dump_file = s.dump_file AND l.line_no BETWEEN s.start AND s."end"),

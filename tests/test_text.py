@@ -57,14 +57,15 @@ def test_pages_need_a_closing_line_and_copies_count(spark):
             "<page>", "<title>Broken</title>", "<id>8</id>", "[[Category:Z]]",
             "<page>", "<title>One again</title>", "<id>7</id>", "[[Category:Y]][[Category:W]]", "</page>"]
     pages = {r.page_id: r for r in categories.page_categories(_lines(spark, rows)).collect()}
-    assert set(pages) == {7}
+    assert set(pages) == {7, 8}
+    assert pages[8].categories == ["W", "Y", "Z"]  # up to the closing line of the next page
     assert pages[7].n_copies == 2
     assert pages[7].title == "One"
     assert pages[7].categories == ["W", "X", "Y"]
     counts = dict(categories.category_page_counts(_lines(spark, rows)).collect())
-    assert counts == {"W": 1, "X": 1, "Y": 1}
+    assert counts == {"W": 2, "X": 1, "Y": 2, "Z": 1}
     pairs = {(r.cat_a, r.cat_b): r.n_pages for r in categories.category_cooccurrence(_lines(spark, rows)).collect()}
-    assert pairs == {("W", "X"): 1, ("W", "Y"): 1, ("X", "Y"): 1}
+    assert pairs == {("W", "X"): 1, ("W", "Y"): 2, ("W", "Z"): 1, ("X", "Y"): 1, ("Y", "Z"): 1}
 
 
 def test_pages_spanning_many_line_buckets(spark):
