@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from riverbed.session import Rounds, checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def _canonical(pairs: DataFrame) -> DataFrame:
     """Undirected edges as (big, small) with big > small, deduplicated; loops dropped."""
@@ -61,25 +59,22 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Weakly connected components: (nodeId, componentId = smallest id in the component).
 
     ``vertices`` has an ``id`` column; ``links`` has ``src`` and ``dst`` among those ids
     (direction, loops and repeats do not matter). Isolated vertices are components of
-    one. Raises when ``max_rounds`` pass without convergence instead of returning a
-    partial answer.
+    one. Runs as many rounds as that takes.
     """
     checkpoint_root(vertices.sparkSession)
     rounds = Rounds(vertices.sparkSession, "components")
     edges = _canonical(links.select(F.col("src").alias("u"), F.col("dst").alias("v")))
     # A round leaves a star forest unchanged, so convergence is tested after each
     # round rather than before the first one.
-    for _ in range(max_rounds):
+    while True:
         edges = rounds.keep(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     assigned = edges.select(F.col("big").alias("nodeId"), F.col("small").alias("componentId"))
     return (vertices.select(F.col("id").alias("nodeId")).distinct()
             .join(assigned, "nodeId", "left")

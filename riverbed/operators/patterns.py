@@ -169,9 +169,10 @@ GROUP BY m.id
 
 
 def client_transfer_arcs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Weighted arcs (a, b, w) between clients: one unit per (PERFORMED, TO) pair through a transaction."""
-    payers = performed_by(nodes, edges, ("Client",))
-    payees = paid_to(nodes, edges, "Client")
+    """Weighted arcs (a, b, w) between clients: one unit per transaction, however many
+    parallel edges lead to and from it."""
+    payers = performed_by(nodes, edges, ("Client",)).select("payer", "t").distinct()
+    payees = paid_to(nodes, edges, "Client").select("t", "payee").distinct()
     return (payers.join(payees, "t")
             .groupBy(F.col("payer").alias("a"), F.col("payee").alias("b"))
             .agg(F.count("*").cast("double").alias("w")))

@@ -239,3 +239,10 @@ def test_ring_jobs_reuse_a_stored_ring_table(spark, data_dir, scratch):
     for job in (graph_jobs.component_sizes, graph_jobs.fraud_rings_gt9, graph_jobs.ring_summary):
         again = job(spark, base, components_path=f"{scratch}/rings")
         assert rows_of_spark(again) == rows_of_spark(job(spark, base)), job.__name__
+
+
+def test_parallel_payment_edges_weigh_once(spark):
+    nodes = spark.createDataFrame([(1, ["Client"]), (2, ["Client"]), (3, ["Transaction", "Transfer"])], "id BIGINT, labels ARRAY<STRING>")
+    edges = spark.createDataFrame([(1, 1, 3, "PERFORMED"), (2, 1, 3, "PERFORMED"), (3, 3, 2, "TO"), (4, 3, 2, "TO")],
+                                  "id BIGINT, src BIGINT, dst BIGINT, type STRING")
+    assert [tuple(r) for r in patterns.client_transfer_arcs(nodes, edges).collect()] == [(1, 2, 1.0)]
