@@ -20,7 +20,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return stream_table(spark, f"{base_dir.rstrip('/')}/{{{name}.parquet}}", name, max_files)
 
 
-def topic_messages(spark, base_dir, topic: str = "app.messages", echo: bool = False):
+def topic_messages(spark, base_dir, topic: str = "app.messages", echo: bool = True):
     """Stream one topic, decode payloads and deliver every non-empty message once."""
     records = table_stream(spark, base_dir, "topic_records")
     return topic_streams.consume_messages(records, work_dir(spark, "topic_messages"), topic, echo)
@@ -70,6 +70,6 @@ def landing_folder_merge(spark, base_dir):
 def bucket_monitor_stream(spark, base_dir):
     """Changes found by the streaming monitor (its change-report rows are kept alongside)."""
     polls = table_stream(spark, base_dir, "bucket_polls")
-    changes, _ = monitor_stream.run_monitor(polls, read_bucket_listings(spark, base_dir),
+    changes, _ = monitor_stream.run_monitor(polls, lambda: read_bucket_listings(spark, base_dir),
                                             work_dir(spark, "bucket_monitor_stream"))
     return changes

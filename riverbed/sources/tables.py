@@ -27,6 +27,10 @@ SCHEMAS = {
 }
 
 
+# Spark's file streams skip files a week older than the newest one unless told otherwise.
+ANY_AGE = ("maxFileAge", "36500d")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -41,9 +45,9 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     """Streaming read of an export folder (or glob) with its declared schema.
 
     New Parquet files appearing under ``path`` become new micro-batches; the source's
-    offset log makes every file count exactly once across restarts.
+    offset log makes every file count exactly once across restarts, however old it is.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -14,6 +14,8 @@ nothing, so a broken listing can never look like a mass deletion.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,21 +87,25 @@ def process_polls(polls: DataFrame, listings: DataFrame, store: MonitorStore, ba
         cached.unpersist()
 
 
-def run_monitor(polls: DataFrame, listings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Run the monitor over every poll available now; returns (changes, reports) tables."""
+def run_monitor(polls: DataFrame, read_listings: Callable[[], DataFrame], out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run the monitor over every poll available now; returns (changes, reports) tables.
+
+    ``read_listings`` is called in each micro-batch, so that it finds the files of listings
+    stored since the start."""
     store = MonitorStore(polls.sparkSession, out_dir)
-    run_available(polls, lambda batch, batch_id: process_polls(batch, listings, store, batch_id),
+    run_available(polls, lambda batch, batch_id: process_polls(batch, read_listings(), store, batch_id),
                   f"{out_dir}/checkpoint")
     return store.changes.read(), store.reports.read()
 
 
-def start_monitor(polls: DataFrame, listings: DataFrame, out_dir: str, interval: str = "1 second"):
+def start_monitor(polls: DataFrame, read_listings: Callable[[], DataFrame], out_dir: str, interval: str = "1 second"):
     """Run the monitor continuously, checking for new polls every ``interval``.
 
-    Returns (query, store): the running query and the monitor's tables, whose
+    ``read_listings`` is called in each micro-batch: a poll's listing must be stored before the
+    poll. Returns (query, store): the running query and the monitor's tables, whose
     ``changes.read()`` and ``reports.read()`` show everything recorded so far.
     """
     store = MonitorStore(polls.sparkSession, out_dir)
-    query = start_continuous(polls, lambda batch, batch_id: process_polls(batch, listings, store, batch_id),
+    query = start_continuous(polls, lambda batch, batch_id: process_polls(batch, read_listings(), store, batch_id),
                              f"{out_dir}/checkpoint", interval)
     return query, store

@@ -101,8 +101,10 @@ def compact_latest(upserts: DataFrame) -> DataFrame:
     return topics.latest_by_key(upserts).where(F.col("value").isNotNull())
 
 
-def counts_per_minute(records: DataFrame, out_dir: str, lateness: str = "2 hours") -> DataFrame:
-    """Records and non-empty messages per topic and minute, tolerating ``lateness``.
+def counts_per_minute(records: DataFrame, out_dir: str, lateness: str = "3 hours") -> DataFrame:
+    """Records and non-empty messages per topic and minute, tolerating less than ``lateness``.
+
+    Records come up to two hours late; a record exactly ``lateness`` behind would be dropped.
 
     Redeliveries are dropped by streaming deduplication within the watermark; each
     batch's counts go to the ledger and are summed per window when read, so a late

@@ -1,10 +1,12 @@
 """Streaming jobs: split input into files, stop part-way, restart, compare with batch results."""
 
+import datetime as dt
 import os
 import shutil
 import time
 from collections import Counter
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from riverbed.operators import categories, landing, listings, topics
@@ -117,9 +119,9 @@ def test_monitor_resumes_from_saved_snapshot(spark, data_dir, scratch):
     rows = read_table(spark, base, "bucket_listings")
     source = f"{scratch}/polls"
     _release(poll_files[:2], source)
-    monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), rows, f"{scratch}/out")
+    monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), lambda: rows, f"{scratch}/out")
     _release(poll_files[2:], source)
-    changes, reports = monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), rows,
+    changes, reports = monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), lambda: rows,
                                                   f"{scratch}/out")
     polls = read_table(spark, base, "bucket_polls")
     assert rows_of_spark(changes) == rows_of_spark(listings.listing_changes(polls, rows))
@@ -140,7 +142,7 @@ def test_failed_poll_is_not_a_mass_deletion(spark, scratch):
         for f in os.listdir(f"{scratch}/p{i}"):
             if f.endswith(".parquet"):
                 _release([f"{scratch}/p{i}/{f}"], source)
-    changes, reports = monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), rows,
+    changes, reports = monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls", 1), lambda: rows,
                                                   f"{scratch}/out")
     assert changes.count() == 0
     assert [(r.poll_id, r.status) for r in reports.collect()] == [(3, "no_change")]
@@ -168,17 +170,50 @@ def test_watcher_reads_each_file_once_with_exact_names(spark, scratch):
     assert max(per_batch.values()) == 1
 
 
+def test_watcher_reads_files_much_older_than_those_it_has_seen(spark, scratch):
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    for name, age in (("new.txt", 0), ("old.txt", 10 * 86_400)):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(name)
+        os.utime(f"{folder}/{name}", (time.time() - age,) * 2)
+        got = landing_streams.watch_folder(spark, folder, f"{scratch}/out", console=False)
+    assert {r.value for r in got.collect()} == {"new.txt", "old.txt"}
+
+
+def test_records_two_hours_late_count(spark, scratch):
+    source = f"{scratch}/records"
+    start = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    counts = None
+    for offset, time_of_record in enumerate((start, start, start - dt.timedelta(hours=2))):
+        (spark.createDataFrame([(None, b"m", "app.messages", 0, offset, time_of_record, 0)], topic_streams.RECORD_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(source))
+        counts = topic_streams.counts_per_minute(stream_table(spark, source, "topic_records"), f"{scratch}/out")
+    assert sorted(r.n_records for r in counts.collect()) == [1, 2]
+
+
 def test_continuous_monitor_picks_up_new_polls(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.01"
     poll_files = _split(base, "bucket_polls", f"{scratch}/staging", 3, order_by="polled_at")
     rows = read_table(spark, base, "bucket_listings")
-    source = f"{scratch}/polls"
-    _release(poll_files[:1], source)
-    query, store = monitor_stream.start_monitor(stream_table(spark, source, "bucket_polls"), rows,
+    source, stored = f"{scratch}/polls", f"{scratch}/bucket_listings.parquet"
+    captured = pq.read_table(f"{base}/bucket_listings.parquet")
+    os.makedirs(stored)
+
+    def poll(path):
+        """Store the listings of some polls, then the polls."""
+        ids = pq.read_table(path)["poll_id"]
+        pq.write_table(captured.filter(pc.is_in(captured["poll_id"], ids)), f"{stored}/{os.path.basename(path)}")
+        _release([path], source)
+
+    poll(poll_files[0])
+    query, store = monitor_stream.start_monitor(stream_table(spark, source, "bucket_polls"),
+                                                lambda: read_table(spark, scratch, "bucket_listings"),
                                                 f"{scratch}/out", interval="1 second")
     try:
-        query.processAllAvailable()
-        _release(poll_files[1:], source)
+        for path in poll_files[1:]:
+            query.processAllAvailable()
+            poll(path)
         query.processAllAvailable()
     finally:
         query.stop()
