@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from riverbed.functions.labels import has_label
 from riverbed.operators import communities, graph, learn, patterns, rings
 from riverbed.operators.components import connected_components
-from riverbed.session import work_dir
+from riverbed.session import materialize, work_dir
 from riverbed.sources.tables import read_graph_edges, read_graph_nodes
 
 
 def load_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) cleaned: deduplicated, label sets normalised, dangling edges removed."""
-    nodes = graph.clean_nodes(read_graph_nodes(spark, base_dir))
-    edges = graph.clean_edges(read_graph_edges(spark, base_dir), nodes)
-    return nodes, edges
+    exported = read_graph_nodes(spark, base_dir)
+    # Endpoints are looked up in the export itself, of which that reads the ids only.
+    return graph.clean_nodes(exported), graph.clean_edges(read_graph_edges(spark, base_dir), exported)
 
 
 def node_count(spark, base_dir):
@@ -45,10 +45,11 @@ def edge_type_counts(spark, base_dir):
     return graph.edge_type_counts(edges)
 
 
-def user_nodes(spark, base_dir, label: str = "User", preview: bool = False):
+def user_nodes(spark, base_dir, label: str = "User", preview: bool = True):
     """Nodes with ``label`` and their properties; ``preview`` prints the first 20 rows."""
     result = graph.nodes_by_label(graph.clean_nodes(read_graph_nodes(spark, base_dir)), label)
     if preview:
+        result = materialize(result, "user_nodes")
         result.show(20)
     return result
 
@@ -122,11 +123,12 @@ def projected_ring_edges(spark, base_dir, out_dir: str | None = None):
     return spark.read.parquet(f"{out}/links")
 
 
-def fraud_transaction_types(spark, base_dir, show: bool = False):
+def fraud_transaction_types(spark, base_dir, show: bool = True):
     """Fraud paths per transaction label; ``show`` prints them by frequency, untruncated."""
     nodes, edges = load_graph(spark, base_dir)
     result = patterns.fraud_transaction_types(nodes, edges)
     if show:
+        result = materialize(result, "fraud_transaction_types").orderBy(F.desc("frequency"), "transactionType")
         result.show(result.count(), truncate=False)
     return result
 

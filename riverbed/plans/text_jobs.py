@@ -10,7 +10,7 @@ from riverbed.session import work_dir
 from riverbed.sources.tables import read_dump_lines
 
 
-def text_scan(spark, base_dir, dump_file: str | None = None, preview: bool = False):
+def text_scan(spark, base_dir, dump_file: str | None = None, preview: bool = True):
     """Stored lines of the selected dump files (all files by default), as stored.
 
     With ``preview`` the first 20 lines are printed with values cut at 20 characters.
@@ -23,10 +23,12 @@ def text_scan(spark, base_dir, dump_file: str | None = None, preview: bool = Fal
     return lines
 
 
-def top_categories(spark, base_dir, k: int = 50, show: bool = False):
+def top_categories(spark, base_dir, k: int = 50, show: bool = True):
     """The k most frequent category tags; ``show`` prints the ranking untruncated."""
     result = categories.top_categories(read_dump_lines(spark, base_dir), k)
     if show:
+        # At most k rows: kept, so that printing does not run the job a second time.
+        result = spark.createDataFrame(result.collect(), result.schema)
         result.show(k, truncate=False)
     return result
 
