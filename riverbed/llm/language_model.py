@@ -69,7 +69,8 @@ class CrossEntropyDifference:
     @classmethod
     def fit(cls, documents: DataFrame, target: DataFrame) -> CrossEntropyDifference:
         """Count all of ``documents`` for the background, those whose id is in ``target`` for the target."""
-        ids = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
+        # A merge join whatever the size, so that the list of ids never has to fit into memory.
+        ids = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True)).hint("merge")
         texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
                  .join(ids, "doc_id", "left").select("data", F.coalesce("target", F.lit(False)).alias("target")))
         counts = (texts.mapInPandas(_count, "code INT, n_all BIGINT, n_target BIGINT")
