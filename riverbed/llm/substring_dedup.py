@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.corpus import read_corpus
-from riverbed.llm.words import in_chunks, window_hashes, word_hashes
+from riverbed.llm.words import in_chunks, pack, unpack, window_hashes, word_hashes
 
 WINDOW = 13
 CHUNK_BYTES = 8 << 20
@@ -29,19 +29,6 @@ PACKED = "bucket INT, known BOOLEAN, hashes BINARY, ids BINARY"
 REPEATS = "home INT, bucket INT, hashes BINARY, ids BINARY"
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of 64-bit values, first all first bytes, then all second ones:
-    sorted ids then compress to almost nothing."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    full = np.zeros((planes.shape[1], 8), np.uint8)
-    full[:, :width] = planes.T
-    return full.view("<i8").ravel()
-
-
 def _split(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket number, and 48 bits of what it leaves of the hash."""
     return ((hashes % np.uint64(buckets)).astype(np.int64),
@@ -77,7 +64,7 @@ def _hash_windows(window: int, buckets: int) -> Callable:
                 owner = ids[chosen]
                 order = np.lexsort((owner, bucket))
                 bucket, rest, owner = bucket[order], rest[order], owner[order]
-                rows = [(int(bucket[s.start]), known, _pack(rest[s], 6), _pack(owner[s], 8)) for s in _groups(bucket)]
+                rows = [(int(bucket[s.start]), known, pack(rest[s], 6), pack(owner[s], 8)) for s in _groups(bucket)]
                 yield pd.DataFrame(rows, columns=["bucket", "known", "hashes", "ids"])
     return run
 
@@ -87,8 +74,8 @@ def _find_repeats(homes: int) -> Callable:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         def joined(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             none = [np.empty(0, np.int64)]
-            return (np.concatenate(none + [_unpack(x, 6) for x in part["hashes"]]),
-                    np.concatenate(none + [_unpack(x, 8) for x in part["ids"]]))
+            return (np.concatenate(none + [unpack(x, 6) for x in part["hashes"]]),
+                    np.concatenate(none + [unpack(x, 8) for x in part["ids"]]))
 
         known = rows["known"].to_numpy(bool)
         hashes, ids = joined(rows[~known])
@@ -103,7 +90,7 @@ def _find_repeats(homes: int) -> Callable:
         order = np.lexsort((ids, home))
         hashes, ids, home = hashes[order], ids[order], home[order]
         bucket = int(rows["bucket"].iloc[0])
-        return pd.DataFrame([(int(home[s.start]), bucket, _pack(hashes[s], 6), _pack(ids[s], 8)) for s in _groups(home)],
+        return pd.DataFrame([(int(home[s.start]), bucket, pack(hashes[s], 6), pack(ids[s], 8)) for s in _groups(home)],
                             columns=["home", "bucket", "hashes", "ids"])
     return run
 
@@ -119,10 +106,10 @@ def _intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
 def _remove(window: int, buckets: int) -> Callable:
     def run(documents: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         none = [np.empty(0, np.int64)]
-        ids = np.concatenate(none + [_unpack(x, 8) for x in repeats["ids"]])
+        ids = np.concatenate(none + [unpack(x, 8) for x in repeats["ids"]])
         # Bucket and rest make up the hash again, as far as it was sent.
         keys = np.concatenate([np.empty(0, np.uint64)] + [
-            _unpack(x, 6).astype(np.uint64) * np.uint64(buckets) + np.uint64(b)
+            unpack(x, 6).astype(np.uint64) * np.uint64(buckets) + np.uint64(b)
             for x, b in zip(repeats["hashes"], repeats["bucket"], strict=True)])
         order = np.argsort(ids, kind="stable")
         ids, keys = ids[order], keys[order]

@@ -35,6 +35,19 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
+def pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit values, first all first bytes, then all second ones:
+    sorted or small values then compress to almost nothing."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    full = np.zeros((planes.shape[1], 8), np.uint8)
+    full[:, :width] = planes.T
+    return full.view("<i8").ravel()
+
+
 def in_chunks(batches: Iterator[pd.DataFrame], column: str, size: int) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames whose ``column`` holds about ``size`` characters or bytes
     (one row at least), so that memory depends on neither batch size nor neighbouring long texts."""

@@ -2,65 +2,60 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from riverbed.llm.language_model import CODES, PRIOR, CrossEntropyDifference, loss_table
+from riverbed.llm.corpus import read_corpus
+from riverbed.llm.language_model import BOUNDARY, PRIOR, cross_entropy_difference, language_model_scores, model_words
 from tests.llm.rows import documents, empty, odd_rows
 
 
-def brute_force_loss(counts, text):
-    """Mean bits for each byte under an interpolated trigram model, straight from its definition."""
-    total = sum(counts.values())
-    one, two, last, pair = Counter(), Counter(), Counter(), Counter()
-    for (a, b, c), n in counts.items():
-        one[c] += n
-        two[b, c] += n
-        last[b] += n
-        pair[a, b] += n
-    line, bits = b"\n\n" + text, 0.0
-    for a, b, c in zip(line, line[1:], line[2:]):
-        chance = (one[c] + 1 / 256) / (total + 1)
-        chance = (two[b, c] + PRIOR * chance) / (last[b] + PRIOR)
-        chance = (counts[a, b, c] + PRIOR * chance) / (pair[a, b] + PRIOR)
-        bits -= math.log2(chance)
-    return bits / len(text) if text else 0.0
+def brute_force_loss(others, words, scale, vocabulary):
+    """Mean bits for each word of a text, straight from the definition of the model."""
+    one, two = Counter(), Counter()
+    for other in others:
+        one.update(other[1:])
+        two.update(zip(other, other[1:]))
+    total, bits = sum(one.values()) * scale, 0.0
+    for a, b in zip(words, words[1:]):
+        chance = (one[b] * scale + 1) / (total + vocabulary)
+        bits -= math.log2((two[a, b] * scale + PRIOR * chance) / (one[a] * scale + PRIOR))
+    return bits / (len(words) - 1)
 
 
-def test_losses_match_the_definition(spark):
-    texts = {1: "the cat sat on the mat", 2: "the dog sat", 3: "0101 0110", 4: "", 5: None, 6: "été"}
-    corpus = documents(spark, list(texts.items()))
+@pytest.mark.parametrize("homes", [1, 3, 8])
+def test_losses_match_the_definition(spark, homes):
+    texts = {1: "The cat sat on the mat, the cat.", 2: "the dog sat", 3: "0101 0110 0101", 4: "", 5: None, 6: "été the cat",
+             7: "the cat sat on the mat"}
     target = spark.createDataFrame([(1,), (2,), (2,), (None,), (99,)], "doc_id BIGINT")
-    got = {r.doc_id: r for r in CrossEntropyDifference.fit(corpus, target).score(corpus).collect()}
-    counts = [Counter(), Counter()]
-    for doc_id, text in texts.items():
-        line = b"\n\n" + (text or "").encode()
-        grams = Counter(zip(line, line[1:], line[2:]))
-        counts[0].update(grams)
-        counts[1].update(grams if doc_id in (1, 2) else {})
-    scale = sum(counts[1].values()) / sum(counts[0].values())
-    background = Counter({gram: n * scale for gram, n in counts[0].items()})
-    for doc_id, text in texts.items():
-        data = (text or "").encode()
-        row = got[doc_id]
-        assert row.n_tokens == len(data)
-        assert math.isclose(row.target_loss, brute_force_loss(counts[1], data), rel_tol=1e-3, abs_tol=1e-6)
-        assert math.isclose(row.background_loss, brute_force_loss(background, data), rel_tol=1e-3, abs_tol=1e-6)
-    assert got[1].score > 0 > got[3].score
-
-
-def test_chances_after_any_two_bytes_add_up_to_one():
-    rnd = np.random.default_rng(0)
-    codes = np.unique(rnd.integers(0, CODES, 5000))
-    losses = loss_table(codes, rnd.integers(1, 50, len(codes)))
-    assert np.allclose((2.0 ** -losses.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
+    got = {r.doc_id: r for r in cross_entropy_difference(documents(spark, list(texts.items())), target, homes).collect()}
+    lines = {i: [BOUNDARY, *model_words(text), BOUNDARY] for i, text in texts.items() if text}
+    vocabulary = len({word for line in lines.values() for word in line})
+    size = {i: len(line) - 1 for i, line in lines.items()}
+    scale = (size[1] + size[2]) / sum(size.values())
+    assert got.keys() == texts.keys()
+    for i, line in lines.items():
+        assert got[i].n_tokens == len(line) - 2
+        good = [lines[j] for j in (1, 2) if j != i]
+        everything = [lines[j] for j in lines if j != i]
+        assert math.isclose(got[i].target_loss, brute_force_loss(good, line, 1, vocabulary), rel_tol=1e-9)
+        assert math.isclose(got[i].background_loss, brute_force_loss(everything, line, scale, vocabulary), rel_tol=1e-9)
+    assert got[7].score > got[3].score
 
 
 def test_odd_rows_and_no_documents(spark):
     corpus = documents(spark, odd_rows())
-    model = CrossEntropyDifference.fit(corpus, corpus)
-    rows = model.score(corpus).collect()
+    rows = cross_entropy_difference(corpus, corpus).collect()
     assert len(rows) == len(odd_rows())
     assert all(math.isfinite(r.score) for r in rows)
-    assert {r.n_tokens for r in rows if r.doc_id in (1, 2)} == {0} == {r.score for r in rows if r.doc_id in (1, 2)}
-    assert model.score(empty(spark)).count() == 0
-    nothing = CrossEntropyDifference.fit(empty(spark), empty(spark))
-    assert all(r.score == 0 for r in nothing.score(corpus).collect())
+    assert {r.n_tokens for r in rows if r.doc_id in (1, 2, 3)} == {0} == {r.score for r in rows if r.doc_id in (1, 2, 3)}
+    assert cross_entropy_difference(empty(spark), corpus).count() == 0
+    assert all(abs(r.score) < 1e-9 for r in cross_entropy_difference(corpus, empty(spark)).collect())
+
+
+def test_good_documents_score_higher(spark, data_dir):
+    """A document's own label cannot help it, as its words are taken out of the counts."""
+    labels = read_corpus(spark, f"{data_dir}/sf0.01", "labels").select("doc_id", F.col("quality").alias("good"))
+    rows = language_model_scores(spark, f"{data_dir}/sf0.01").join(labels, "doc_id").where("n_tokens > 0").collect()
+    good, bad = (np.array([r.score for r in rows if r.good == label]) for label in (1, 0))
+    assert (good[:, None] > bad[None, :]).mean() > 0.7
