@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import extract_categories
-from riverbed.operators.sketches import misra_gries
 from riverbed.session import materialize
 
 LINE_BUCKET = 1024
@@ -94,20 +93,19 @@ SELECT count(DISTINCT category) AS n_categories FROM tags
 """
 
 
-def frequent_categories_approx(lines: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
+def frequent_categories_approx(lines: DataFrame, support: float = 0.01, tracked: int = 10000) -> DataFrame:
     """Categories holding at least ``support`` of all tag occurrences, with estimated counts.
 
-    Every partition keeps a Misra-Gries summary of ``counters`` counters; summaries
-    are merged by summing, which underestimates any count by at most N / (counters + 1).
-    A category is reported when its estimate reaches ``support * N`` minus that bound,
-    so every category at or above the support appears and none below half of it.
+    Spark's frequent-items sketch tracks ``tracked`` categories; an estimate is at most
+    3.5 / ``tracked`` of all occurrences above the true count, never below it. So every category
+    at or above the support appears, and none that is below it by more than that error.
     """
-    summary = materialize(misra_gries(category_occurrences(lines), "category", counters), "category_summaries")
-    total = summary.where(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
-    slack = total / (counters + 1)
-    return (summary.where(F.col("item").isNotNull())
-            .groupBy(F.col("item").alias("category")).agg(F.sum("count").cast("bigint").alias("est_count"))
-            .where(F.col("est_count") >= F.lit(support * total - slack)))
+    # Room for all categories that an estimate can lift to the support.
+    most = min(tracked, int(2 / support) + 1)
+    top = category_occurrences(lines).agg(F.count("*").alias("total"),
+                                          F.expr(f"approx_top_k(category, {most}, {tracked})").alias("top"))
+    return (top.select("total", F.explode("top").alias("one")).where(F.col("one.count") >= support * F.col("total"))
+            .select(F.col("one.item").alias("category"), F.col("one.count").alias("est_count")))
 
 
 FREQUENT_CATEGORIES_EXACT_SQL = f"""

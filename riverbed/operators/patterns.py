@@ -143,18 +143,18 @@ FROM pay p JOIN clean_nodes m ON m.id = p.merchant_id GROUP BY p.merchant_id, m.
 """
 
 
-def distinct_payers_approx(nodes: DataFrame, edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct paying clients per merchant.
+def distinct_payers_approx(nodes: DataFrame, edges: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct paying clients per merchant.
 
     The sketch aggregates partially on every task, so hub merchants cost one sketch
-    per task rather than one task holding all their payments. With ``rsd`` = 1% the
-    5% error bound is five standard deviations; small counts are exact.
+    per task rather than one task holding all their payments. Sketches of few payers stay
+    small; full ones have 2**``log_size`` registers and a standard error of about 0.8%.
     """
     payers = performed_by(nodes, edges, ("Client",))
     paid = paid_to(nodes, edges, "Merchant")
     return (paid.join(payers, "t")
             .groupBy(F.col("payee").alias("merchant_id"))
-            .agg(F.approx_count_distinct("payer", rsd).cast("bigint").alias("n_payers_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("payer", log_size)).alias("n_payers_est")))
 
 
 DISTINCT_PAYERS_EXACT_SQL = f"""

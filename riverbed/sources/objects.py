@@ -3,8 +3,8 @@
 A listing must hold every key under the prefix, compared by name only: zero-byte
 objects, folder markers and names starting with '_' or '.' included, which is why
 Spark's own file sources (which skip hidden names and empty files) are not used.
-The key space is split into sub-prefixes on the driver (one shallow listing) and
-each sub-prefix is listed recursively by its own task through ``pyarrow.fs``.
+Folders are listed level by level from the prefix's own folder down, each level spread
+over the tasks, so neither the driver nor one task ever walks a whole bucket.
 """
 
 from __future__ import annotations
@@ -17,53 +17,57 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.session import materialize
+
 LISTING_SCHEMA = "key STRING, size_bytes BIGINT, etag STRING, last_modified TIMESTAMP"
+BATCH_ROWS = 10_000
+
 
+def _etag(info: fs.FileInfo) -> str | None:
+    """A tag that changes when an object is overwritten: modification time and size in hex.
 
-def _filesystem(root: str):
-    return fs.FileSystem.from_uri(root)
+    Arrow does not pass on the store's own tags.
+    """
+    return f"{info.mtime_ns:x}-{info.size or 0:x}" if info.mtime_ns is not None else None
 
 
-def _list_tasks(root: str):
-    """Per-partition function: recursive listing of each sub-prefix, in bounded batches."""
+def _list_folders(root: str, may_lack: bool):
+    """Per-partition function: the entries of each folder, in bounded batches."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = fs.FileSystem.from_uri(root)
         base = base.rstrip("/")
         for batch in batches:
-            for sub, is_dir in zip(batch["sub"], batch["is_dir"]):
-                if is_dir:
-                    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{sub}", recursive=True))
-                else:
-                    infos = filesystem.get_file_info([f"{base}/{sub}"])
-                rows = []
-                for info in infos:
-                    if info.type == fs.FileType.Directory:
-                        continue
-                    mtime = info.mtime if isinstance(info.mtime, dt.datetime) else None
-                    rows.append((info.path[len(base) + 1:], info.size, None, mtime))
-                    if len(rows) >= 10000:
-                        yield pd.DataFrame(rows, columns=["key", "size_bytes", "etag", "last_modified"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["key", "size_bytes", "etag", "last_modified"])
+            for folder in batch["folder"]:
+                infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=may_lack))
+                for at in range(0, len(infos), BATCH_ROWS):
+                    rows = [(info.path[len(base) + 1:], info.size, _etag(info),
+                             info.mtime if isinstance(info.mtime, dt.datetime) else None,
+                             info.type == fs.FileType.Directory) for info in infos[at:at + BATCH_ROWS]]
+                    yield pd.DataFrame(rows, columns=["key", "size_bytes", "etag", "last_modified", "is_folder"])
     return run
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every key below ``root`` that starts with ``prefix`` (a plain string prefix).
 
-    An empty store gives no rows; a failing listing raises rather than returning a
-    partial or empty listing, so it can never look like a mass deletion.
+    Only folders that can hold such keys are opened. An empty store gives no rows; a failing
+    listing raises rather than returning a partial or empty listing, so it can never look
+    like a mass deletion.
     """
-    filesystem, base = _filesystem(root)
-    top = filesystem.get_file_info(fs.FileSelector(base.rstrip("/"), recursive=False))
-    base = base.rstrip("/")
-    subs = [(info.path[len(base) + 1:], info.type == fs.FileType.Directory) for info in top]
-    candidates = spark.createDataFrame(subs or [], "sub STRING, is_dir BOOLEAN")
-    parallelism = max(1, min(len(subs), spark.sparkContext.defaultParallelism * 4))
-    listed = candidates.repartition(parallelism).mapInPandas(_list_tasks(root), LISTING_SCHEMA)
-    return listed.where(F.col("key").startswith(prefix)) if prefix else listed
+    filesystem, base = fs.FileSystem.from_uri(root)
+    if filesystem.get_file_info([base])[0].type == fs.FileType.NotFound:
+        raise FileNotFoundError(root)
+    tasks = spark.sparkContext.defaultParallelism * 4
+    folders = spark.createDataFrame([(prefix.rpartition("/")[0],)], "folder STRING")
+    found = spark.createDataFrame([], LISTING_SCHEMA)
+    first = True  # the prefix's folder need not exist; one that vanishes later is a failure
+    while not folders.isEmpty():
+        level = materialize(folders.repartition(tasks, "folder").mapInPandas(
+            _list_folders(root, first), f"{LISTING_SCHEMA}, is_folder BOOLEAN").where(F.col("key").startswith(prefix)), "listing")
+        found = found.unionByName(level.where("NOT is_folder").drop("is_folder"))
+        folders, first = level.where("is_folder").select(F.col("key").alias("folder")), False
+    return found
 
 
 def capture_listing(spark: SparkSession, root: str, bucket: str, prefix: str, poll_id: int,
@@ -74,15 +78,22 @@ def capture_listing(spark: SparkSession, root: str, bucket: str, prefix: str, po
     whose listing is missing; a failed listing stores a poll with status 'error' and
     no listing rows.
     """
+    poll, listing = poll_bucket(spark, root, bucket, prefix, poll_id)
+    if poll.first()["status"] == "ok":
+        listing.write.mode("append").parquet(listings_dir)
+        listing = spark.read.schema(listing.schema).parquet(listings_dir).where(F.col("poll_id") == poll_id)
+    poll.write.mode("append").parquet(polls_dir)
+    return poll, listing
+
+
+def poll_bucket(spark: SparkSession, root: str, bucket: str, prefix: str, poll_id: int) -> tuple[DataFrame, DataFrame]:
+    """List ``root`` now: the poll, and its listing, which is empty if the poll's status is 'error'."""
     polled_at = dt.datetime.now(dt.timezone.utc)
-    status = "ok"
     try:
-        listing = list_objects(spark, root, prefix).withColumn("poll_id", F.lit(poll_id).cast("bigint"))
-        listing.select("poll_id", "key", "size_bytes", "etag", "last_modified").write.mode("append").parquet(
-            listings_dir)
+        listing, status = list_objects(spark, root, prefix), "ok"
     except Exception:
-        status = "error"
+        # Stores fail in many ways; none of them may pass for an empty bucket or end a monitor.
+        listing, status = spark.createDataFrame([], LISTING_SCHEMA), "error"
     poll = spark.createDataFrame([(poll_id, bucket, prefix, polled_at, status)],
                                  "poll_id BIGINT, bucket STRING, prefix STRING, polled_at TIMESTAMP, status STRING")
-    poll.write.mode("append").parquet(polls_dir)
-    return poll, spark.read.parquet(listings_dir).where(F.col("poll_id") == poll_id)
+    return poll, listing.select(F.lit(poll_id).cast("bigint").alias("poll_id"), "*")

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators import listings as ops
+from riverbed.sources.objects import poll_bucket
+from riverbed.sources.tables import SCHEMAS
 from riverbed.streaming.ledger import BatchLedger, run_available, start_continuous
 
 CHANGE_SCHEMA = "poll_id BIGINT, bucket STRING, prefix STRING, key STRING, change STRING"
@@ -109,3 +111,27 @@ def start_monitor(polls: DataFrame, read_listings: Callable[[], DataFrame], out_
     query = start_continuous(polls, lambda batch, batch_id: process_polls(batch, read_listings(), store, batch_id),
                              f"{out_dir}/checkpoint", interval)
     return query, store
+
+
+def watch_bucket(spark: SparkSession, root: str, bucket: str, prefix: str, out_dir: str, interval: str = "1 minute"):
+    """List a live bucket every ``interval`` and record what changed since the listing before.
+
+    Returns (query, store) like ``start_monitor``. Each micro-batch is one poll with the batch's
+    number as its id. A listing that fails changes nothing; the next one is compared with the
+    last that succeeded. A restart with the same ``out_dir`` goes on from there.
+    """
+    store = MonitorStore(spark, out_dir)
+    polls = BatchLedger(spark, f"{out_dir}/polls", SCHEMAS["bucket_polls"])
+    listings = BatchLedger(spark, f"{out_dir}/listings", SCHEMAS["bucket_listings"])
+
+    def poll(_: DataFrame, batch_id: int) -> None:
+        # A batch that runs again must find the listing of its first run.
+        if not polls.is_committed(batch_id):
+            new_poll, listing = poll_bucket(spark, root, bucket, prefix, batch_id)
+            if new_poll.first()["status"] == "ok":
+                listings.write(listing, batch_id)
+            polls.write(new_poll, batch_id)
+        process_polls(polls.read(batches={batch_id}), listings.read(batches={batch_id}), store, batch_id)
+
+    clock = spark.readStream.format("rate").load()
+    return start_continuous(clock, poll, f"{out_dir}/checkpoint", interval), store

@@ -246,3 +246,15 @@ def test_parallel_payment_edges_weigh_once(spark):
     edges = spark.createDataFrame([(1, 1, 3, "PERFORMED"), (2, 1, 3, "PERFORMED"), (3, 3, 2, "TO"), (4, 3, 2, "TO")],
                                   "id BIGINT, src BIGINT, dst BIGINT, type STRING")
     assert [tuple(r) for r in patterns.client_transfer_arcs(nodes, edges).collect()] == [(1, 2, 1.0)]
+
+
+def test_distinct_payers_are_estimated_within_five_percent(spark):
+    payers = {1: 3, 2: 4000}
+    paid = [(10_000 * m + i, m, 100 + i) for m, n in payers.items() for i in range(n)]
+    nodes = _nodes(spark, [(100 + i, ["Client"], None) for i in range(4000)] + [(m, ["Merchant"], None) for m in payers]
+                   + [(t, ["Transaction", "Payment"], 1.0) for t, _, _ in paid])
+    edges = _edges(spark, [(2 * t, client, t, "PERFORMED") for t, _, client in paid]
+                   + [(2 * t + 1, t, merchant, "TO") for t, merchant, _ in paid])
+    got = {r.merchant_id: r.n_payers_est for r in patterns.distinct_payers_approx(nodes, edges).collect()}
+    assert got.keys() == payers.keys()
+    assert all(abs(got[m] - n) <= 0.05 * n for m, n in payers.items())

@@ -3,7 +3,7 @@
 import os
 
 from riverbed.sources.graph import read_graph
-from riverbed.sources.objects import list_objects
+from riverbed.sources.objects import capture_listing, list_objects
 
 
 def test_listing_keeps_hidden_empty_and_nested_objects(spark, scratch):
@@ -27,6 +27,33 @@ def test_empty_store_lists_nothing(spark, scratch):
     assert list_objects(spark, f"{scratch}/empty").count() == 0
 
 
+def test_listing_opens_only_folders_of_the_prefix(spark, scratch):
+    for key in ("in/2026/a", "in/2025/b", "out/c"):
+        os.makedirs(os.path.dirname(f"{scratch}/{key}"), exist_ok=True)
+        with open(f"{scratch}/{key}", "wb") as f:
+            f.write(b"x")
+    # Opening a folder that links to itself would never end.
+    os.symlink(f"{scratch}/out", f"{scratch}/out/loop")
+    assert [r.key for r in list_objects(spark, scratch, prefix="in/2026").collect()] == ["in/2026/a"]
+    assert list_objects(spark, scratch, prefix="none/x").count() == 0
+
+
+def test_overwritten_objects_get_another_etag(spark, scratch):
+    tags = set()
+    for time in (1_000, 2_000):
+        with open(f"{scratch}/a", "wb") as f:
+            f.write(b"x")
+        os.utime(f"{scratch}/a", (time, time))
+        tags.add(list_objects(spark, scratch).first().etag)
+    assert len(tags) == 2 and None not in tags
+
+
+def test_failed_first_capture_is_an_error_poll(spark, scratch):
+    _, listing = capture_listing(spark, f"{scratch}/missing", "b", "", 1, f"{scratch}/polls", f"{scratch}/listings")
+    assert listing.count() == 0
+    assert spark.read.parquet(f"{scratch}/polls").first().status == "error"
+
+
 def test_graph_reader_takes_any_format(spark, data_dir, scratch):
     nodes = spark.read.parquet(f"{data_dir}/sf0.001/graph_nodes.parquet")
     edges = spark.read.parquet(f"{data_dir}/sf0.001/graph_edges.parquet")

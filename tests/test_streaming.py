@@ -221,6 +221,39 @@ def test_continuous_monitor_picks_up_new_polls(spark, data_dir, scratch):
     assert rows_of_spark(store.changes.read()) == rows_of_spark(listings.listing_changes(polls, rows))
 
 
+def test_live_bucket_is_listed_and_compared(spark, scratch):
+    root, away = f"{scratch}/bucket", f"{scratch}/away"
+    os.makedirs(root)
+
+    def put(key):
+        with open(f"{root}/{key}", "w") as f:
+            f.write(key)
+
+    def after_polls(n):
+        """Wait until ``n`` more polls have ended, the one under way not counted."""
+        last = query.lastProgress["batchId"] if query.lastProgress else -1
+        end = time.monotonic() + 120
+        while not query.lastProgress or query.lastProgress["batchId"] < last + 1 + n:
+            assert query.isActive and time.monotonic() < end
+            time.sleep(0.2)
+
+    put("a")
+    query, store = monitor_stream.watch_bucket(spark, root, "b", "", f"{scratch}/out", interval="1 second")
+    try:
+        after_polls(1)
+        put("b")
+        after_polls(1)
+        os.rename(root, away)  # the store cannot be reached
+        after_polls(1)
+        os.rename(away, root)
+        os.rename(f"{root}/a", f"{root}/c")
+        after_polls(1)
+    finally:
+        query.stop()
+    changes = [(r.key, r.change) for r in store.changes.read().orderBy("poll_id", "key").collect()]
+    assert changes == [("b", "added"), ("a", "removed"), ("c", "added")]
+
+
 def test_continuous_consumer_delivers_new_records_once(spark, data_dir, scratch):
     paths = _split(f"{data_dir}/sf0.01", "topic_records", f"{scratch}/staging", 2)
     source = f"{scratch}/source"

@@ -5,7 +5,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from riverbed.operators import categories
-from riverbed.operators.sketches import misra_gries
 from riverbed.sources.tables import read_dump_lines
 
 
@@ -74,29 +73,12 @@ def test_pages_spanning_many_line_buckets(spark):
     assert [(r.page_id, r.category) for r in tags] == [(5, "Far")]
 
 
-def test_misra_gries_bound(spark):
-    items = ["hot"] * 500 + [f"x{i % 300}" for i in range(1500)] + ["warm"] * 120
-    df = spark.createDataFrame([(x,) for x in items], "item STRING").repartition(4)
-    summary = misra_gries(df, "item", 50).collect()
-    total = sum(r["count"] for r in summary if r.item is None)
-    assert total == len(items)
-    est = Counter()
-    for r in summary:
-        if r.item is not None:
-            est[r.item] += r["count"]
-    true = Counter(items)
-    for item, c in est.items():
-        assert c <= true[item]
-    assert true["hot"] - est["hot"] <= total / 51
-
-
 def test_frequent_and_distinct_categories_within_bounds(spark, data_dir):
     lines = read_dump_lines(spark, f"{data_dir}/sf0.01")
     true = Counter(r.category for r in categories.category_occurrences(lines).collect())
     n = sum(true.values())
-    for counters, error in ((2000, 0.001 * n), (150, n / 151)):
-        got = {r.category: r.est_count
-               for r in categories.frequent_categories_approx(lines, counters=counters).collect()}
+    for tracked, error in ((10000, 0.001 * n), (800, 3.5 / 800 * n)):
+        got = {r.category: r.est_count for r in categories.frequent_categories_approx(lines, tracked=tracked).collect()}
         for cat, c in true.items():
             if c >= 0.01 * n:
                 assert cat in got
