@@ -3,8 +3,9 @@
 A listing must hold every key under the prefix, compared by name only: zero-byte
 objects, folder markers and names starting with '_' or '.' included, which is why
 Spark's own file sources (which skip hidden names and empty files) are not used.
-Folders are listed level by level from the prefix's own folder down, each level spread
-over the tasks, so neither the driver nor one task ever walks a whole bucket.
+A task walks down from its folders until it has seen its share of entries and hands back the
+folders still to open, which are then spread over all tasks, so neither the driver nor
+one task ever walks a whole bucket, and deep folders take no round each.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from riverbed.session import materialize
 
 LISTING_SCHEMA = "key STRING, size_bytes BIGINT, etag STRING, last_modified TIMESTAMP"
-BATCH_ROWS = 10_000
+SHARE = 10_000  # entries that a task sees before it hands back the rest
 
 
 def _etag(info: fs.FileInfo) -> str | None:
@@ -31,24 +32,37 @@ def _etag(info: fs.FileInfo) -> str | None:
     return f"{info.mtime_ns:x}-{info.size or 0:x}" if info.mtime_ns is not None else None
 
 
-def _list_folders(root: str, may_lack: bool):
-    """Per-partition function: the entries of each folder, in bounded batches."""
+def _walk(root: str, prefix: str, share: int):
+    """Per-partition function: files found below the given folders, and folders still to open."""
+    top = prefix.rpartition("/")[0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = fs.FileSystem.from_uri(root)
         base = base.rstrip("/")
         for batch in batches:
-            for folder in batch["folder"]:
-                infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=may_lack))
-                for at in range(0, len(infos), BATCH_ROWS):
-                    rows = [(info.path[len(base) + 1:], info.size, _etag(info),
-                             info.mtime if isinstance(info.mtime, dt.datetime) else None,
-                             info.type == fs.FileType.Directory) for info in infos[at:at + BATCH_ROWS]]
-                    yield pd.DataFrame(rows, columns=["key", "size_bytes", "etag", "last_modified", "is_folder"])
+            waiting, seen = list(batch["folder"]), 0
+            rows = []
+            while waiting and seen < share:
+                folder = waiting.pop()
+                # The prefix's own folder need not exist; another one that vanished is a failure.
+                infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=folder == top))
+                seen += len(infos) + 1
+                for info in infos:
+                    key = info.path[len(base) + 1:]
+                    if not key.startswith(prefix):
+                        continue
+                    if info.type == fs.FileType.Directory:
+                        waiting.append(key)
+                    else:
+                        mtime = info.mtime if isinstance(info.mtime, dt.datetime) else None
+                        rows.append((key, info.size, _etag(info), mtime, False))
+            rows += [(folder, None, None, None, True) for folder in waiting]
+            yield pd.DataFrame(rows, columns=["key", "size_bytes", "etag", "last_modified", "is_folder"]).astype(
+                {"size_bytes": "Int64", "last_modified": "datetime64[us, UTC]"})
     return run
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def list_objects(spark: SparkSession, root: str, prefix: str = "", share: int = SHARE) -> DataFrame:
     """Every key below ``root`` that starts with ``prefix`` (a plain string prefix).
 
     Only folders that can hold such keys are opened. An empty store gives no rows; a failing
@@ -61,12 +75,11 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     tasks = spark.sparkContext.defaultParallelism * 4
     folders = spark.createDataFrame([(prefix.rpartition("/")[0],)], "folder STRING")
     found = spark.createDataFrame([], LISTING_SCHEMA)
-    first = True  # the prefix's folder need not exist; one that vanishes later is a failure
     while not folders.isEmpty():
-        level = materialize(folders.repartition(tasks, "folder").mapInPandas(
-            _list_folders(root, first), f"{LISTING_SCHEMA}, is_folder BOOLEAN").where(F.col("key").startswith(prefix)), "listing")
-        found = found.unionByName(level.where("NOT is_folder").drop("is_folder"))
-        folders, first = level.where("is_folder").select(F.col("key").alias("folder")), False
+        walked = materialize(folders.repartition(tasks, "folder").mapInPandas(
+            _walk(root, prefix, share), f"{LISTING_SCHEMA}, is_folder BOOLEAN"), "listing")
+        found = found.unionByName(walked.where("NOT is_folder").drop("is_folder"))
+        folders = walked.where("is_folder").select(F.col("key").alias("folder"))
     return found
 
 

@@ -22,6 +22,16 @@ def test_listing_keeps_hidden_empty_and_nested_objects(spark, scratch):
     assert plain_prefix == {"a/b/c.txt", "a/zero"}
 
 
+def test_deep_folders_and_small_shares(spark, scratch):
+    keys = {"/".join(["d"] * depth + [f"f{depth}"]) for depth in range(1, 40)}
+    for key in keys:
+        os.makedirs(os.path.dirname(f"{scratch}/{key}"), exist_ok=True)
+        with open(f"{scratch}/{key}", "wb"):
+            pass
+    assert {r.key for r in list_objects(spark, scratch).collect()} == keys
+    assert {r.key for r in list_objects(spark, scratch, share=30).collect()} == keys
+
+
 def test_empty_store_lists_nothing(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     assert list_objects(spark, f"{scratch}/empty").count() == 0
