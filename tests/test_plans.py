@@ -1,4 +1,9 @@
-"""Physical plan checks: pushdown, pruning, no Python in native paths, no Cartesian products."""
+"""Physical plan checks: pushdown, pruning, no Python in native paths, no Cartesian products.
+
+Jobs that print return their stored result, so their own plan is the one without printing.
+"""
+
+from functools import partial
 
 from riverbed.operators import categories
 from riverbed.plans import graph_jobs, monitor_jobs, text_jobs, topic_jobs
@@ -9,24 +14,24 @@ def _plan(df):
 
 
 def test_category_ranking_has_no_python_stage_and_prunes_columns(spark, data_dir):
-    plan = _plan(text_jobs.top_categories(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(text_jobs.top_categories(spark, f"{data_dir}/sf0.01", show=False))
     assert "Python" not in plan
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<value:string>" in plan
 
 
 def test_label_scan_pushes_nothing_it_does_not_need(spark, data_dir):
-    plan = _plan(graph_jobs.user_nodes(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(graph_jobs.user_nodes(spark, f"{data_dir}/sf0.01", preview=False))
     assert "FileScan parquet" in plan
 
 
 def test_graph_jobs_have_no_cartesian_products(spark, data_dir):
     base = f"{data_dir}/sf0.01"
-    for job in (graph_jobs.fraud_transaction_types, graph_jobs.second_degree_fraud_contacts,
+    for job in (partial(graph_jobs.fraud_transaction_types, show=False), graph_jobs.second_degree_fraud_contacts,
                 graph_jobs.graph_schema, graph_jobs.two_hop_path_counts, graph_jobs.derived_identity_links,
                 graph_jobs.unsupported_shared_links, graph_jobs.fraud_exposed_merchants):
         plan = _plan(job(spark, base))
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job
 
 
 def test_monitor_and_topic_jobs_have_no_cartesian_products(spark, data_dir):
