@@ -19,7 +19,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # (label, keyword that must occur, the licence's name as a pattern over lower-case words, versions)
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 FAMILIES = (
-    ("mit", "mit", "(?:mit|x11)", ()),
+    ("mit", "mit", "mit", ()),
+    ("mit", "x11", "x11", ()),
     ("mit", "expat", "expat", ()),
     ("apache", "apache", "apache(?: software)?", ("1 0", "1 1", "2 0")),
     ("gpl", "general public", "(?:gnu )?general public", ("1", "2", "3")),
@@ -65,6 +66,9 @@ WORDINGS = (
 
 LICENCE = "licen[sc]ed?"
 OR_LATER = "(?: (?:only|or (?:any )?(?:later|newer)(?: version)?))?"
+# Every text that a rule or phrase matches has one of these.
+MENTIONS = ("licen|spdx|copyright|permission|redistribution|public domain|all rights|gpl|cc0|"
+            "(?:released|distributed|available) under|authors be held")
 RULES = "array<struct<priority:int,label:string,keyword:string,pattern:string,weight:double>>"
 
 
@@ -141,7 +145,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     texts that mention no licence, also for null and empty ones.
     """
     words = documents.select("doc_id", words_only(F.col("text")).alias("words"))
-    mentions = F.col("words").rlike("licen|spdx|copyright|permission|redistribution|public domain|all rights|gpl|cc0")
+    mentions = F.col("words").rlike(MENTIONS)
     places = F.concat(*[_phrase_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()])
     return words.select(
         "doc_id", (F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),

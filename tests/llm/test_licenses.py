@@ -1,7 +1,7 @@
 import random
 import re
 
-from riverbed.llm.licenses import PHRASES, scan_licenses
+from riverbed.llm.licenses import PHRASES, scan_licenses, signature_rules
 from tests.llm.rows import documents, empty, odd_rows
 
 
@@ -37,5 +37,22 @@ def test_rules_name_version_and_wording(spark):
         assert {d.label for d in row.found} == list(cases.values())[doc_id]
 
 
+def example(rnd, pattern):
+    """A text that ``pattern`` matches, its options chosen at random."""
+    pattern = pattern.removeprefix("(?<= )").removesuffix("(?= )").replace("[sc]", "s").replace("[0234]", "3")
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: rnd.choice([*m[1].split("|"), *[""] * len(m[2])]), pattern, count=1)
+    return re.sub(r".\?", lambda m: rnd.choice((m[0][0], "")), pattern)
+
+
+def test_every_rule_finds_its_own_examples(spark):
+    rnd = random.Random(3)
+    texts = [example(rnd, rule[3]) for rule in signature_rules() for _ in range(6)]
+    texts += ["This code is released under Apache 2.0.", "It is available under the MIT terms."]
+    found = scanned(spark, texts)
+    assert [texts[i] for i, row in sorted(found.items()) if not row.found] == []
+    assert {d.label for d in found[len(texts) - 2].found} == {"apache-2.0"}
+
+
 def test_no_documents(spark):
     assert scan_licenses(empty(spark)).count() == 0
