@@ -17,7 +17,8 @@ from riverbed.session import materialize
 
 WINDOW = 5
 SIMILARITY = 0.8
-PIECE = 240  # words of a text searched at a time; a multiple of every step
+PIECE = 240  # words of a text searched at a time
+MARKS = 1 << 17  # bytes that mark which windows the benchmark may have
 BROADCAST_ROWS = 1_000_000  # windows of at most 24 bytes; beyond that Spark joins by shuffle
 
 # A slot is a word that starts with 0 and its type; no other word starts with a digit.
@@ -50,11 +51,19 @@ def _shape_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(_shape(word)))
 
 
-def _windows(hashes: str, step: int) -> Column:
-    """Hashes of the template windows that start at every ``step``-th place of a column of
-    ``_shape_hashes``. (As an expression they would be computed anew for every window.)"""
-    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW, F.lit(step)))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, WINDOW)))
+def _windows(hashes: str) -> Column:
+    """Template windows of a column of ``_shape_hashes``, as (at, window): place and hash.
+    (As an expression the hashes would be computed anew for every window.)"""
+    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, WINDOW)).alias("window")))
+
+
+def _marks(windows: DataFrame) -> Column:
+    """One byte for each remainder of a window's hash, 1 where the benchmark has such a window."""
+    marks = bytearray(MARKS)
+    for row in windows.select(F.pmod("window", F.lit(MARKS)).cast("int").alias("mark")).distinct().toLocalIterator():
+        marks[row["mark"]] = 1
+    return F.lit(bytes(marks))
 
 
 def _agreement(question: str, region: str) -> Column:
@@ -83,18 +92,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = SIMILA
 
     One row for each pair of a document and a question of which at least ``least`` of the
     words stand in the document in their places. ``same_values`` is false if numbers, names
-    or units differ. Documents are searched from every fifth word on, questions have windows
-    everywhere, so nine agreeing words in a row are always found; for shorter questions
-    documents are searched more densely. Questions of fewer than five words match nothing,
+    or units differ. Documents and questions have windows at every word, so five agreeing
+    words in a row are always found, whatever else the benchmark holds. Questions of fewer than five words match nothing,
     nor do null and empty texts. Rows that share an id, or have none, count as one document or
     question.
     """
     questions = materialize(benchmark.select("item_id", template_words(F.col("text")).alias("question"))
                             .where(F.size("question") >= WINDOW).distinct(), "questions")
-    shortest, longest = questions.agg(F.min(F.size("question")), F.max(F.size("question"))).first()
-    step = min(WINDOW, (shortest or WINDOW) - WINDOW + 1)
+    longest = questions.agg(F.max(F.size("question"))).first()[0]
     hashed = questions.select("item_id", _shape_hashes(F.col("question")).alias("hashes"))
-    windows = materialize(hashed.select("item_id", F.posexplode(_windows("hashes", 1)).alias("at", "window")).distinct(), "windows")
+    windows = materialize(hashed.select("item_id", F.inline(_windows("hashes"))).distinct(), "windows")
     small = windows.count() <= BROADCAST_ROWS
     # Long texts are searched in pieces, so that a hit carries its surroundings only. A piece has
     # room for a question on either side; before and behind the text, that is blanks.
@@ -104,11 +111,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = SIMILA
              .select("doc_id", F.concat(blanks, "words", blanks).alias("words")))
     firsts = F.sequence(F.lit(1), F.size("words") - 2 * room, F.lit(PIECE))
     pieces = texts.select("doc_id", F.explode(F.transform(firsts, lambda at: F.slice("words", at, PIECE + 2 * room))).alias("piece"))
+    # Most windows are ruled out before each of the others gets a row with its piece.
+    marks = _marks(windows)
+    marked = F.filter(_windows("hashes"), lambda w: F.substring(marks, F.pmod(w["window"], F.lit(MARKS)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
     seeds = (pieces.withColumn("hashes", _shape_hashes(F.slice("piece", room + 1, PIECE + WINDOW - 1)))
-             .select("doc_id", "piece", F.posexplode(_windows("hashes", step)).alias("nth", "window")))
+             .select("doc_id", "piece", F.inline(marked).alias("nth", "window")))
     hits = seeds.join(F.broadcast(windows) if small else windows, "window")
     # From one word before the question to one behind it.
-    region = F.slice("piece", F.col("nth") * step - F.col("at") + room, F.size("question") + 2)
+    region = F.slice("piece", F.col("nth") - F.col("at") + room, F.size("question") + 2)
     named = questions.withColumnRenamed("item_id", "name")
     laid = (hits.join(F.broadcast(named) if small else named, F.col("item_id").eqNullSafe(F.col("name")))
             .select("doc_id", "item_id", "question", region.alias("region")))

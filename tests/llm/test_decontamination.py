@@ -37,7 +37,7 @@ def test_random_texts_match_brute_force(spark):
     texts = []
     for _ in range(200):
         question = list(rnd.choice(questions))
-        for place in rnd.sample(range(len(question)), rnd.choice((0, 1, len(question) // 2))):
+        for place in rnd.sample(range(len(question)), rnd.choice((0, 1, len(question) // 5, len(question) // 2))):
             question[place] = "zzz"
         texts.append(draw(rnd.randrange(40)) + question[rnd.choice((0, 0, 8)):] + draw(rnd.randrange(40)))
 
@@ -46,11 +46,15 @@ def test_random_texts_match_brute_force(spark):
         return max(sum(w in text[max(at + i - 1, 0):at + i + 2] for i, w in enumerate(question))
                    for at in range(len(text) - len(question))) / len(question)
 
-    def nine_in_a_row(question, text):
-        return any(" ".join(question[i:i + 9]) in " ".join(text) for i in range(len(question) - 8))
+    def five_in_a_row(question, text):
+        """Five words of the question in a row, at a place where enough of the others agree."""
+        text = [""] * len(question) + text + [""] * len(question)
+        return any(question[i:i + 5] == text[at + i:at + i + 5] and
+                   sum(w in text[at + j - 1:at + j + 2] for j, w in enumerate(question)) >= 0.8 * len(question)
+                   for at in range(1, len(text) - len(question)) for i in range(len(question) - 4))
 
     want = {(d, q) for d, text in enumerate(texts) for q, question in enumerate(questions) if share(question, text) >= 0.8}
-    sure = {(d, q) for d, q in want if nine_in_a_row(questions[q], texts[d])}
+    sure = {(d, q) for d, q in want if five_in_a_row(questions[q], texts[d])}
     assert len(sure) > 80
     assert sure <= set(leaks(spark, map(" ".join, texts), [(i, " ".join(q)) for i, q in enumerate(questions)])) <= want
 
