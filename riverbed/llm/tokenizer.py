@@ -18,17 +18,19 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from riverbed.llm.corpus import read_corpus
+from riverbed.llm.words import in_chunks
 
 NO_RANK = np.iinfo(np.int64).max
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Contractions, runs of letters, single digits, runs of other signs.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 KNOWN_WORDS = 200_000  # words whose ids a worker remembers
+KNOWN_LENGTH = 64      # characters of the longest word that is remembered
+CHUNK_CHARS = 1 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -58,11 +60,11 @@ class WordPairs:
         keys = left * len(self.tokens) + right
         order = np.argsort(keys)
         self.keys, self.ranks, self.made = keys[order], order, made[order]
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word."""
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, packed as 32-bit numbers."""
         data = [w.encode() for w in words]
         ends = np.cumsum([len(x) for x in data])
         flat = np.frombuffer(b"".join(data), np.uint8)
@@ -92,7 +94,9 @@ class WordPairs:
             ids, owner = ids[keep], owner[keep]
         ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
         order = np.argsort(owner, kind="stable")
-        return np.split(ids[order].astype(np.int32), np.cumsum(np.bincount(owner, minlength=len(words)))[:-1])
+        packed = ids[order].astype(np.int32).tobytes()
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))) * 4
+        return [packed[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
     def split(self, text: str) -> Iterator[str]:
         """Words and special tokens of a text, in order."""
@@ -108,12 +112,15 @@ class WordPairs:
         split = [list(self.split(text)) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known and w not in self.special})
-        self.known.update({token: np.array([number], np.int32) for token, number in self.special.items()})
+        self.known.update({token: np.int32(number).tobytes() for token, number in self.special.items()})
+        new = list({w for words in split for w in words}.difference(self.known))
         if new:
             self.known.update(zip(new, self.merge(new), strict=True))
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self.known[w] for w in words]) if words else none for words in split]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del self.known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens joined by spaces, special ones included, as the file names no decoder."""
@@ -125,53 +132,24 @@ def _load(data: str) -> WordPairs:
     return WordPairs(data)
 
 
-def _pieces(values: pd.Series, size: int = 1 << 20) -> Iterator[list]:
-    """The values of a batch in lists of about ``size`` characters or ids (one value at least)."""
-    ends = values.map(len).cumsum()
-    for _, piece in values.groupby((ends // size).to_numpy(), sort=False):
-        yield list(piece)
-
-
-class Tokenizer:
-    """Encodes and decodes text columns with one tokenizer file.
+def encode_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Token ids of every document and the text they decode to: (doc_id, ids, decoded).
 
-    The file is read once on the driver and travels with the job, so executors need no copy.
+    The tokenizer file ``path`` is read once on the driver and travels with the job, so executors
+    need no copy. One row per input row, repeated ones too. A null text counts as empty and has no
+    ids; a null id stays null.
     """
+    with open(path, encoding="utf-8") as opened:
+        file = documents.sparkSession.sparkContext.broadcast(opened.read())
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as file:
-            self.file = spark.sparkContext.broadcast(file.read())
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text; none for a null or empty one."""
-        file = self.file
-
-        @pandas_udf("array<int>")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            pairs = _load(file.value)
-            for batch in batches:
-                yield pd.Series([ids for piece in _pieces(batch) for ids in pairs.encode(piece)], dtype=object)
-
-        return encoded(F.coalesce(text, F.lit("")))
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = _load(file.value)
+        for chunk in in_chunks(batches, "text", CHUNK_CHARS):
+            ids = pairs.encode(list(chunk["text"]))
+            yield pd.DataFrame({"doc_id": chunk["doc_id"], "ids": ids, "decoded": [pairs.decode(x) for x in ids]})
 
-    def decode(self, ids: Column) -> Column:
-        """The text that token ids stand for; empty for null or no ids."""
-        file = self.file
-
-        @pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            pairs = _load(file.value)
-            for batch in batches:
-                yield pd.Series([pairs.decode(x) for x in batch], dtype=object)
-
-        return decoded(F.coalesce(ids, F.array().cast("array<int>")))
-
-
-def encode_documents(documents: DataFrame, path: str) -> DataFrame:
-    """(doc_id, ids, decoded) of every document."""
-    tokenizer = Tokenizer(documents.sparkSession, path)
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(encoded, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids ARRAY<INT>, decoded STRING")
 
 
 def token_digests(documents: DataFrame, path: str) -> DataFrame:
