@@ -28,7 +28,7 @@ from riverbed.llm.words import in_chunks
 SPACE = "▁"           # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces in a model file
 UNKNOWN_TEXT = " ⁇ "  # what the unknown token decodes to
-KNOWN_RUNS = 200_000       # runs of text whose ids a worker remembers
+KNOWN_RUNS = 400_000       # runs of text whose ids a worker remembers
 KNOWN_LENGTH = 64          # characters of the longest run that is remembered
 KNOWN_PAIRS = 1 << 18      # checked pairs of tokens that a worker remembers
 CHUNK_CHARS = 1 << 20
@@ -71,9 +71,10 @@ class Pieces:
         # Characters inside longer pieces only still count as symbols of their own.
         self.symbols = set(self.ids) | letters
         self.shorter = {s: next((s[:n] for n in range(len(s) - 1, 0, -1) if s[:n] in self.symbols), "") for s in self.symbols}
+        self.packed = {s: np.int32(self.ids[s]).tobytes() if s in self.ids else self._byte_tokens(s) for s in self.symbols}
         self.automaton = ahocorasick.Automaton()
         for symbol in self.symbols:
-            self.automaton.add_word(symbol, symbol)
+            self.automaton.add_word(symbol, len(symbol))
         self.automaton.make_automaton()
         # No piece reaches over a character that is in no piece. Where none joins letters to other signs
         # or goes on to the next word either, texts are cut there too, and each run is encoded on its own.
@@ -87,6 +88,9 @@ class Pieces:
         self.steps: dict[str, tuple] = {}
         self.known: dict[str, bytes] = {}
 
+    def _byte_tokens(self, text: str) -> bytes:
+        return self.byte_ids[np.frombuffer(text.encode(), np.uint8)].tobytes()
+
     def _merges(self, symbol: str) -> tuple[list[tuple[float, str, str]], bool]:
         """How the characters of a symbol merge, the best-scored neighbours first and the leftmost of equal
         ones: (score, first part, last part) of every step, and whether they end as this one symbol."""
@@ -125,38 +129,33 @@ class Pieces:
 
     def tokens(self, run: str) -> list[str]:
         """Tokens of a run of known characters."""
-        longest = [""] * len(run)
-        for end, token in self.automaton.iter(run):
-            longest[end - len(token) + 1] = token  # matches come by their end, so the longest is last
-        longest.append("")
+        longest = [0] * (len(run) + 1)
+        for end, length in self.automaton.iter(run):
+            longest[end + 1 - length] = length  # matches come by their end, so the longest is last
         stay_apart, shorter = self.stay_apart, self.shorter
-        open_ = bytearray(b"\x01") * (len(run) + 1)
-        found = [""]
-        place, token = 0, longest[0]
+        failed = bytearray(len(run) + 1)
+        found, before = [""], ""
+        place, token = 0, run[:longest[0]]
         while place < len(run):
-            before = found[-1]
-            while token and not (open_[place + len(token)] and stay_apart(before, token)):
+            while token and (failed[place + len(token)] or not stay_apart(before, token)):
                 token = shorter[token]
             if token:
                 found.append(token)
+                before = token
                 place += len(token)
-                token = longest[place]
+                token = run[place:place + longest[place]]
             else:
-                open_[place] = 0
+                failed[place] = 1
                 token = found.pop()
+                before = found[-1]
                 place -= len(token)
         return found[1:]
 
-    def _bytes(self, text: str) -> list[int]:
-        return self.byte_ids[np.frombuffer(text.encode(), np.uint8)].tolist()
-
     def _encoded(self, run: str) -> bytes:
-        """Token ids of a run as packed 32-bit numbers; characters without a piece become their bytes."""
+        """Packed token ids of a run; characters without a piece become their bytes."""
         if run[0] not in self.symbols:
-            ids = self._bytes(run)
-        else:
-            ids = [i for token in self.tokens(run) for i in ([self.ids[token]] if token in self.ids else self._bytes(token))]
-        return np.array(ids, np.int32).tobytes()
+            return self._byte_tokens(run)
+        return b"".join(map(self.packed.__getitem__, self.tokens(run)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, without begin or end marks; none for an empty text."""
