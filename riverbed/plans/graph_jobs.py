@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.labels import has_label
-from riverbed.operators import communities, graph, learn, patterns, rings
+from riverbed.operators import communities, graph, learn, money, patterns, rings
 from riverbed.operators.components import connected_components
 from riverbed.session import materialize, work_dir
 from riverbed.sources.tables import read_graph_edges, read_graph_nodes
@@ -269,3 +269,13 @@ def ring_transfer_flows(spark, base_dir, components_path: str | None = None):
     """Transfers and amounts moved between fraud rings (and inside them)."""
     nodes, edges, _, _, components = _rings(spark, base_dir, components_path)
     return rings.ring_transfer_flows(nodes, edges, components)
+
+
+def fraud_money_trail(spark, base_dir):
+    """Clients that money from first-party fraudsters may have reached through chains of transfers."""
+    return money.fraud_money_trail(*load_graph(spark, base_dir))
+
+
+def transfer_loops(spark, base_dir):
+    """Money that returns to its sender through two to four client transfers in time order."""
+    return money.transfer_loops(*load_graph(spark, base_dir))
