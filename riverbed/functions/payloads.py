@@ -39,8 +39,8 @@ def _clean_surrogates(text: str) -> str:
 
 
 def _load(text: str):
-    # Numbers stay text, as Python refuses to read very long ones.
-    return json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+    # Numbers are not needed, and Python refuses to read very long ones.
+    return json.loads(text, parse_constant=_reject_constant, parse_int=lambda _: 0, parse_float=lambda _: 0)
 
 
 def _without_depth(text: str) -> str:
@@ -91,22 +91,26 @@ def json_kind(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kind": kinds, "message": messages})
 
 
-def classify_payloads(records: DataFrame) -> DataFrame:
+def classify_payloads(records: DataFrame, repair: bool = False) -> DataFrame:
     """Adds ``class`` and ``message`` (the decoded 'message' string of JSON messages).
 
+    With ``repair``, payloads with invalid bytes are decoded like :func:`decode_utf8` does, and those
+    that then are JSON messages count as such.
+
     Trivial kinds are decided natively; only valid, non-blank texts are sent to the
     JSON check, so the Python worker sees no more rows than it has to.
     """
     raw = F.col("value").cast("string")
+    invalid = ~F.is_valid_utf8(raw)
     trivial = (F.when(F.col("value").isNull(), "null")
                .when(F.length("value") == 0, "empty")
-               .when(~F.is_valid_utf8(raw), "invalid_utf8")
+               .when(F.lit(False) if repair else invalid, "invalid_utf8")
                .when(raw.rlike(r"(?U)^\s+\z"), "blank"))
     staged = records.withColumn("class", trivial)
     decided = staged.where(F.col("class").isNotNull()).withColumn("message", F.lit(None).cast("string"))
     parsed = (staged.where(F.col("class").isNull())
-              .withColumn("parsed", json_kind(raw))
-              .withColumn("class", F.col("parsed.kind"))
+              .withColumn("parsed", json_kind(decode_utf8("value")))
+              .withColumn("class", F.when(invalid & (F.col("parsed.kind") != "json_message"), "invalid_utf8").otherwise(F.col("parsed.kind")))
               .withColumn("message", F.col("parsed.message"))
               .drop("parsed"))
     return decided.unionByName(parsed)

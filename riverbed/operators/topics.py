@@ -43,7 +43,7 @@ def json_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Payloads are classified once and written below the shared checkpoint folder, so
     both outputs read the stored classification instead of parsing twice.
     """
-    classified = classify_payloads(distinct_records(records, "key", "value").where(F.col("value").isNotNull()))
+    classified = classify_payloads(distinct_records(records, "key", "value").where(F.col("value").isNotNull()), repair=True)
     classified = materialize(classified, "json_messages")
     fit = (classified.where(F.col("class") == "json_message")
            .select("topic", "partition", "offset", "message"))

@@ -46,7 +46,8 @@ def test_payload_classes_and_messages_match_python(spark, data_dir):
     got = Counter({(r.topic, r["class"]): r.n_records for r in topics.payload_classes(records).collect()})
     assert got == want
     fit, quarantine = topics.json_messages(records)
-    want_msgs = {k: _python_class(v)[1] for k, v in distinct.items() if _python_class(v)[0] == "json_message"}
+    repaired = {k: _python_class(v.decode("utf-8", "replace").encode()) for k, v in distinct.items() if v is not None}
+    want_msgs = {k: message for k, (kind, message) in repaired.items() if kind == "json_message"}
     got_msgs = {(r.topic, r.partition, r.offset): r.message for r in fit.collect()}
     assert got_msgs == want_msgs
     nonnull = sum(1 for v in distinct.values() if v is not None)
@@ -65,6 +66,18 @@ def test_hand_made_payloads(spark):
         assert got[v] == _python_class(v), v
 
 
+def test_numbers_are_no_messages_and_invalid_bytes_are_replaced(spark):
+    # Made-up payloads.
+    values = [b'{"message": 5}', b'{"message": 1.5}', b'{"message": "caf\xe9"}', b'{"message": "5"}', b'\xff{"message": "x"}', b'{"n": "\xe9"}']
+    rows = [(None, v, "t", 0, i, T0, 0) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, SCHEMAS["topic_records"])
+    fit, quarantine = topics.json_messages(records)
+    assert {r.offset: r.message for r in fit.collect()} == {2: "caf\ufffd", 3: "5"}
+    assert {r.offset: (r.reason, bytes(r.value)) for r in quarantine.collect()} == {
+        0: ("json_other", values[0]), 1: ("json_other", values[1]), 4: ("invalid_utf8", values[4]), 5: ("invalid_utf8", values[5])}
+    assert {r["class"]: r.n_records for r in topics.payload_classes(records).collect()} == {"json_other": 2, "invalid_utf8": 3, "json_message": 1}
+
+
 def test_topic_messages_keep_whitespace_and_zero(spark):
     rows = [(None, b, "t", 0, i, T0, 0) for i, b in enumerate([None, b"", b" ", b"0", b"\xffa"])]
     rows.append(rows[3])
