@@ -60,8 +60,10 @@ def _messages(records: DataFrame, topic: str) -> DataFrame:
 
 def _message_sink(ledger: BatchLedger, echo: bool):
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if ledger.write(batch, batch_id) and echo:
+        # Printed first: a run that stops in between prints the batch again rather than never.
+        if echo and not ledger.is_committed(batch_id):
             batch.select("message").foreachPartition(_echo_partition)
+        ledger.write(batch, batch_id)
     return deliver
 
 

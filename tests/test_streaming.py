@@ -268,3 +268,15 @@ def test_continuous_consumer_delivers_new_records_once(spark, data_dir, scratch)
         query.stop()
     want = topics.topic_messages(read_table(spark, f"{data_dir}/sf0.01", "topic_records"), "app.messages")
     assert rows_of_spark(ledger.read()) == rows_of_spark(want)
+
+
+def test_a_long_ledger_is_read_from_few_folders(spark, scratch):
+    ledger = BatchLedger(spark, f"{scratch}/ledger", "x BIGINT")
+    batches = [b for b in range(100) if b not in (31, 40)]  # a stream may have nothing to store
+    for batch in batches:
+        ledger.write(spark.range(batch, batch + 1, numPartitions=1).withColumnRenamed("id", "x"), batch)
+    assert len(ledger.folders()) <= 2 * 16 + 4
+    assert sorted(r.x for r in ledger.read().collect()) == batches
+    for before in (0, 1, 16, 47, 48, 95):
+        assert sorted(r.x for r in ledger.read(before=before).collect()) == [b for b in batches if b < before]
+    assert [r.x for r in ledger.read(batches={3, 31, 50}).orderBy("x").collect()] == [3, 50]
