@@ -14,7 +14,7 @@ than one bucket of lines per page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import extract_categories
@@ -148,11 +148,12 @@ def assign_to_pages(rows: DataFrame, spans: DataFrame, bucket: int = LINE_BUCKET
             .drop("bucket", "end"))
 
 
-def pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pages(lines: DataFrame, extractor=extract_categories) -> tuple[DataFrame, DataFrame]:
     """(page copies, page tags).
 
     Copies: (dump_file, start, page_id, title) for every page whose first '<id>' line
-    holds an integer. Tags: distinct (page_id, category) over all copies.
+    holds an integer. Tags: distinct (page_id, category) over all copies, of what
+    ``extractor`` finds in a line. The few lines that matter are placed on pages once and stored.
     """
     spans = page_spans(lines)
     useful = (lines.select(
@@ -161,9 +162,9 @@ def pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("value").contains("<id>").alias("has_id"),
         F.regexp_extract("value", r"(?s)<title>(.*?)</title>", 1).alias("title"),
         F.col("value").rlike(r"(?s)<title>.*?</title>").alias("has_title"),
-        extract_categories("value").alias("categories"))
+        extractor(F.col("value")).alias("categories"))
         .where(F.col("has_id") | F.col("has_title") | (F.size("categories") > 0)))
-    placed = assign_to_pages(useful, spans)
+    placed = materialize(assign_to_pages(useful, spans), "page_lines")
     id_lines = placed.where(F.col("id_text") != "").select("dump_file", "start", "line_no", "id_text")
     first_id = (id_lines.groupBy("dump_file", "start")
                 .agg(F.min_by("id_text", "line_no").alias("id_text"))
@@ -257,3 +258,73 @@ GROUP BY 1, 2
 
 
 TEXT_SCAN_SQL = "SELECT dump_file, line_no, value FROM dump_lines"
+
+
+def page_links(value: Column) -> Column:
+    """Titles that a line links to, category tags and empty links aside.
+
+    A title ends at '|' or '#', '_' in it stands for a space, one ':' in front is left out, and its
+    first character is a capital where there is one.
+    """
+    def title(link: Column) -> Column:
+        name = F.trim(F.translate(F.regexp_extract(link, "^[^|#]*", 0), "_", " "))
+        name = F.trim(F.when(name.startswith(":"), F.substring(name, F.lit(2), F.length(name))).otherwise(name))
+        first = F.upper(F.substring(name, 1, 1))
+        return F.when(F.length(first) == 1, F.concat(first, F.substring(name, F.lit(2), F.length(name)))).otherwise(name)
+
+    links = F.regexp_extract_all(value, F.lit(r"\[\[([^\[\]]*)\]\]"), 1)
+    return F.filter(F.transform(F.filter(links, lambda link: ~F.lower(link).startswith("category:")), title), lambda name: name != "")
+
+
+def page_link_counts(lines: DataFrame) -> DataFrame:
+    """Pages that link to each title, and whether the dumps hold a page of that title."""
+    copies, links = pages(lines, page_links)
+    titles = copies.select(F.col("title").alias("target"), F.lit(True).alias("has_page")).distinct()
+    return (links.groupBy(F.col("category").alias("target")).agg(F.count("*").alias("n_pages"))
+            .join(titles, "target", "left").select("target", "n_pages", F.coalesce("has_page", F.lit(False)).alias("has_page")))
+
+
+PAGE_LINK_COUNTS_SQL = rf"""
+WITH {PAGES_CTES},
+links AS (
+  SELECT c.page_id, unnest(regexp_extract_all(p.value, '\[\[([^\[\]]*)\]\]', 1)) AS link
+  FROM placed p JOIN copies c ON c.dump_file = p.dump_file AND c.start = p.start WHERE c.page_id IS NOT NULL),
+names AS (
+  SELECT page_id, trim(regexp_replace(trim(replace(regexp_extract(link, '^[^|#]*'), '_', ' '), ' '), '^:', ''), ' ') AS name
+  FROM links WHERE NOT starts_with(lower(link), 'category:')),
+targets AS (SELECT DISTINCT page_id, upper(name[1]) || name[2:] AS target FROM names WHERE name <> '')
+SELECT target, count(*) AS n_pages, target IN (SELECT title FROM copies WHERE page_id IS NOT NULL AND title IS NOT NULL) AS has_page
+FROM targets GROUP BY target
+"""
+
+
+def articles(lines: DataFrame) -> DataFrame:
+    """Every wiki page with its title and whole text: (page_id, title, text, dump_file).
+
+    A page's lines come together by dump file and page, so a dump file is spread over many tasks and
+    no task holds more than a page at once. Of pages exported more than once, the first copy
+    counts; copies are settled by their places before any text is compared.
+    """
+    placed = assign_to_pages(lines.select("dump_file", "line_no", "value"), page_spans(lines))
+    in_order = F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "value"))))
+    page = F.array_join(F.transform(in_order, lambda line: line["value"]), "\n")
+    title = r"<title>([^\n]*?)</title>"
+    inside = F.split(F.get(F.split("page", "<text[^>]*>", 2), F.lit(1)), "</text>", 2)
+    whole = materialize(placed.groupBy("dump_file", "start").agg(page.alias("page")).select(
+        "dump_file", "start", F.regexp_extract("page", r"<id>([^\n]+?)</id>", 1).try_cast("bigint").alias("page_id"),
+        F.when(F.col("page").rlike(title), F.regexp_extract("page", title, 1)).alias("title"),
+        F.when(F.size(inside) == 2, inside[0]).alias("text")).where("page_id IS NOT NULL"), "pages")
+    first = whole.groupBy("page_id").agg(F.min(F.struct("dump_file", "start")).alias("first")).select("first.*")
+    return whole.join(first, ["dump_file", "start"], "left_semi").select("page_id", "title", "text", "dump_file")
+
+
+ARTICLES_SQL = rf"""
+WITH {PAGES_CTES},
+bodies AS (SELECT dump_file, start, string_agg(value, chr(10) ORDER BY line_no) AS page FROM placed GROUP BY dump_file, start),
+first_copies AS (
+  SELECT page_id, min((dump_file, start)) AS first FROM copies WHERE page_id IS NOT NULL GROUP BY page_id)
+SELECT c.page_id, c.title, CASE WHEN regexp_matches(b.page, '(?s)<text[^>]*>.*?</text>')
+                                THEN regexp_extract(b.page, '(?s)<text[^>]*>(.*?)</text>', 1) END AS text, c.dump_file
+FROM first_copies f JOIN copies c ON c.page_id = f.page_id AND (c.dump_file, c.start) = f.first
+     JOIN bodies b ON b.dump_file = c.dump_file AND b.start = c.start
+"""

@@ -388,3 +388,71 @@ def detection_lag(polls: DataFrame, listings: DataFrame, accuracy: int = 10000)
         F.count("*").alias("n_added"),
         F.percentile_approx("lag", 0.5, accuracy).alias("p50_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"))
+
+
+def folder_usage(polls: DataFrame, listings: DataFrame) -> DataFrame:
+    """Objects and bytes under every folder at every depth, from each monitor's latest ok listing.
+
+    A key's folders are '' and all its leading parts that end in '/', so a folder marker lies in its
+    own folder. Keys are added up per folder that holds them directly, and only those sums are
+    passed on to the folders above.
+    """
+    objects = bucket_snapshot(polls, listings)
+    sums = [F.sum("n_objects").alias("n_objects"), F.sum("total_bytes").alias("total_bytes"), F.max("last_modified").alias("last_modified")]
+    direct = (objects.select(*MONITOR, F.regexp_extract("key", "(?s)^(.*/)?", 0).alias("folder"), F.lit(1).cast("long").alias("n_objects"),
+                             F.col("size_bytes").alias("total_bytes"), "last_modified")
+              .groupBy(*MONITOR, "folder").agg(*sums))
+    names = F.split("folder", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(names)), lambda depth: F.array_join(F.concat(F.slice(names, 1, depth - 1), F.array(F.lit(""))), "/"))
+    return direct.withColumn("folder", F.explode(above)).groupBy(*MONITOR, "folder").agg(*sums)
+
+
+FOLDER_USAGE_SQL = """
+WITH latest AS (
+  SELECT bucket, prefix, arg_max(poll_id, (polled_at, poll_id)) AS poll_id
+  FROM bucket_polls WHERE status = 'ok' GROUP BY bucket, prefix),
+objects AS (
+  SELECT DISTINCT t.bucket, t.prefix, l.key, l.size_bytes, l.last_modified FROM latest t JOIN bucket_listings l ON l.poll_id = t.poll_id),
+placed AS (
+  SELECT *, unnest(list_transform(range(length(string_split(key, '/'))),
+                                  lambda i: array_to_string(list_append(string_split(key, '/')[1:i], ''), '/'))) AS folder
+  FROM objects)
+SELECT bucket, prefix, folder, count(*) AS n_objects, sum(size_bytes)::BIGINT AS total_bytes, max(last_modified) AS last_modified
+FROM placed GROUP BY bucket, prefix, folder
+"""
+
+
+def object_moves(polls: DataFrame, listings: DataFrame) -> DataFrame:
+    """Content that left some keys and turned up under others between consecutive ok listings.
+
+    One row for each poll and etag that both a removed and an added key had: ``old_keys`` and
+    ``new_keys`` list all such keys in order. Keys are gathered, never paired, and only for content
+    that did move, so a bucket emptied of thousands of equal files gathers nothing.
+    """
+    seq = poll_sequence(polls)
+    later = seq.where(F.col("prev_poll_id").isNotNull()).select("poll_id", "bucket", "prefix")
+    keys = key_sets(listings, seq, ("etag",))
+    current = keys.join(later, "poll_id", "left_semi").withColumnRenamed("etag", "new_etag")
+    previous = _shift_to_next(keys, seq).withColumnRenamed("etag", "old_etag")
+    changed = (current.join(previous, ["poll_id", "key"], "full_outer").where("new_etag IS NULL OR old_etag IS NULL")
+               .select("poll_id", "key", F.coalesce("new_etag", "old_etag").alias("etag"), F.col("new_etag").isNotNull().alias("added")))
+    moved = (changed.groupBy("poll_id", "etag").agg(F.bool_or("added").alias("came"), F.bool_and("added").alias("only_came"))
+             .where("came AND NOT only_came").select("poll_id", "etag"))
+    gathered = changed.join(moved, ["poll_id", "etag"]).groupBy("poll_id", "etag").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("added"), F.col("key")))).alias("old_keys"),
+        F.sort_array(F.collect_list(F.when(F.col("added"), F.col("key")))).alias("new_keys"))
+    return gathered.join(later, "poll_id").select("poll_id", "bucket", "prefix", "etag", "old_keys", "new_keys")
+
+
+OBJECT_MOVES_SQL = f"""
+WITH {SEQUENCE_CTES},
+content AS (SELECT DISTINCT poll_id, key, etag FROM bucket_listings),
+moved AS (
+  SELECT c.poll_id, c.bucket, c.prefix, c.change, c.key, k.etag
+  FROM changes c JOIN seq s ON s.poll_id = c.poll_id
+       JOIN content k ON k.key = c.key AND k.poll_id = CASE WHEN c.change = 'added' THEN s.poll_id ELSE s.prev_id END)
+SELECT poll_id, bucket, prefix, etag, list(key ORDER BY key) FILTER (WHERE change = 'removed') AS old_keys,
+       list(key ORDER BY key) FILTER (WHERE change = 'added') AS new_keys
+FROM moved GROUP BY poll_id, bucket, prefix, etag
+HAVING count(*) FILTER (WHERE change = 'removed') > 0 AND count(*) FILTER (WHERE change = 'added') > 0
+"""

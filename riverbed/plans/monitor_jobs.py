@@ -84,3 +84,13 @@ def bucket_period_diff(spark, base_dir):
 def detection_lag(spark, base_dir):
     """How long after an object's last modification each monitor reports it as added."""
     return listings.detection_lag(*_inputs(spark, base_dir))
+
+
+def folder_usage(spark, base_dir):
+    """What fills each bucket: objects and bytes under every folder at every depth."""
+    return listings.folder_usage(*_inputs(spark, base_dir))
+
+
+def object_moves(spark, base_dir):
+    """Moved or renamed objects: content that left some keys and turned up under others."""
+    return listings.object_moves(*_inputs(spark, base_dir))

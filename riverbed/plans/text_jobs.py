@@ -68,3 +68,15 @@ def distinct_categories_approx(spark, base_dir):
 def frequent_categories_approx(spark, base_dir):
     """Categories holding at least 1% of all tag occurrences, with estimated counts."""
     return categories.frequent_categories_approx(read_dump_lines(spark, base_dir))
+
+
+def wiki_articles(spark, base_dir, out_dir: str | None = None):
+    """Write the table of articles, each with title and full text, and return it as stored."""
+    out = out_dir or work_dir(spark, "wiki_articles")
+    write_table(categories.articles(read_dump_lines(spark, base_dir)), f"{out}/articles")
+    return spark.read.parquet(f"{out}/articles")
+
+
+def page_link_counts(spark, base_dir):
+    """The most linked and the most wanted wiki articles: linking pages per title, and whether it exists."""
+    return categories.page_link_counts(read_dump_lines(spark, base_dir))

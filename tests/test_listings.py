@@ -121,3 +121,26 @@ def test_detection_lag_against_python(spark, data_dir):
         assert abs(r.max_lag_seconds - values[-1]) < 1e-6
         ranks = [i + 1 for i, v in enumerate(values) if abs(v - r.p50_lag_seconds) < 1e-6]
         assert ranks and min(abs(k - 0.5 * len(values)) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_folder_usage_counts_markers_and_empty_names(spark):
+    polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "error")])
+    rows = [(1, "old", 9, "e"), (2, "a/b/c", 1, "e"), (2, "a/b/c", 1, "e"), (2, "a/b/", 0, "e"), (2, "a//b", 2, "e"), (2, "top", 4, "e"),
+            (2, "A/x\ny/z", 8, "e"), (2, "/lead", 16, "e")]
+    got = {r.folder: (r.n_objects, r.total_bytes) for r in listings.folder_usage(polls, _listing(spark, rows)).collect()}
+    assert got == {"": (6, 31), "a/": (3, 3), "a/b/": (2, 1), "a//": (1, 2), "A/": (1, 8), "A/x\ny/": (1, 8), "/": (1, 16)}
+
+
+def test_folder_usage_of_an_empty_listing(spark):
+    polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok")])
+    assert listings.folder_usage(polls, _listing(spark, [(1, "a", 1, "e")])).count() == 0
+
+
+def test_moves_gather_keys_of_one_content(spark):
+    polls = _polls(spark, [(1, 0, "ok"), (2, 1, "timeout"), (3, 2, "ok"), (4, 3, "ok")])
+    rows = [(1, "b", 1, "same"), (1, "a", 1, "same"), (1, "stays", 1, "copied"), (1, "gone", 1, "gone"), (1, "over", 1, "x"), (1, "away", 1, "y"),
+            (3, "d", 1, "same"), (3, "c", 1, "same"), (3, "C", 1, "same"), (3, "stays", 1, "copied"), (3, "copy", 1, "copied"),
+            (3, "over", 1, "y"),                 # overwritten by the content of a removed key: no new key has it
+            (4, "e", 1, "same")]
+    got = {(r.poll_id, r.etag): (r.old_keys, r.new_keys) for r in listings.object_moves(polls, _listing(spark, rows)).collect()}
+    assert got == {(3, "same"): (["a", "b"], ["C", "c", "d"]), (4, "same"): (["C", "c", "d"], ["e"])}

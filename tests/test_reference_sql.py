@@ -18,6 +18,8 @@ CASES = [
     (text_jobs.page_categories, categories.PAGE_CATEGORIES_SQL),
     (text_jobs.category_page_counts, categories.CATEGORY_PAGE_COUNTS_SQL),
     (text_jobs.category_cooccurrence, categories.CATEGORY_COOCCURRENCE_SQL),
+    (text_jobs.wiki_articles, categories.ARTICLES_SQL),
+    (text_jobs.page_link_counts, categories.PAGE_LINK_COUNTS_SQL),
     (stream_jobs.category_counts_stream, categories.CATEGORY_COUNTS_ALL_SQL),
     (monitor_jobs.listing_changes, listings.LISTING_CHANGES_SQL),
     (monitor_jobs.change_report, listings.CHANGE_REPORT_SQL),
@@ -30,6 +32,8 @@ CASES = [
     (monitor_jobs.folder_change_counts_daily, listings.FOLDER_CHANGE_COUNTS_DAILY_SQL),
     (monitor_jobs.poll_health_daily, listings.POLL_HEALTH_DAILY_SQL),
     (monitor_jobs.listing_anomalies, listings.LISTING_ANOMALIES_SQL),
+    (monitor_jobs.folder_usage, listings.FOLDER_USAGE_SQL),
+    (monitor_jobs.object_moves, listings.OBJECT_MOVES_SQL),
     (landing_jobs.file_arrival_log, landing.FILE_ARRIVAL_LOG_SQL),
     (stream_jobs.file_arrivals_hourly, landing.FILE_ARRIVALS_HOURLY_SQL),
     (landing_jobs.file_versions, landing.FILE_VERSIONS_SQL),

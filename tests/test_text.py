@@ -125,3 +125,23 @@ def test_titles_keep_line_separator_characters(spark):
     rows = ["<page>", "<title>A B\rC</title>", "<id>3</id>", "</page>"]
     pages = categories.page_categories(_lines(spark, rows)).collect()
     assert [(r.page_id, r.title) for r in pages] == [(3, "A B\rC")]
+
+
+def test_articles_keep_their_text_across_line_buckets(spark):
+    body = [f"line {i}" if i % 7 else "" for i in range(3000)]
+    rows = ["<page>", "<title>Long &amp; old</title>", "<id>5</id>", '<text xml:space="preserve">first ', *body, " last</text>", "</page>",
+            " <page> ", "<id>6</id>", "<id>7</id>", "<text", "bytes='1'>x</text> y</text>", "</page>",
+            "<page>", "<title>No id</title>", "<text>z</text>", "</page>",
+            "<page>", "<title></title>", "<id>8</id>", "<text>never closed", "</page>",
+            "<page>", "<title>Copy</title>", "<id>5</id>", "<text>copy</text>", "</page>"]
+    lines = _lines(spark, rows).unionByName(_lines(spark, ["<page>", "<id>6</id>", "</page>"], "c.xml"))
+    got = {r.page_id: (r.title, r.text, r.dump_file) for r in categories.articles(lines.repartition(7)).collect()}
+    assert got == {5: ("Long &amp; old", "\n".join(["first ", *body, " last"]), "d.xml"), 6: (None, None, "c.xml"), 8: ("", None, "d.xml")}
+
+
+def test_links_between_pages(spark):
+    rows = ["<page>", "<title>Target page</title>", "<id>1</id>", "[[target_page#part|shown]] [[ :Category:X ]] [[:category:y]]", "</page>",
+            "<page>", "<id>2</id>", "[[Target page]] [[Target_page]] [[Category:X]] [[category:Z]] [[#here]] [[|]] [[_]] [[ßa]] [[a[[éb]]", "</page>",
+            "<page>", "[[Target page]]", "</page>", "[[Outside]]"]
+    got = {r.target: (r.n_pages, r.has_page) for r in categories.page_link_counts(_lines(spark, rows)).collect()}
+    assert got == {"Target page": (2, True), "Category:X": (1, False), "Category:y": (1, False), "ßa": (1, False), "Éb": (1, False)}
