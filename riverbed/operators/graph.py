@@ -308,3 +308,16 @@ GROUP BY 1, 2
 GRAPH_NODES_CLEAN_SQL = f"WITH {CLEAN_GRAPH_CTES} SELECT id, labels, name, amount, created_at FROM clean_nodes"
 
 GRAPH_EDGES_CLEAN_SQL = f"WITH {CLEAN_GRAPH_CTES} SELECT id, src, dst, type, created_at FROM clean_edges"
+
+
+def connection_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges per (src_label, type, dst_label); an edge counts for every label pair of its ends.
+
+    Edges are counted per pair of whole label sets first, of which there are few.
+    """
+    labels = nodes.select("id", "labels")
+    per_set = (edges.join(labels.select(F.col("id").alias("src"), F.col("labels").alias("src_labels")), "src")
+               .join(labels.select(F.col("id").alias("dst"), F.col("labels").alias("dst_labels")), "dst")
+               .groupBy("src_labels", "type", "dst_labels").agg(F.count("*").alias("n")))
+    return (per_set.withColumn("src_label", F.explode("src_labels")).withColumn("dst_label", F.explode("dst_labels"))
+            .groupBy("src_label", "type", "dst_label").agg(F.sum("n").alias("n_edges")))

@@ -9,7 +9,7 @@ min/max of a struct, which aggregates partially on each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import count_lines, is_hidden_path, split_lines
@@ -137,3 +137,54 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at D
                                         CASE WHEN event = 'delete' THEN 0 ELSE 1 END, body) AS rn FROM rows)
 SELECT path, modified_at, size_bytes, body FROM ranked WHERE rn = 1 AND event = 'put'
 """
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _next_midnight(time: str) -> Column:
+    """Number of the first UTC day that starts at or after ``time``."""
+    return F.expr(f"(unix_micros({time}) + pmod(-unix_micros({time}), {MICROS_PER_DAY})) div {MICROS_PER_DAY}")
+
+
+def midnight_polls(events: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
+    """A poll at every UTC midnight from the first event of a folder to the last, numbered by day."""
+    return (events.where(F.col("event").isin("put", "delete")).agg(F.min(_next_midnight("modified_at")).alias("first"),
+                                                                   F.max(_next_midnight("modified_at")).alias("last"))
+            .where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("poll_id"))
+            .select("poll_id", F.lit(bucket).alias("bucket"), F.lit(prefix).alias("prefix"),
+                    F.timestamp_micros(F.col("poll_id") * MICROS_PER_DAY).alias("polled_at"), F.lit("ok").alias("status")))
+
+
+def midnight_listings(events: DataFrame, prefix: str = "") -> DataFrame:
+    """What a folder held at every UTC midnight, from its puts and deletes: (poll_id, key), hidden and empty files too.
+
+    Only keys under ``prefix`` are read. A path's events of one day count as its last one (a
+    delete wins a tie), so a path written a million times a day is one row.
+    """
+    known = events.where(F.col("event").isin("put", "delete"))
+    last = known.agg(F.max(_next_midnight("modified_at"))).first()[0]
+    daily = (known.where(F.col("path").startswith(prefix)).groupBy("path", _next_midnight("modified_at").alias("poll_id"))
+             .agg(F.max(F.struct("modified_at", (F.col("event") == "delete").alias("gone"))).alias("state")))
+    until = F.lead("poll_id").over(Window.partitionBy("path").orderBy("poll_id"))
+    held = daily.withColumn("until", until).where("NOT state.gone")
+    return held.select(F.explode(F.sequence("poll_id", F.coalesce(F.col("until") - 1, F.lit(last)))).alias("poll_id"), F.col("path").alias("key"))
+
+
+LIVE_BUCKET_SQL = """
+WITH events AS (SELECT path, event, modified_at FROM landing_files WHERE event IN ('put', 'delete')),
+polls AS (
+  SELECT unnest(generate_series(time_bucket(INTERVAL 1 DAY, min(modified_at) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND),
+                                time_bucket(INTERVAL 1 DAY, max(modified_at) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS polled_at
+  FROM events),
+held AS (
+  SELECT p.polled_at, e.path AS key FROM polls p JOIN events e ON e.modified_at <= p.polled_at
+  GROUP BY p.polled_at, e.path HAVING arg_max(e.event, (e.modified_at, e.event = 'delete')) = 'put')
+SELECT polled_at, key, 'added' AS change FROM held h
+WHERE polled_at > (SELECT min(polled_at) FROM polls) AND NOT EXISTS (
+  SELECT 1 FROM held b WHERE b.key = h.key AND b.polled_at = h.polled_at - INTERVAL 1 DAY)
+UNION ALL
+SELECT polled_at + INTERVAL 1 DAY, key, 'removed' FROM held h
+WHERE polled_at < (SELECT max(polled_at) FROM polls) AND NOT EXISTS (
+  SELECT 1 FROM held b WHERE b.key = h.key AND b.polled_at = h.polled_at + INTERVAL 1 DAY)
+"""

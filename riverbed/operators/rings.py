@@ -397,3 +397,27 @@ transfers AS (
 SELECT from_ring, to_ring, count(*) AS n_transfers, coalesce(sum(amount), 0.0) AS total_amount
 FROM transfers GROUP BY from_ring, to_ring
 """
+
+
+# All questions of the fraud graph report: (question, item, count).
+FRAUD_GRAPH_REPORT_SQL = f"""
+WITH RECURSIVE {COMPONENT_CTES},
+ends AS (SELECT id, src AS a, dst AS b FROM clean_edges UNION ALL SELECT id, dst, src FROM clean_edges WHERE src <> dst),
+node_labels AS (SELECT id, unnest(labels) AS label FROM clean_nodes)
+SELECT 'schema' AS question, [s.label, e.type, d.label] AS item, count(*) AS count
+FROM clean_edges e JOIN node_labels s ON s.id = e.src JOIN node_labels d ON d.id = e.dst GROUP BY s.label, e.type, d.label
+UNION ALL SELECT 'nodes', [], count(*) FROM clean_nodes
+UNION ALL SELECT 'relationships', [], count(*) FROM clean_edges
+UNION ALL SELECT 'labels', labels, count(*) FROM clean_nodes GROUP BY labels
+UNION ALL SELECT 'types', [type], count(*) FROM clean_edges GROUP BY type
+UNION ALL
+SELECT 'fraud_transactions', [label], count(*) FROM (
+  SELECT unnest(t.labels) AS label
+  FROM clean_nodes f JOIN ends r1 ON r1.a = f.id JOIN clean_nodes t ON t.id = r1.b
+       JOIN ends r2 ON r2.a = t.id AND r2.id <> r1.id JOIN clean_nodes c ON c.id = r2.b
+  WHERE list_contains(f.labels, 'Client') AND list_contains(f.labels, 'FirstPartyFraudster') AND list_contains(t.labels, 'Transaction')
+    AND list_contains(c.labels, 'Client') AND NOT list_contains(c.labels, 'FirstPartyFraudster')) GROUP BY label
+UNION ALL
+SELECT 'rings', [CAST(t.threshold AS VARCHAR)], count(s.componentId)
+FROM (VALUES (9), (10)) AS t(threshold) LEFT JOIN sizes s ON s.clusterSize > t.threshold GROUP BY t.threshold
+"""

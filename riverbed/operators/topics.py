@@ -255,3 +255,40 @@ FROM grouped GROUP BY topic, key, sid
 
 
 TOPIC_INGEST_SQL = "SELECT DISTINCT key, value, topic, \"partition\", \"offset\", \"timestamp\", timestampType FROM topic_records"
+
+
+CONTEXT_SCHEMA = "`partition` INT, `offset` BIGINT, context STRUCT<`timestamp`: TIMESTAMP, `partition`: INT, `offset`: BIGINT>"
+
+
+def last_before(alerts: DataFrame, messages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """For each alert the last message of the same key that is not later: its time, partition and offset.
+
+    Both need key, timestamp, partition and offset. Of messages at one time, the largest (partition,
+    offset) counts. Alerts without such a message have no row. Every bucket of time is searched on its
+    own and then takes over the last message of the buckets before, so that a key with a
+    third of all records is spread over many tasks.
+    """
+    when, bucket = F.col("timestamp"), F.expr(f"unix_seconds(timestamp) div {bucket_seconds}")
+    message = F.struct("timestamp", "partition", "offset")
+    events = (alerts.select("key", when, bucket.alias("bucket"), F.struct("partition", "offset").alias("alert"), F.lit(None).cast(
+        "STRUCT<`timestamp`: TIMESTAMP, `partition`: INT, `offset`: BIGINT>").alias("message"))
+        .unionByName(messages.select("key", when, bucket.alias("bucket"), F.lit(None).cast(
+            "STRUCT<`partition`: INT, `offset`: BIGINT>").alias("alert"), message.alias("message"))).where("key IS NOT NULL"))
+    until_now = Window.partitionBy("key", "bucket").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("key", "bucket").agg(F.max("message").alias("last")).select("key", "bucket", F.max("last").over(earlier).alias("carried"))
+    found = events.withColumn("context", F.max("message").over(until_now)).where("alert IS NOT NULL").join(carried, ["key", "bucket"])
+    return (found.select("alert.partition", "alert.offset", F.coalesce("context", "carried").alias("context"))
+            .where("context IS NOT NULL"))
+
+
+ALERT_CONTEXT_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp", value FROM topic_records),
+found AS (
+  SELECT a."partition", a."offset", a.key, a."timestamp" AS alerted_at, a.value AS alert, m."timestamp" AS message_at, m.value AS message,
+         row_number() OVER (PARTITION BY a."partition", a."offset"
+                            ORDER BY m."timestamp" DESC NULLS LAST, m."partition" DESC, m."offset" DESC) AS place
+  FROM recs a LEFT JOIN recs m ON m.topic = 'app.messages' AND octet_length(m.value) > 0 AND m.key = a.key AND m."timestamp" <= a."timestamp"
+  WHERE a.topic = 'app.alerts')
+SELECT "partition", "offset", key, alerted_at, alert, message_at, message FROM found WHERE place = 1
+"""

@@ -6,6 +6,8 @@ label set, and only edges whose two endpoints were exported.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,34 @@ from riverbed.functions.labels import has_label
 from riverbed.operators import communities, graph, learn, money, patterns, rings
 from riverbed.operators.components import connected_components
 from riverbed.session import materialize, work_dir
-from riverbed.sources.tables import read_graph_edges, read_graph_nodes
+from riverbed.sources.tables import SCHEMAS, has_table, read_graph_edges, read_graph_nodes, table_path
 
 
 def load_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges) cleaned: deduplicated, label sets normalised, dangling edges removed."""
+    """(nodes, edges) cleaned: deduplicated, label sets normalised, dangling edges removed.
+
+    Read as they are from a folder that :func:`store_graph` wrote, else cleaned from the exports.
+    """
+    if has_table(spark, base_dir, "clean_edges"):
+        return (spark.read.schema(SCHEMAS["graph_nodes"]).parquet(table_path(base_dir, "clean_nodes")),
+                spark.read.schema(SCHEMAS["graph_edges"]).parquet(table_path(base_dir, "clean_edges")))
     exported = read_graph_nodes(spark, base_dir)
     # Endpoints are looked up in the export itself, of which that reads the ids only.
     return graph.clean_nodes(exported), graph.clean_edges(read_graph_edges(spark, base_dir), exported)
 
 
+def store_graph(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Clean the exports once and store them in ``out_dir``, which other graph jobs take as their folder of tables."""
+    nodes, edges = load_graph(spark, base_dir)
+    graph.write_table(nodes.select("id", "labels", "name", "amount", "created_at"), table_path(out_dir, "clean_nodes"))
+    graph.write_table(edges.select("id", "src", "dst", "type", "created_at"), table_path(out_dir, "clean_edges"))
+    return out_dir
+
+
 def node_count(spark, base_dir):
     """Number of distinct node ids in the node export (0 for an empty export)."""
+    if has_table(spark, base_dir, "clean_edges"):
+        return graph.count_nodes(load_graph(spark, base_dir)[0])
     return graph.count_nodes(read_graph_nodes(spark, base_dir))
 
 
@@ -36,7 +54,7 @@ def edge_count(spark, base_dir):
 
 def label_set_counts(spark, base_dir):
     """Nodes per whole label set (sorted, distinct), the graph profile's label breakdown."""
-    return graph.label_set_counts(graph.clean_nodes(read_graph_nodes(spark, base_dir)))
+    return graph.label_set_counts(load_graph(spark, base_dir)[0])
 
 
 def edge_type_counts(spark, base_dir):
@@ -47,7 +65,7 @@ def edge_type_counts(spark, base_dir):
 
 def user_nodes(spark, base_dir, label: str = "User", preview: bool = True):
     """Nodes with ``label`` and their properties; ``preview`` prints the first 20 rows."""
-    result = graph.nodes_by_label(graph.clean_nodes(read_graph_nodes(spark, base_dir)), label)
+    result = graph.nodes_by_label(load_graph(spark, base_dir)[0], label)
     if preview:
         result = materialize(result, "user_nodes")
         result.show(20)
@@ -56,7 +74,7 @@ def user_nodes(spark, base_dir, label: str = "User", preview: bool = True):
 
 def nodes_with_labels(spark, base_dir, all_of=("Client", "FirstPartyFraudster"), none_of=()):
     """Nodes carrying every label of ``all_of`` and none of ``none_of``, with sorted labels and name."""
-    return graph.nodes_with_labels(graph.clean_nodes(read_graph_nodes(spark, base_dir)), all_of, none_of)
+    return graph.nodes_with_labels(load_graph(spark, base_dir)[0], all_of, none_of)
 
 
 def graph_schema(spark, base_dir):
@@ -79,7 +97,7 @@ def top_hubs(spark, base_dir, k: int = 20):
 
 def transaction_amounts_by_type(spark, base_dir):
     """Count, sum, mean, min and max of transaction amounts per transaction type."""
-    return graph.transaction_amounts_by_type(graph.clean_nodes(read_graph_nodes(spark, base_dir)))
+    return graph.transaction_amounts_by_type(load_graph(spark, base_dir)[0])
 
 
 def two_hop_path_counts(spark, base_dir):
@@ -279,3 +297,32 @@ def fraud_money_trail(spark, base_dir):
 def transfer_loops(spark, base_dir):
     """Money that returns to its sender through two to four client transfers in time order."""
     return money.transfer_loops(*load_graph(spark, base_dir))
+
+
+def fraud_graph_report(spark, base_dir, out_dir: str | None = None, show: bool = True):
+    """All questions of the fraud analysis in one table, answered from one stored clean graph.
+
+    (question, item, count): connections between labels, node and relationship totals, label sets,
+    relationship types, fraudster-transaction-client paths per label, and rings above 9 and 10 clients.
+    ``show`` prints it, each question by count.
+    """
+    out = out_dir or work_dir(spark, "fraud_graph_report")
+    nodes, edges = load_graph(spark, store_graph(spark, base_dir, out))
+    rings_found = rings.fraud_ring_counts(materialize(rings.ring_components(nodes, edges), "components"))
+
+    def answer(question: str, found: DataFrame, count: str, *item: str) -> DataFrame:
+        name = F.col(item[0]) if item == ("Label",) else F.array(*[F.col(x).cast("string") for x in item]).cast("array<string>")
+        return found.select(F.lit(question).alias("question"), name.alias("item"), F.col(count).alias("count"))
+
+    answers = [answer("schema", graph.connection_counts(nodes, edges), "n_edges", "src_label", "type", "dst_label"),
+               answer("nodes", graph.count_nodes(nodes), "TotalNodes"),
+               answer("relationships", graph.count_edges(edges), "TotalRelationships"),
+               answer("labels", graph.label_set_counts(nodes), "Count", "Label"),
+               answer("types", graph.edge_type_counts(edges), "Count", "RelationshipType"),
+               answer("fraud_transactions", patterns.fraud_transaction_types(nodes, edges), "frequency", "transactionType"),
+               answer("rings", rings_found, "n_clusters", "threshold")]
+    graph.write_table(reduce(DataFrame.unionByName, answers), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    if show:
+        report.orderBy("question", F.desc("count"), "item").show(1000, truncate=False)
+    return report

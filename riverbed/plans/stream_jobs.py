@@ -9,9 +9,12 @@ table is returned once everything available has been consumed.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from riverbed.operators import landing
+from riverbed.operators.graph import write_table
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_bucket_listings, stream_table
+from riverbed.sources.tables import read_bucket_listings, read_table, stream_table
 from riverbed.streaming import landing_streams, monitor_stream, text_streams, topic_streams
 
 
@@ -73,3 +76,25 @@ def bucket_monitor_stream(spark, base_dir):
     changes, _ = monitor_stream.run_monitor(polls, lambda: read_bucket_listings(spark, base_dir),
                                             work_dir(spark, "bucket_monitor_stream"))
     return changes
+
+
+def alert_context(spark, base_dir):
+    """Stream every alert with the last message that the same producer key sent before it."""
+    return topic_streams.alert_context(table_stream(spark, base_dir, "topic_records"), work_dir(spark, "alert_context"))
+
+
+def live_bucket_monitor(spark, base_dir, prefix: str = "", show: bool = True):
+    """Poll the landing folder as it was at every midnight and record the keys added and removed since.
+
+    The schedule of polls is the stream; each micro-batch lists the folder anew, under ``prefix``
+    only. ``show`` prints changes and the report, in which a quiet spell appears once.
+    """
+    out = work_dir(spark, "live_bucket_monitor")
+    events = read_table(spark, base_dir, "landing_files")
+    write_table(landing.midnight_polls(events, "landing", prefix), f"{out}/schedule/bucket_polls.parquet")
+    polls = table_stream(spark, f"{out}/schedule", "bucket_polls")
+    changes, reports = monitor_stream.run_monitor(polls, lambda: landing.midnight_listings(events, prefix), f"{out}/monitor")
+    if show:
+        changes.orderBy("poll_id", "change", "key").show(20)
+        reports.orderBy("polled_at").show(100)
+    return changes.select(F.timestamp_micros(F.col("poll_id") * landing.MICROS_PER_DAY).alias("polled_at"), "key", "change")

@@ -36,6 +36,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether a folder of tables holds table ``name``."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one export with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -134,3 +134,34 @@ def key_sessions(records: DataFrame, out_dir: str, gap_seconds: int = 1800) -> D
                                                               batch_id),
                   f"{out_dir}/checkpoint")
     return topics.stitch_sessions(ledger.read(), gap_seconds)
+
+
+def alert_context(records: DataFrame, out_dir: str, alerts: str = "app.alerts", messages: str = "app.messages") -> DataFrame:
+    """Every alert with the last non-empty message that its producer key sent before it.
+
+    Each micro-batch joins its alerts with all messages so far, and its messages with the alerts before
+    it, whose context they correct if they came late. Whatever the order of arrival, every pair of an
+    alert and a message meets in the later one's batch; reading keeps the latest context of each alert.
+    """
+    spark = records.sparkSession
+    seen = {name: BatchLedger(spark, f"{out_dir}/{name}", RECORD_SCHEMA) for name in ("alerts", "messages")}
+    contexts = BatchLedger(spark, f"{out_dir}/contexts", topics.CONTEXT_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen["alerts"].write(batch.where(F.col("topic") == alerts), batch_id)
+        seen["messages"].write(batch.where((F.col("topic") == messages) & (F.length("value") > 0)), batch_id)
+        new, old = ({name: ledger.read(**which) for name, ledger in seen.items()} for which in ({"batches": {batch_id}}, {"before": batch_id}))
+        keys = {name: rows.select("key").distinct() for name, rows in new.items()}
+        before = old["messages"].join(keys["alerts"], "key", "left_semi")
+        corrected = old["alerts"].join(keys["messages"], "key", "left_semi")
+        contexts.write(topics.last_before(new["alerts"], new["messages"].unionByName(before))
+                       .unionByName(topics.last_before(corrected, new["messages"])), batch_id)
+
+    run_available(records, process, f"{out_dir}/checkpoint")
+    best = contexts.read().groupBy("partition", "offset").agg(F.max("context").alias("context"))
+    sent = topics.distinct_records(seen["messages"].read(), "value").select(
+        F.col("partition").alias("from_partition"), F.col("offset").alias("from_offset"), F.col("value").alias("message"))
+    return (topics.distinct_records(seen["alerts"].read()).join(best, ["partition", "offset"], "left")
+            .join(sent, (F.col("context.partition") == F.col("from_partition")) & (F.col("context.offset") == F.col("from_offset")), "left")
+            .select("partition", "offset", "key", F.col("timestamp").alias("alerted_at"), F.col("value").alias("alert"),
+                    F.col("context.timestamp").alias("message_at"), "message"))

@@ -11,6 +11,7 @@ from riverbed.operators import communities, graph, learn, patterns, rings
 from riverbed.operators.components import connected_components
 from riverbed.plans import graph_jobs
 from riverbed.sources.tables import SCHEMAS
+from tests.oracle import rows_of_spark
 
 NODE = SCHEMAS["graph_nodes"]
 EDGE = SCHEMAS["graph_edges"]
@@ -258,3 +259,12 @@ def test_distinct_payers_are_estimated_within_five_percent(spark):
     got = {r.merchant_id: r.n_payers_est for r in patterns.distinct_payers_approx(nodes, edges).collect()}
     assert got.keys() == payers.keys()
     assert all(abs(got[m] - n) <= 0.05 * n for m, n in payers.items())
+
+
+def test_jobs_read_a_stored_clean_graph(spark, data_dir, scratch):
+    stored = graph_jobs.store_graph(spark, f"{data_dir}/sf0.01", f"{scratch}/clean")
+    for job in (graph_jobs.node_count, graph_jobs.edge_count, graph_jobs.label_set_counts, graph_jobs.node_degrees, graph_jobs.fraud_transaction_types):
+        found = job(spark, stored)
+        assert rows_of_spark(found) == rows_of_spark(job(spark, f"{data_dir}/sf0.01"))
+    nodes, edges = graph_jobs.load_graph(spark, stored)
+    assert all(stored in file for table in (nodes, edges) for file in table.inputFiles())

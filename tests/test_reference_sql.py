@@ -45,6 +45,9 @@ CASES = [
     (topic_jobs.hot_keys, topics.HOT_KEYS_SQL),
     (topic_jobs.partition_offsets_summary, topics.PARTITION_OFFSETS_SUMMARY_SQL),
     (topic_jobs.late_records, topics.LATE_RECORDS_SQL),
+    (stream_jobs.alert_context, topics.ALERT_CONTEXT_SQL),
+    (stream_jobs.live_bucket_monitor, landing.LIVE_BUCKET_SQL),
+    (graph_jobs.fraud_graph_report, rings.FRAUD_GRAPH_REPORT_SQL),
     (graph_jobs.graph_nodes_clean, graph.GRAPH_NODES_CLEAN_SQL),
     (graph_jobs.graph_edges_clean, graph.GRAPH_EDGES_CLEAN_SQL),
     (graph_jobs.dangling_edges, graph.DANGLING_EDGES_SQL),

@@ -8,12 +8,13 @@ from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from riverbed.operators import categories, landing, listings, topics
-from riverbed.sources.tables import read_table, stream_table
+from riverbed.sources.tables import SCHEMAS, read_table, stream_table
 from riverbed.streaming import landing_streams, monitor_stream, text_streams, topic_streams
 from riverbed.streaming.ledger import BatchLedger
-from tests.oracle import rows_of_spark
+from tests.oracle import duckdb_connection, rows_of_spark, rows_of_sql
 
 
 def _split(data_dir, name, staging, parts, order_by=None, reverse=False):
@@ -280,3 +281,50 @@ def test_a_long_ledger_is_read_from_few_folders(spark, scratch):
     for before in (0, 1, 16, 47, 48, 95):
         assert sorted(r.x for r in ledger.read(before=before).collect()) == [b for b in batches if b < before]
     assert [r.x for r in ledger.read(batches={3, 31, 50}).orderBy("x").collect()] == [3, 50]
+
+
+def test_alert_context_ignores_arrival_order(spark, data_dir, scratch):
+    want = rows_of_sql(duckdb_connection(f"{data_dir}/sf0.01"), topics.ALERT_CONTEXT_SQL)
+    for reverse in (False, True):
+        found = _run_in_two_steps(spark, data_dir, f"{scratch}/{reverse}", "topic_records", topic_streams.alert_context,
+                                  order_by="timestamp", reverse=reverse)
+        assert rows_of_spark(found) == want
+
+
+def test_alert_context_ties_and_late_messages(spark, scratch):
+    # Made-up records: (topic, partition, offset, key, minute, value), a file each.
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [("app.alerts", 0, 1, b"k", 200, b"!"), ("app.messages", 0, 5, b"k", 10, b"old"), ("app.messages", 3, 1, b"k", 200, b"tie"),
+            ("app.messages", 1, 9, b"k", 200, b"smaller partition"), ("app.messages", 1, 10, b"k", 201, b"later"),
+            ("app.messages", 1, 11, b"k", 199, b""), ("app.alerts", 0, 2, None, 300, b"?"), ("app.alerts", 0, 3, b"other", 300, b"?")]
+    source = f"{scratch}/source"
+    for number, (topic, partition, offset, key, minute, value) in enumerate(rows):
+        spark.createDataFrame([(key, value, topic, partition, offset, t0 + dt.timedelta(minutes=minute), 0)], SCHEMAS["topic_records"]).coalesce(
+            1).write.mode("append").parquet(source)
+        if number in (1, 7):
+            found = topic_streams.alert_context(stream_table(spark, source, "topic_records", 3), f"{scratch}/out")
+            first = next(r for r in found.collect() if r.offset == 1)
+            assert bytes(first.message) == (b"old" if number == 1 else b"tie")
+    assert {r.offset: r.message for r in found.collect() if r.offset != 1} == {2: None, 3: None}
+
+
+def test_folder_is_polled_at_midnights(spark, scratch):
+    def at(day, hour=12):
+        return dt.datetime(2026, 3, day, hour)
+
+    events = spark.createDataFrame(
+        [("in/a", "put", at(1), 1, "x"), ("in/.b", "put", at(2, 0), 0, ""), ("in/a", "delete", at(3), None, None), ("in/a", "put", at(3), 1, "x"),
+         ("in/short", "put", at(3, 1), 1, "x"), ("in/short", "delete", at(3, 2), None, None), ("out", "put", at(4), 1, "x"),
+         ("in/a", "put", at(5), 2, "xy"), ("in/a", "touch", at(9), 2, "xy")], SCHEMAS["landing_files"])
+    polls = landing.midnight_polls(events, "b", "in/")
+    assert [r.polled_at for r in polls.orderBy("poll_id").collect()] == [at(day, 0) for day in range(2, 7)]
+    polls = polls.withColumn("status", F.when(F.col("polled_at") == at(4, 0), "error").otherwise("ok"))
+    source = f"{scratch}/polls"
+    for day in (3, 7):  # stops after the second poll and goes on later
+        polls.where((F.col("polled_at") < at(day, 1)) & (F.col("polled_at") >= at(2 if day == 3 else 4, 0))).coalesce(1).write.mode("append").parquet(source)
+        changes, reports = monitor_stream.run_monitor(stream_table(spark, source, "bucket_polls"), lambda: landing.midnight_listings(events, "in/"),
+                                                      f"{scratch}/out")
+    day = {r.poll_id: r.polled_at.day for r in polls.collect()}
+    # The deletion of 3 March shows at the poll of the 5th, as the one of the 4th failed.
+    assert sorted((day[r.poll_id], r.key, r.change) for r in changes.collect()) == [(5, "in/a", "removed"), (6, "in/a", "added")]
+    assert sorted((day[r.poll_id], r.status) for r in reports.collect()) == [(3, "no_change"), (5, "changed"), (6, "changed")]
