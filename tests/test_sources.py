@@ -1,9 +1,11 @@
 """Sources: live object listing and the graph reader."""
 
 import os
+from unittest.mock import MagicMock
 
 from riverbed.sources.graph import read_graph
 from riverbed.sources.objects import capture_listing, list_objects
+from riverbed.streaming.topic_streams import kafka_source
 
 
 def test_listing_keeps_hidden_empty_and_nested_objects(spark, scratch):
@@ -73,3 +75,13 @@ def test_graph_reader_takes_any_format(spark, data_dir, scratch):
     assert got_nodes.count() == nodes.count()
     assert got_edges.count() == edges.count()
     assert got_nodes.schema["labels"].dataType.simpleString() == "array<string>"
+
+
+def test_topic_reader_subscribes_from_the_given_offsets():
+    reader = MagicMock()
+    reader.readStream.format.return_value = reader.option.return_value = reader
+    kafka_source(reader, "broker:9092", "app.messages", "earliest")
+    reader.readStream.format.assert_called_once_with("kafka")
+    assert dict(call.args for call in reader.option.call_args_list) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "app.messages", "startingOffsets": "earliest"}
+    reader.load.assert_called_once_with()
