@@ -15,38 +15,33 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.corpus import read_corpus
 from riverbed.llm.words import mixed
 from riverbed.session import materialize
 
 LEAST_LENGTH = 7   # characters of a word
 LEAST_COUNT = 2    # occurrences of a word
 FORM_FACTOR = 10   # how many times as frequent as a variant its form is
-SLIP = 31          # one in so many occurrences loses a character
 PART_WORDS = 100_000   # words that one task numbers
 BUCKET_PAIRS = 500_000  # node pairs that one task matches
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NONE = np.iinfo(np.int64).max
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """Words of all texts with their number of occurrences: (word, n).
+def long_words(documents: DataFrame) -> DataFrame:
+    """Each occurrence of a word of at least ``LEAST_LENGTH`` characters: (doc_id, word).
 
-    Words are runs of letters (A to Z and U+00C0 to U+00FF) with A to Z lowered. One occurrence in
-    ``SLIP``, chosen by a checksum of id and word, loses a character, which puts spelling mistakes
-    of known origin among the words. A null text has no words; a null id counts as an empty one.
+    Words are runs of letters (A to Z and U+00C0 to U+00FF) with A to Z lowered. A null text has none.
     """
     run = F.explode(F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{LEAST_LENGTH},}}+"), F.lit(0)))
-    runs = documents.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"), run.alias("run"))
-    lowered = runs.select("doc_id", F.translate("run", CAPITALS, SMALL).alias("run"))
-    marked = lowered.select("run", F.crc32(F.concat_ws(":", "doc_id", "run").cast("binary")).alias("sum"))
-    place = F.pmod(F.col("sum"), F.length("run")).cast("int")
-    slipped = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, F.length("run")))
-    return (marked.select(F.when(F.col("sum") % SLIP == 0, slipped).otherwise(F.col("run")).alias("word"))
-            .where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
+    return documents.select("doc_id", run.alias("word")).select("doc_id", F.translate("word", CAPITALS, SMALL).alias("word"))
+
+
+def count_words(occurrences: DataFrame) -> DataFrame:
+    """Words (``word``) long and frequent enough to compare, with their number of occurrences: (word, n)."""
+    return (occurrences.where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
             .where(F.col("n") >= LEAST_COUNT))
 
 
@@ -183,8 +178,3 @@ def variants(words: DataFrame) -> DataFrame:
              .select("id", "form", "root", "form_n"))
     return near.drop("form_id", "form_n").join(forms, "id", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spelling variants among the words of all ``documents``."""
-    return variants(materialize(count_words(read_corpus(spark, base_dir, "documents")), "words"))

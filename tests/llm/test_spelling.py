@@ -1,13 +1,12 @@
 import os
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from riverbed.llm import spelling
 from riverbed.llm.corpus import read_corpus
-from riverbed.llm.spelling import count_words, variants
+from riverbed.llm.spelling import count_words, long_words, variants
 from tests.llm.rows import documents, empty, odd_rows
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -15,13 +14,9 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def counted(texts):
     words = Counter()
-    for doc_id, text in texts:
+    for _, text in texts:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = run.translate(LOWER)
-            sum_ = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            if sum_ % 31 == 0:
-                run = run[:sum_ % len(run)] + run[sum_ % len(run) + 1:]
-            words[run] += 1
+            words[run.translate(LOWER)] += 1
     return {word: n for word, n in words.items() if len(word) >= 7 and n >= 2}
 
 
@@ -66,7 +61,7 @@ def check(spark, words):
 def test_corpus_matches_comparing_words_one_by_one(spark, data_dir, monkeypatch):
     corpus = read_corpus(spark, os.path.join(data_dir, "sf0.01"), "documents")
     words = counted((r.doc_id, r.text) for r in corpus.select("doc_id", "text").collect())
-    assert {r.word: r.n for r in count_words(corpus).collect()} == words
+    assert {r.word: r.n for r in count_words(long_words(corpus)).collect()} == words
     monkeypatch.setattr(spelling, "PART_WORDS", 500)
     monkeypatch.setattr(spelling, "BUCKET_PAIRS", 10_000)
     check(spark, words)
@@ -82,8 +77,8 @@ def test_chains_ties_and_repeated_letters(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, "x" * 100_000 + " " + "X" * 100_000), (None, "Straßen straßen")]])
 def test_odd_rows(spark, rows):
-    assert {r.word: r.n for r in count_words(documents(spark, rows)).collect()} == counted(rows)
+    assert {r.word: r.n for r in count_words(long_words(documents(spark, rows))).collect()} == counted(rows)
 
 
 def test_no_documents(spark):
-    assert variants(count_words(empty(spark))).count() == 0
+    assert variants(count_words(long_words(empty(spark)))).count() == 0
