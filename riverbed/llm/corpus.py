@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.sources.tables import table_path
 
-SPANS = "array<struct<start:int,end:int,value:string>>"
+DOUBLINGS = [1 << power for power in range(31)]
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -15,24 +17,33 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def match_spans(text: Column, pattern: Column | str) -> Column:
-    """Leftmost non-overlapping matches of ``pattern`` with their places in ``text``.
+def match_spans(text: Column, pattern: Column | str, measure: Callable[[Column], Column] = F.length) -> Column:
+    """Leftmost non-overlapping matches of ``pattern`` as (start, end, value), places in ``text``.
 
     Spark's regular expression functions return matches without positions. Splitting at
-    the same matches gives the lengths between them, so running sums of both are the
-    starts and ends (code points, end exclusive).
+    the same matches gives the texts between them, so running sums of the lengths of both are
+    the starts and ends (code points, end exclusive; or what else ``measure`` counts). The sums
+    reach twice as far back in each step, so that many matches take little more than linear time.
     """
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
-    steps = F.arrays_zip(F.transform(F.split(text, regex, -1), F.length).alias("gap"),
+    steps = F.arrays_zip(F.transform(F.split(text, regex, -1), measure).alias("gap"),
                          F.regexp_extract_all(text, regex, F.lit(0)).alias("value"))
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.coalesce(F.length(step["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
+    def span(end: Column, size: Column, value: Column) -> Column:
+        return F.struct(end.alias("end"), size.alias("size"), value.alias("value"))
+
+    def measured(step: Column) -> Column:
+        size = F.coalesce(measure(step["value"]), F.lit(0))
+        return span(step["gap"] + size, size, step["value"])
+
+    def add(sums: Column, back: Column) -> Column:
+        def reach(one: Column, at: Column) -> Column:
+            return span(one["end"] + F.when(at >= back, F.get(sums, at - back)["end"]).otherwise(0), one["size"], one["value"])
+        return F.when(back < F.size(sums), F.transform(sums, reach)).otherwise(sums)
+
+    def placed(sums: Column) -> Column:
         # The last gap has no match behind it.
-        return F.struct(end.alias("at"), F.when(step["value"].isNull(), state["spans"])
-                        .otherwise(F.array_append(state["spans"], span)).alias("spans"))
+        return F.transform(F.filter(sums, lambda one: one["value"].isNotNull()), lambda one: F.struct(
+            (one["end"] - one["size"]).alias("start"), one["end"].alias("end"), one["value"].alias("value")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(steps, start, add, lambda state: state["spans"])
+    return F.aggregate(F.lit(DOUBLINGS), F.transform(steps, measured), add, placed)

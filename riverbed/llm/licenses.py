@@ -100,15 +100,14 @@ def words_only(text: Column) -> Column:
     return F.lower(words)
 
 
-def _word_index(words: Column, start: Column) -> Column:
-    """Number of words before character ``start`` of a ``words_only`` text."""
-    before = F.substring(words, F.lit(1), start)
-    return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("long")
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def _phrase_places(words: Column, phrase: str, label: str) -> Column:
-    return F.transform(match_spans(words, f"(?<= ){phrase}(?= )"), lambda span: F.struct(
-        _word_index(words, span["start"]).alias("word"), F.lit(label).alias("label")))
+    # One space stands before the first word, and one before each further word.
+    return F.transform(match_spans(words, f"(?<= ){phrase}(?= )", _spaces), lambda span: F.struct(
+        (span["start"] - 1).cast("long").alias("word"), F.lit(label).alias("label")))
 
 
 def _outermost(found: Column) -> Column:
@@ -148,7 +147,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     mentions = F.col("words").rlike(MENTIONS)
     places = F.concat(*[_phrase_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()])
     return words.select(
-        "doc_id", (F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),
+        "doc_id", (_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
         F.when(mentions, places).otherwise(F.array().cast("array<struct<word:bigint,label:string>>")).alias("phrases"),
         F.when(mentions, detections(F.col("words"))).otherwise(F.array().cast(
             "array<struct<start:int,last:int,priority:int,label:string,weight:double,end:int>>")).alias("found"))

@@ -1,14 +1,13 @@
 """Passages repeated across documents, found by Rabin-Karp hashes of all word windows.
 
 Every window of a document is hashed. Hashes are counted twice: a task first settles what
-repeats among its own documents, so that a passage of a third of the corpus leaves it
-once, and the rest meets in buckets of the hash. A window is removed where a document
+repeats among its own documents, so that a passage of a third of the corpus meets others
+once for each task, and the rest meets in buckets of the hash. Settled repeats travel in buckets
+of their document. A window is removed where a document
 of smaller id has it too; overlapping windows merge into maximal intervals of words.
 
-Between tasks windows travel packed, a row for each bucket and task: 48 bits of the hash
-beyond the bucket number. Buckets hold a bounded number of windows when their number
-follows the data, and so the chance that a window is taken for another one stays at a few
-in a thousand million at any size.
+Between tasks windows travel packed, a row for each bucket and task. Windows are equal if two
+independent hashes are, of 64 and 32 bits, so that none is taken for another one at any size.
 """
 
 from __future__ import annotations
@@ -21,18 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.corpus import read_corpus
-from riverbed.llm.words import in_chunks, pack, unpack, window_hashes, word_hashes
+from riverbed.llm.words import in_chunks, mixed, pack, unpack, window_hashes, word_hashes
 
 WINDOW = 13
 CHUNK_BYTES = 8 << 20
-PACKED = "bucket INT, known BOOLEAN, hashes BINARY, ids BINARY"
-REPEATS = "home INT, bucket INT, hashes BINARY, ids BINARY"
+PACKED = "bucket INT, known BOOLEAN, hashes BINARY, checks BINARY, ids BINARY"
+REPEATS = "home INT, hashes BINARY, ids BINARY"
+SECOND = np.uint64(0xA0761D6478BD642F)  # tells the second hash of a word from the first
 
 
-def _split(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket number, and 48 bits of what it leaves of the hash."""
-    return ((hashes % np.uint64(buckets)).astype(np.int64),
-            ((hashes // np.uint64(buckets)) & np.uint64((1 << 48) - 1)).astype(np.int64))
+def _checks(words: np.ndarray, window: int) -> np.ndarray:
+    """A second hash of each window, of 32 bits, from differently mixed word hashes."""
+    return window_hashes(mixed(words ^ SECOND), window) >> np.uint64(32)
+
+
+def _smallest(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows sorted by (hash, check, id): which are the first of their kind, and which repeat in a larger id."""
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])][:len(hashes)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return new, ids > ids[first]
 
 
 def _groups(keys: np.ndarray) -> Iterator[slice]:
@@ -48,50 +54,45 @@ def _hash_windows(window: int, buckets: int) -> Callable:
     ``known`` repeats the windows of all other documents of the chunk."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in in_chunks(batches, "data", CHUNK_BYTES):
-            hashes, ids = [], []
+            parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
             for doc_id, data in zip(chunk["doc_id"], chunk["data"], strict=True):
-                own = np.unique(window_hashes(word_hashes(data.split()), window))
-                hashes.append(own)
-                ids.append(np.full(len(own), doc_id, np.int64))
-            hashes, ids = np.concatenate(hashes), np.concatenate(ids)
-            order = np.lexsort((ids, hashes))
-            hashes, ids = hashes[order], ids[order]
-            new = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-            smallest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            repeat = ids > ids[smallest]
+                words = word_hashes(data.split())
+                own, places = np.unique(window_hashes(words, window), return_index=True)
+                parts.append((own, _checks(words, window)[places], np.full(len(own), doc_id, np.int64)))
+            hashes, checks, ids = map(np.concatenate, zip(*parts, strict=True))
+            order = np.lexsort((ids, checks, hashes))
+            hashes, checks, ids = hashes[order], checks[order], ids[order]
+            new, repeat = _smallest(hashes, checks, ids)
             for known, chosen in ((False, new), (True, repeat)):
-                bucket, rest = _split(hashes[chosen], buckets)
-                owner = ids[chosen]
+                found, check, owner = hashes[chosen], checks[chosen], ids[chosen]
+                bucket = owner % buckets if known else (found % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owner, bucket))
-                bucket, rest, owner = bucket[order], rest[order], owner[order]
-                rows = [(int(bucket[s.start]), known, pack(rest[s], 6), pack(owner[s], 8)) for s in _groups(bucket)]
-                yield pd.DataFrame(rows, columns=["bucket", "known", "hashes", "ids"])
+                found, check, owner, bucket = found[order], check[order], owner[order], bucket[order]
+                rows = [(int(bucket[s.start]), known, pack(found[s], 8), b"" if known else pack(check[s], 4), pack(owner[s], 8))
+                        for s in _groups(bucket)]
+                yield pd.DataFrame(rows, columns=["bucket", "known", "hashes", "checks", "ids"])
     return run
 
 
 def _find_repeats(homes: int) -> Callable:
     """Per bucket: windows that a document of smaller id has as well, packed by the home of their document."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        def joined(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-            none = [np.empty(0, np.int64)]
-            return (np.concatenate(none + [unpack(x, 6) for x in part["hashes"]]),
-                    np.concatenate(none + [unpack(x, 8) for x in part["ids"]]))
+        def joined(part: pd.DataFrame, name: str, width: int) -> np.ndarray:
+            return np.concatenate([np.empty(0, np.int64), *[unpack(x, width) for x in part[name]]])
 
         known = rows["known"].to_numpy(bool)
-        hashes, ids = joined(rows[~known])
-        order = np.lexsort((ids, hashes))
-        hashes, ids = hashes[order], ids[order]
-        new = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-        smallest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        repeat = ids > ids[smallest]
-        settled = joined(rows[known])
-        hashes, ids = np.concatenate([hashes[repeat], settled[0]]), np.concatenate([ids[repeat], settled[1]])
+        open_, settled = rows[~known], rows[known]
+        hashes, checks, ids = joined(open_, "hashes", 8), joined(open_, "checks", 4), joined(open_, "ids", 8)
+        order = np.lexsort((ids, checks, hashes))
+        hashes, checks, ids = hashes[order], checks[order], ids[order]
+        _, repeat = _smallest(hashes, checks, ids)
+        hashes = np.concatenate([hashes[repeat], joined(settled, "hashes", 8)])
+        ids = np.concatenate([ids[repeat], joined(settled, "ids", 8)])
         home = ids % homes
         order = np.lexsort((ids, home))
         hashes, ids, home = hashes[order], ids[order], home[order]
-        bucket = int(rows["bucket"].iloc[0])
-        return pd.DataFrame([(int(home[s.start]), bucket, pack(hashes[s], 6), pack(ids[s], 8)) for s in _groups(home)],
-                            columns=["home", "bucket", "hashes", "ids"])
+        return pd.DataFrame([(int(home[s.start]), pack(hashes[s], 8), pack(ids[s], 8)) for s in _groups(home)],
+                            columns=["home", "hashes", "ids"])
     return run
 
 
@@ -103,14 +104,11 @@ def _intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
     return [(int(part[0]), int(part[-1]) + window) for part in np.split(starts, breaks)]
 
 
-def _remove(window: int, buckets: int) -> Callable:
+def _remove(window: int) -> Callable:
     def run(documents: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         none = [np.empty(0, np.int64)]
         ids = np.concatenate(none + [unpack(x, 8) for x in repeats["ids"]])
-        # Bucket and rest make up the hash again, as far as it was sent.
-        keys = np.concatenate([np.empty(0, np.uint64)] + [
-            unpack(x, 6).astype(np.uint64) * np.uint64(buckets) + np.uint64(b)
-            for x, b in zip(repeats["hashes"], repeats["bucket"], strict=True)])
+        keys = np.concatenate(none + [unpack(x, 8) for x in repeats["hashes"]]).view(np.uint64)
         order = np.argsort(ids, kind="stable")
         ids, keys = ids[order], keys[order]
         rows = []
@@ -120,9 +118,8 @@ def _remove(window: int, buckets: int) -> Callable:
             if not pd.isna(doc_id):
                 first, last = np.searchsorted(ids, [doc_id, doc_id + 1])
                 if first < last:
-                    bucket, rest = _split(window_hashes(word_hashes(words), window), buckets)
-                    sent = rest.astype(np.uint64) * np.uint64(buckets) + bucket.astype(np.uint64)
-                    spans = _intervals(np.flatnonzero(np.isin(sent, keys[first:last])), window)
+                    found = np.isin(window_hashes(word_hashes(words), window), keys[first:last])
+                    spans = _intervals(np.flatnonzero(found), window)
             kept, at = [], 0
             for start, end in spans:
                 kept += words[at:start]
@@ -157,7 +154,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, buckets
     repeats = windows.groupBy("bucket").applyInPandas(_find_repeats(homes), REPEATS)
     housed = texts.withColumn("home", F.coalesce(F.pmod("doc_id", F.lit(homes)), F.pmod(F.xxhash64("data"), F.lit(homes))).cast("int"))
     kept = housed.groupBy("home").cogroup(repeats.groupBy("home")).applyInPandas(
-        _remove(window, buckets),
+        _remove(window),
         "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept BINARY, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
     return kept.withColumn("kept", F.col("kept").cast("string"))
 
