@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.corpus import match_spans, read_corpus
+from riverbed.llm.corpus import match_spans, read_corpus, running
 
 # Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -112,16 +112,18 @@ def _phrase_places(words: Column, phrase: str, label: str) -> Column:
 
 def _outermost(found: Column) -> Column:
     """Detections that no other one contains; the higher priority wins between equal ones."""
-    kind = "struct<start:int,last:int,priority:int,label:string,weight:double,end:int>"
-    ordered = F.array_sort(found)  # by start, then longest first, then priority
+    fields = ("start", "last", "priority", "label", "weight", "end")
+
+    def reaching(one: Column, reach: Column) -> Column:
+        return F.struct(*[one[name].alias(name) for name in fields], reach.alias("reach"))
 
-    def keep(state: Column, one: Column) -> Column:
-        inside = one["end"] <= state["reach"]
-        return F.struct(F.greatest(state["reach"], one["end"]).alias("reach"),
-                        F.when(inside, state["kept"]).otherwise(F.array_append(state["kept"], one)).alias("kept"))
+    def kept(items: Column) -> Column:
+        outside = F.filter(items, lambda one, at: (at == 0) | (one["end"] > F.get(items, at - 1)["reach"]))
+        return F.transform(outside, lambda one: F.struct(*[one[name].alias(name) for name in fields]))
 
-    start = F.struct(F.lit(-1).alias("reach"), F.array().cast(f"array<{kind}>").alias("kept"))
-    return F.aggregate(ordered, start, keep, lambda state: state["kept"])
+    ordered = F.array_sort(found)  # by start, then longest first, then priority
+    return running(F.transform(ordered, lambda one: reaching(one, one["end"])),
+                   lambda earlier, later: reaching(later, F.greatest(earlier["reach"], later["reach"])), kept)
 
 
 def detections(words: Column) -> Column:

@@ -88,13 +88,12 @@ def personal_data_spans(text: Column) -> Column:
 
     def confirmed(order: int, kind: Kind) -> Column:
         def scored(span: Column) -> Column:
-            start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-            near = F.lower(F.substring(text, start + 1, span["start"] - start)).rlike(kind.words)
+            near = F.lower(span["before"]).rlike(kind.words)
             score = F.when(near, F.lit(kind.score + (1 - kind.score) / 2)).otherwise(F.lit(kind.score))
             return F.struct(span["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
                             span["end"].alias("end"), span["value"].alias("value"), score.alias("score"))
 
-        found = F.transform(F.filter(match_spans(text, kind.pattern), lambda span: kind.valid(span["value"])), scored)
+        found = F.transform(F.filter(match_spans(text, kind.pattern, context=CONTEXT), lambda span: kind.valid(span["value"])), scored)
         none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string,score:double>>")
         return F.when(text.rlike(kind.gate), F.filter(found, lambda span: span["score"] >= kind.least)).otherwise(none)
 
