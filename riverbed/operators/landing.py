@@ -139,6 +139,43 @@ SELECT path, modified_at, size_bytes, body FROM ranked WHERE rn = 1 AND event =
 """
 
 
+def landing_corrections(events: DataFrame) -> DataFrame:
+    """Lines of admitted files that the folder no longer holds as often as they were read.
+
+    Returns (path, line, n_read, n_now): how often a line stands in the body that was admitted (the
+    first put) and in the folder's current one, which is none after a delete. The order of lines
+    doesn't matter. Only files whose body changed are split into lines.
+    """
+    known = events.where(F.col("event").isin("put", "delete") & ~is_hidden_path("path")).withColumn("body", F.coalesce("body", F.lit("")))
+    is_put = F.col("event") == "put"
+    latest = F.struct((-F.unix_micros("modified_at")).alias("t"), is_put.alias("held"), F.when(is_put, F.col("body")).alias("body"))
+    files = (known.groupBy("path").agg(F.min(F.when(is_put, F.struct("modified_at", "body"))).alias("first"), F.min(latest).alias("last"))
+             .select("path", F.col("first.body").alias("read"), F.when(F.col("last.held"), F.col("last.body")).otherwise("").alias("now"))
+             .where("read <> now"))
+    sides = F.array(*[F.struct(split_lines(body).alias("lines"), F.lit(body == "read").alias("read")) for body in ("read", "now")])
+    lines = files.select("path", F.inline(sides)).select("path", "read", F.explode("lines").alias("line"))
+    counts = lines.groupBy("path", "line").agg(F.count_if("read").alias("n_read"), F.count_if(~F.col("read")).alias("n_now"))
+    return counts.where("n_read <> n_now")
+
+
+LANDING_CORRECTIONS_SQL = r"""
+WITH events AS (
+  SELECT path, event, modified_at, coalesce(body, '') AS body FROM landing_files
+  WHERE event IN ('put', 'delete') AND NOT regexp_matches(path, '(^|/)[_.]')),
+bodies AS (
+  SELECT path, true AS read, arg_min(body, (modified_at, body)) AS body FROM events WHERE event = 'put' GROUP BY path
+  UNION ALL
+  SELECT path, false, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, event = 'put', body) AS nth FROM events)
+  WHERE nth = 1 AND event = 'put'),
+lines AS (
+  SELECT path, read, unnest(regexp_split_to_array(regexp_replace(body, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r')) AS line
+  FROM bodies WHERE body <> '')
+SELECT path, line, count(*) FILTER (WHERE read) AS n_read, count(*) FILTER (WHERE NOT read) AS n_now
+FROM lines GROUP BY path, line HAVING n_read <> n_now
+"""
+
+
 MICROS_PER_DAY = 86_400_000_000
 
 

@@ -456,3 +456,47 @@ SELECT poll_id, bucket, prefix, etag, list(key ORDER BY key) FILTER (WHERE chang
 FROM moved GROUP BY poll_id, bucket, prefix, etag
 HAVING count(*) FILTER (WHERE change = 'removed') > 0 AND count(*) FILTER (WHERE change = 'added') > 0
 """
+
+
+MARKER = "_SUCCESS"
+
+
+def writes_after_success(polls: DataFrame, listings: DataFrame) -> DataFrame:
+    """Files written to a folder after its ``_SUCCESS`` marker declared it complete.
+
+    A folder is complete from the first ok poll that lists its marker. A file at any depth below it is late
+    if a later ok poll lists it, and the completing poll doesn't or with another etag. Returns (bucket,
+    prefix, folder, key, completed_at, late_at), ``late_at`` being the time of the first such poll.
+    """
+    order = Window.partitionBy(*MONITOR).orderBy("polled_at", "poll_id")
+    seq = polls.where("status = 'ok'").select("poll_id", *MONITOR, "polled_at", F.row_number().over(order).alias("nth"))
+    seen = key_sets(listings, seq, ("etag",)).join(seq, "poll_id")
+    complete = (seen.where(F.col("key").rlike(f"(^|/){MARKER}\\z")).groupBy(*MONITOR, F.regexp_replace("key", f"{MARKER}\\z", "").alias("folder"))
+                .agg(F.min(F.struct("nth", "polled_at")).alias("completed")))
+    # Folders are looked up once for each key, not for each poll that lists it.
+    parts = F.split("key", "/")
+    folders = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.when(n == 0, "").otherwise(
+        F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/"))))
+    members = (seen.select(*MONITOR, "key").distinct().select("*", F.explode(folders).alias("folder"))
+               .join(complete, [*MONITOR, "folder"]).where(F.col("key") != F.concat("folder", F.lit(MARKER))))
+    # A version that the completing poll lists is never late, however often it comes back.
+    versions = (seen.join(members, [*MONITOR, "key"]).where("nth >= completed.nth")
+                .groupBy(*MONITOR, "folder", "key", "completed", "etag").agg(F.min(F.struct("nth", "polled_at")).alias("first"))
+                .where("first.nth > completed.nth"))
+    return versions.groupBy(*MONITOR, "folder", "key", F.col("completed.polled_at").alias("completed_at")).agg(
+        F.min("first.polled_at").alias("late_at"))
+
+
+WRITES_AFTER_SUCCESS_SQL = """
+WITH seq AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket, prefix ORDER BY polled_at, poll_id) AS nth FROM bucket_polls WHERE status = 'ok'),
+seen AS (SELECT DISTINCT s.bucket, s.prefix, s.nth, s.polled_at, l.key, l.etag FROM bucket_listings l JOIN seq s USING (poll_id)),
+complete AS (
+  SELECT bucket, prefix, left(key, length(key) - 8) AS folder, min(nth) AS nth, min(polled_at) AS completed_at
+  FROM seen WHERE key = '_SUCCESS' OR ends_with(key, '/_SUCCESS') GROUP BY ALL)
+SELECT c.bucket, c.prefix, c.folder, s.key, c.completed_at, min(s.polled_at) AS late_at
+FROM complete c JOIN seen s ON s.bucket = c.bucket AND s.prefix = c.prefix AND s.nth > c.nth
+     AND starts_with(s.key, c.folder) AND s.key <> c.folder || '_SUCCESS'
+WHERE NOT EXISTS (SELECT 1 FROM seen b WHERE b.bucket = c.bucket AND b.prefix = c.prefix AND b.nth = c.nth AND b.key = s.key AND b.etag = s.etag)
+GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.labels import has_label
@@ -98,6 +98,52 @@ FROM tainted WHERE NOT b_fraud GROUP BY b
 """
 
 
+def client_statements(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every transaction of every client, with the balance after it: what came in less what went out.
+
+    Returns (client_id, transaction_id, booked_at, change_cents, balance_cents). A client pays for
+    what it performs, unless that is a deposit, and gets what it receives. Balances start at nothing;
+    transactions without a time or a finite amount don't count. Balances add up within each hour
+    first, so that no task orders all transactions of a busy client.
+    """
+    amount = F.col("amount")
+    finite = amount.isNotNull() & ~F.isnan("amount") & (F.abs("amount") != float("inf"))
+    transactions = nodes.where(has_label("Transaction") & F.col("created_at").isNotNull() & finite).select(
+        F.col("id").alias("transaction_id"), F.col("created_at").alias("booked_at"), F.round(amount * 100).cast("bigint").alias("cents"),
+        has_label("Deposit").alias("deposit"))
+    clients = nodes.where(has_label("Client")).select(F.col("id").alias("client_id"))
+    performed = edges.where("type = 'PERFORMED'").select(F.col("src").alias("client_id"), F.col("dst").alias("transaction_id"), F.lit(True).alias("performed"))
+    received = edges.where("type = 'TO'").select(F.col("dst").alias("client_id"), F.col("src").alias("transaction_id"), F.lit(False).alias("performed"))
+    change = F.when(F.col("performed") & ~F.col("deposit"), -F.col("cents")).otherwise(F.col("cents"))
+    booked = (performed.unionByName(received).distinct().join(clients, "client_id", "left_semi").join(transactions, "transaction_id")
+              .groupBy("client_id", "transaction_id", "booked_at").agg(F.sum(change).alias("change_cents"))
+              .withColumn("hour", F.date_trunc("hour", "booked_at")))
+    booked = materialize(booked, "bookings")
+    hours = Window.partitionBy("client_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (booked.groupBy("client_id", "hour").agg(F.sum("change_cents").alias("moved"))
+               .select("client_id", "hour", F.coalesce(F.sum("moved").over(hours), F.lit(0)).alias("opening")))
+    within = Window.partitionBy("client_id", "hour").orderBy("booked_at", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    return booked.withColumn("moved", F.sum("change_cents").over(within)).join(opening, ["client_id", "hour"]).select(
+        "client_id", "transaction_id", "booked_at", "change_cents", (F.col("opening") + F.col("moved")).alias("balance_cents"))
+
+
+CLIENT_STATEMENTS_SQL = f"""
+WITH {CLEAN_GRAPH_CTES},
+ends AS (
+  SELECT src AS client_id, dst AS transaction_id, true AS performed FROM clean_edges WHERE type = 'PERFORMED'
+  UNION SELECT dst, src, false FROM clean_edges WHERE type = 'TO'),
+booked AS (
+  SELECT e.client_id, e.transaction_id, t.created_at AS booked_at,
+         sum(CASE WHEN e.performed AND NOT list_contains(t.labels, 'Deposit') THEN -1 ELSE 1 END * CAST(round(t.amount * 100) AS BIGINT))
+           AS change_cents
+  FROM ends e JOIN clean_nodes c ON c.id = e.client_id AND list_contains(c.labels, 'Client')
+       JOIN clean_nodes t ON t.id = e.transaction_id AND list_contains(t.labels, 'Transaction')
+  WHERE t.created_at IS NOT NULL AND isfinite(t.amount)
+  GROUP BY ALL)
+SELECT *, sum(change_cents) OVER (PARTITION BY client_id ORDER BY booked_at, transaction_id) AS balance_cents FROM booked
+"""
+
+
 def _ascents(times: list[Column]) -> Column:
     """How many times of a closed sequence are followed by a later one."""
     return reduce(Column.__add__, [(one < two).cast("int") for one, two in zip(times, [*times[1:], times[0]], strict=True)])

@@ -294,6 +294,11 @@ def fraud_money_trail(spark, base_dir):
     return money.fraud_money_trail(*load_graph(spark, base_dir))
 
 
+def client_statements(spark, base_dir):
+    """Statement of account of every client: each transaction with the balance after it."""
+    return money.client_statements(*load_graph(spark, base_dir))
+
+
 def transfer_loops(spark, base_dir):
     """Money that returns to its sender through two to four client transfers in time order."""
     return money.transfer_loops(*load_graph(spark, base_dir))

@@ -11,6 +11,11 @@ def file_arrival_log(spark, base_dir):
     return landing.file_arrival_log(read_landing_files(spark, base_dir))
 
 
+def landing_corrections(spark, base_dir):
+    """Lines read from landing files that were overwritten or deleted since."""
+    return landing.landing_corrections(read_landing_files(spark, base_dir))
+
+
 def file_versions(spark, base_dir):
     """Per landing path: writes, deletes, distinct contents and its last event."""
     return landing.file_versions(read_landing_files(spark, base_dir))

@@ -24,6 +24,11 @@ def change_report(spark, base_dir):
     return listings.change_report(*_inputs(spark, base_dir))
 
 
+def writes_after_success(spark, base_dir):
+    """Files written to a folder after its _SUCCESS marker declared it complete."""
+    return listings.writes_after_success(*_inputs(spark, base_dir))
+
+
 def bucket_snapshot(spark, base_dir, as_of=None, key_prefix: str = ""):
     """Objects each monitor held at ``as_of`` (its latest ok listing by then), under ``key_prefix``."""
     return listings.bucket_snapshot(*_inputs(spark, base_dir), as_of=as_of, key_prefix=key_prefix)

@@ -6,11 +6,15 @@ Spark's own file sources (which skip hidden names and empty files) are not used.
 A task walks down from its folders until it has seen its share of entries and hands back the
 folders still to open, which are then spread over all tasks, so neither the driver nor
 one task ever walks a whole bucket, and deep folders take no round each.
+
+File systems show a store's folder markers (keys that end in '/') as folders, and list one folder
+in one task. Where such keys count, or a folder holds very many, read the store's own inventory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -83,15 +87,41 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", share: int =
     return found
 
 
+def inventory_objects(spark: SparkSession, manifest: str, root: str, prefix: str = "") -> DataFrame:
+    """Every key that starts with ``prefix`` in an S3 inventory, folder markers included.
+
+    ``manifest`` is the inventory's ``manifest.json``, ``root`` the place of the bucket that holds its
+    files (CSV, ORC or Parquet), which all tasks read together. Old versions and deleted objects are left out.
+    """
+    described = json.loads(spark.read.text(manifest, wholetext=True).first()["value"])
+    files, kind = [f"{root}/{file['key']}" for file in described["files"]], described["fileFormat"].lower()
+    if not files:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    if kind == "csv":
+        names = [name.strip() for name in described["fileSchema"].split(",")]
+        rows = spark.read.schema(", ".join(f"`{name}` STRING" for name in names)).csv(files, escape='"')
+    else:
+        rows = spark.read.format(kind).load(files)
+    # The formats write the same names as LastModifiedDate and last_modified_date.
+    rows = rows.toDF(*[name.replace("_", "").lower() for name in rows.columns])
+    if kind == "csv":
+        rows = rows.withColumn("key", F.url_decode("key"))
+    for column, wanted in (("islatest", True), ("isdeletemarker", False)):
+        if column in rows.columns:
+            rows = rows.where(F.col(column).cast("boolean") == wanted)
+    return rows.where(F.col("key").startswith(prefix)).select(
+        "key", F.col("size").cast("bigint").alias("size_bytes"), "etag", F.col("lastmodifieddate").cast("timestamp").alias("last_modified"))
+
+
 def capture_listing(spark: SparkSession, root: str, bucket: str, prefix: str, poll_id: int,
-                    polls_dir: str, listings_dir: str) -> tuple[DataFrame, DataFrame]:
+                    polls_dir: str, listings_dir: str, inventory: str | None = None) -> tuple[DataFrame, DataFrame]:
     """List ``root`` now and store it as a new poll with its listing.
 
     The listing is written first and the poll row last, so a reader never sees a poll
     whose listing is missing; a failed listing stores a poll with status 'error' and
     no listing rows.
     """
-    poll, listing = poll_bucket(spark, root, bucket, prefix, poll_id)
+    poll, listing = poll_bucket(spark, root, bucket, prefix, poll_id, inventory)
     if poll.first()["status"] == "ok":
         listing.write.mode("append").parquet(listings_dir)
         listing = spark.read.schema(listing.schema).parquet(listings_dir).where(F.col("poll_id") == poll_id)
@@ -99,11 +129,19 @@ def capture_listing(spark: SparkSession, root: str, bucket: str, prefix: str, po
     return poll, listing
 
 
-def poll_bucket(spark: SparkSession, root: str, bucket: str, prefix: str, poll_id: int) -> tuple[DataFrame, DataFrame]:
-    """List ``root`` now: the poll, and its listing, which is empty if the poll's status is 'error'."""
+def poll_bucket(spark: SparkSession, root: str, bucket: str, prefix: str, poll_id: int,
+                inventory: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """List ``root`` now: the poll, and its listing, which is empty if the poll's status is 'error'.
+
+    With the manifest of an ``inventory`` whose files are in ``root``, that is the listing.
+    """
     polled_at = dt.datetime.now(dt.timezone.utc)
     try:
-        listing, status = list_objects(spark, root, prefix), "ok"
+        if inventory:
+            listing = materialize(inventory_objects(spark, inventory, root, prefix), "listing")
+        else:
+            listing = list_objects(spark, root, prefix)
+        status = "ok"
     except Exception:
         # Stores fail in many ways; none of them may pass for an empty bucket or end a monitor.
         listing, status = spark.createDataFrame([], LISTING_SCHEMA), "error"

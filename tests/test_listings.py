@@ -144,3 +144,15 @@ def test_moves_gather_keys_of_one_content(spark):
             (4, "e", 1, "same")]
     got = {(r.poll_id, r.etag): (r.old_keys, r.new_keys) for r in listings.object_moves(polls, _listing(spark, rows)).collect()}
     assert got == {(3, "same"): (["a", "b"], ["C", "c", "d"]), (4, "same"): (["C", "c", "d"], ["e"])}
+
+
+def test_files_are_late_after_the_marker_only(spark):
+    polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "error"), (4, 3, "ok"), (5, 4, "ok")])
+    rows = [(1, "d/early", 1, "x"), (2, "d/_SUCCESS", 0, "m"), (2, "d/early", 1, "y"), (2, "d/back", 1, "x"), (2, "d/e/_SUCCESS", 0, "m"),
+            (3, "d/unseen", 1, "x"), (4, "d/_SUCCESS", 0, "m2"), (4, "d/early", 1, "y"), (4, "d/e/deep", 1, "x"), (4, "dd/other", 1, "x"),
+            # An overwritten file is late, one that only comes back isn't. Another folder's marker is a file.
+            (5, "d/early", 1, "x"), (5, "d/back", 1, "x"), (5, "d/", 0, "x"), (5, "d/f/_SUCCESS", 0, "m"), (5, "x_SUCCESS", 0, "m")]
+    got = {(r.folder, r.key): (r.completed_at - T0, r.late_at - T0) for r in listings.writes_after_success(polls, _listing(spark, rows)).collect()}
+    hour = dt.timedelta(hours=1)
+    assert got == {("d/", "d/early"): (hour, 4 * hour), ("d/", "d/"): (hour, 4 * hour), ("d/", "d/f/_SUCCESS"): (hour, 4 * hour),
+                   ("d/", "d/e/deep"): (hour, 3 * hour), ("d/e/", "d/e/deep"): (hour, 3 * hour)}

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.operators import money
 from riverbed.plans import graph_jobs
@@ -97,3 +98,19 @@ def test_no_paths_run_through_the_busiest_client(spark):
 def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), duckdb_connection(folder), sql)
+
+
+def test_statements_add_up_in_time_order(spark):
+    # Two transfers at one time go by id; the last one is to the sender itself, one has no time, one no amount.
+    transfers = [(1, 2, 90, 10.125), (1, 2, 90, 0.5), (2, 1, 10, 3.0), (1, 3, None, 9.0), (1, 3, 100, None), (3, 3, 5, 4.0)]
+    rows = money.client_statements(*graph(spark, transfers)).orderBy("client_id", "booked_at", "transaction_id").collect()
+    assert [(r.client_id, r.transaction_id, r.change_cents, r.balance_cents) for r in rows] == [
+        (1, 1002, 300, 300), (1, 1000, -1013, -713), (1, 1001, -50, -763),
+        (2, 1002, -300, -300), (2, 1000, 1013, 713), (2, 1001, 50, 763), (3, 1005, 0, 0)]
+
+
+def test_a_deposit_adds_to_the_balance(spark):
+    nodes, edges = graph(spark, [(1, 2, 1, 2.0)])
+    nodes = nodes.withColumn("labels", F.when(F.col("id") == 1000, F.array(F.lit("Transaction"), F.lit("Deposit"))).otherwise(F.col("labels")))
+    twice = edges.unionByName(edges.withColumn("id", F.col("id") + 9000))
+    assert {(r.client_id, r.balance_cents) for r in money.client_statements(nodes, twice).collect()} == {(1, 200), (2, 200)}

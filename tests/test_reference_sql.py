@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from riverbed.operators import categories, graph, landing, listings, patterns, rings, topics
+from riverbed.operators import categories, graph, landing, listings, money, patterns, rings, topics
 from riverbed.plans import graph_jobs, landing_jobs, monitor_jobs, stream_jobs, text_jobs, topic_jobs
 from tests.oracle import assert_same, duckdb_connection
 
@@ -34,6 +34,8 @@ CASES = [
     (monitor_jobs.listing_anomalies, listings.LISTING_ANOMALIES_SQL),
     (monitor_jobs.folder_usage, listings.FOLDER_USAGE_SQL),
     (monitor_jobs.object_moves, listings.OBJECT_MOVES_SQL),
+    (monitor_jobs.writes_after_success, listings.WRITES_AFTER_SUCCESS_SQL),
+    (landing_jobs.landing_corrections, landing.LANDING_CORRECTIONS_SQL),
     (landing_jobs.file_arrival_log, landing.FILE_ARRIVAL_LOG_SQL),
     (stream_jobs.file_arrivals_hourly, landing.FILE_ARRIVALS_HOURLY_SQL),
     (landing_jobs.file_versions, landing.FILE_VERSIONS_SQL),
@@ -48,6 +50,7 @@ CASES = [
     (stream_jobs.alert_context, topics.ALERT_CONTEXT_SQL),
     (stream_jobs.live_bucket_monitor, landing.LIVE_BUCKET_SQL),
     (graph_jobs.fraud_graph_report, rings.FRAUD_GRAPH_REPORT_SQL),
+    (graph_jobs.client_statements, money.CLIENT_STATEMENTS_SQL),
     (graph_jobs.graph_nodes_clean, graph.GRAPH_NODES_CLEAN_SQL),
     (graph_jobs.graph_edges_clean, graph.GRAPH_EDGES_CLEAN_SQL),
     (graph_jobs.dangling_edges, graph.DANGLING_EDGES_SQL),

@@ -1,10 +1,11 @@
 """Sources: live object listing and the graph reader."""
 
+import json
 import os
 from unittest.mock import MagicMock
 
 from riverbed.sources.graph import read_graph
-from riverbed.sources.objects import capture_listing, list_objects
+from riverbed.sources.objects import capture_listing, inventory_objects, list_objects
 from riverbed.streaming.topic_streams import kafka_source
 
 
@@ -60,6 +61,26 @@ def test_overwritten_objects_get_another_etag(spark, scratch):
     assert len(tags) == 2 and None not in tags
 
 
+def test_inventory_lists_folder_markers_and_current_versions(spark, scratch):
+    # A made-up inventory: bucket, key, latest, deleted, size, time, tag. CSV keys are URL-encoded.
+    rows = [("b", "in/", "true", "false", "0", "2026-01-01T00:00:00.000Z", "t0"), ("b", "in/a+b%2Fc", "true", "false", "7", "2026-01-02T00:00:00.000Z", "t1"),
+            ("b", "in/old", "false", "false", "1", "2026-01-01T00:00:00.000Z", "t2"), ("b", "in/gone", "true", "true", "", "2026-01-03T00:00:00.000Z", ""),
+            ("b", "out/x//", "true", "false", "0", "2026-01-01T00:00:00.000Z", "t3")]
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/1.csv", "w") as f:
+        f.writelines(",".join(f'"{value}"' for value in row) + "\n" for row in rows)
+    described = {"fileFormat": "CSV", "fileSchema": "Bucket, Key, IsLatest, IsDeleteMarker, Size, LastModifiedDate, ETag", "files": [{"key": "files/1.csv"}]}
+    manifest = f"{scratch}/manifest.json"
+    with open(manifest, "w") as f:
+        json.dump(described, f, indent=1)
+    assert {r.key: (r.size_bytes, r.etag) for r in inventory_objects(spark, manifest, scratch).collect()} == {
+        "in/": (0, "t0"), "in/a b/c": (7, "t1"), "out/x//": (0, "t3")}
+    poll, listing = capture_listing(spark, scratch, "b", "in", 4, f"{scratch}/polls", f"{scratch}/listings", manifest)
+    assert poll.first().status == "ok" and {r.key for r in listing.collect()} == {"in/", "in/a b/c"}
+    os.remove(f"{scratch}/files/1.csv")
+    assert capture_listing(spark, scratch, "b", "in", 5, f"{scratch}/polls", f"{scratch}/listings", manifest)[0].first().status == "error"
+
+
 def test_failed_first_capture_is_an_error_poll(spark, scratch):
     _, listing = capture_listing(spark, f"{scratch}/missing", "b", "", 1, f"{scratch}/polls", f"{scratch}/listings")
     assert listing.count() == 0
