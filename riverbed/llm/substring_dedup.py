@@ -30,15 +30,25 @@ SECOND = np.uint64(0xA0761D6478BD642F)  # tells the second hash of a word from t
 
 
 def _checks(words: np.ndarray, window: int) -> np.ndarray:
-    """A second hash of each window, of 32 bits, from differently mixed word hashes."""
-    return window_hashes(mixed(words ^ SECOND), window) >> np.uint64(32)
+    """A second hash of each window, of 32 bits: the sum of its words' hashes, mixed anew."""
+    sums = np.cumsum(np.r_[np.uint64(0), mixed(words ^ SECOND)], dtype=np.uint64)
+    return mixed(sums[window:] - sums[:-window]) >> np.uint64(32)
 
 
-def _smallest(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of windows sorted by (hash, check, id): which are the first of their kind, and which repeat in a larger id."""
+def _order(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order of windows by hash, check and id."""
+    order = np.lexsort((ids, hashes))
+    same, other = np.diff(hashes[order].view(np.int64)) == 0, np.diff(checks[order].view(np.int64)) != 0
+    # Different windows hardly ever share the first hash; if any do, the second one sorts them too.
+    return np.lexsort((ids, checks, hashes)) if (same & other).any() else order
+
+
+def _repeats(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows in that order: the first of each kind, and those that a smaller id has, once for each id."""
     new = np.r_[True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])][:len(hashes)]
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    return new, ids > ids[first]
+    once = np.r_[True, ids[1:] != ids[:-1]][:len(ids)]
+    return new, once & (ids > ids[first])
 
 
 def _groups(keys: np.ndarray) -> Iterator[slice]:
@@ -57,12 +67,12 @@ def _hash_windows(window: int, buckets: int) -> Callable:
             parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
             for doc_id, data in zip(chunk["doc_id"], chunk["data"], strict=True):
                 words = word_hashes(data.split())
-                own, places = np.unique(window_hashes(words, window), return_index=True)
-                parts.append((own, _checks(words, window)[places], np.full(len(own), doc_id, np.int64)))
+                own = window_hashes(words, window)
+                parts.append((own, _checks(words, window), np.full(len(own), doc_id, np.int64)))
             hashes, checks, ids = map(np.concatenate, zip(*parts, strict=True))
-            order = np.lexsort((ids, checks, hashes))
+            order = _order(hashes, checks, ids)
             hashes, checks, ids = hashes[order], checks[order], ids[order]
-            new, repeat = _smallest(hashes, checks, ids)
+            new, repeat = _repeats(hashes, checks, ids)
             for known, chosen in ((False, new), (True, repeat)):
                 found, check, owner = hashes[chosen], checks[chosen], ids[chosen]
                 bucket = owner % buckets if known else (found % np.uint64(buckets)).astype(np.int64)
@@ -83,9 +93,9 @@ def _find_repeats(homes: int) -> Callable:
         known = rows["known"].to_numpy(bool)
         open_, settled = rows[~known], rows[known]
         hashes, checks, ids = joined(open_, "hashes", 8), joined(open_, "checks", 4), joined(open_, "ids", 8)
-        order = np.lexsort((ids, checks, hashes))
+        order = _order(hashes, checks, ids)
         hashes, checks, ids = hashes[order], checks[order], ids[order]
-        _, repeat = _smallest(hashes, checks, ids)
+        _, repeat = _repeats(hashes, checks, ids)
         hashes = np.concatenate([hashes[repeat], joined(settled, "hashes", 8)])
         ids = np.concatenate([ids[repeat], joined(settled, "ids", 8)])
         home = ids % homes

@@ -1,7 +1,9 @@
 import random
 import re
 
-from riverbed.llm.substring_dedup import remove_repeated_passages
+import numpy as np
+
+from riverbed.llm.substring_dedup import _order, _repeats, remove_repeated_passages
 from tests.llm.rows import documents, empty, odd_rows
 
 
@@ -49,3 +51,12 @@ def test_overlapping_windows_are_one_interval(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(empty(spark)).count() == 0
+
+
+def test_windows_that_share_the_first_hash_are_told_apart():
+    # Made-up hashes: 7 belongs to two different windows, told apart by their second hash.
+    hashes, checks, ids = np.array([7, 7, 7, 7, 9], np.uint64), np.array([2, 1, 1, 1, 1], np.uint64), np.array([1, 5, 3, 5, 4])
+    order = _order(hashes, checks, ids)
+    new, repeat = _repeats(hashes[order], checks[order], ids[order])
+    assert ids[order].tolist() == [3, 5, 5, 1, 4]
+    assert new.tolist() == [True, False, False, True, True] and repeat.tolist() == [False, True, False, False, False]
