@@ -7,7 +7,8 @@ of their document. A window is removed where a document
 of smaller id has it too; overlapping windows merge into maximal intervals of words.
 
 Between tasks windows travel packed, a row for each bucket and task. Windows are equal if two
-independent hashes are, of 64 and 32 bits, so that none is taken for another one at any size.
+independent hashes are, of 64 and 8 bits: of a million million different windows, about a hundred
+are taken for another one.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ SECOND = np.uint64(0xA0761D6478BD642F)  # tells the second hash of a word from t
 
 
 def _checks(words: np.ndarray, window: int) -> np.ndarray:
-    """A second hash of each window, of 32 bits: the sum of its words' hashes, mixed anew."""
+    """A second hash of each window, of 8 bits: the sum of its words' hashes, mixed anew."""
     sums = np.cumsum(np.r_[np.uint64(0), mixed(words ^ SECOND)], dtype=np.uint64)
-    return mixed(sums[window:] - sums[:-window]) >> np.uint64(32)
+    return mixed(sums[window:] - sums[:-window]) >> np.uint64(56)
 
 
 def _order(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -78,7 +79,7 @@ def _hash_windows(window: int, buckets: int) -> Callable:
                 bucket = owner % buckets if known else (found % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owner, bucket))
                 found, check, owner, bucket = found[order], check[order], owner[order], bucket[order]
-                rows = [(int(bucket[s.start]), known, pack(found[s], 8), b"" if known else pack(check[s], 4), pack(owner[s], 8))
+                rows = [(int(bucket[s.start]), known, pack(found[s], 8), b"" if known else pack(check[s], 1), pack(owner[s], 8))
                         for s in _groups(bucket)]
                 yield pd.DataFrame(rows, columns=["bucket", "known", "hashes", "checks", "ids"])
     return run
@@ -92,7 +93,7 @@ def _find_repeats(homes: int) -> Callable:
 
         known = rows["known"].to_numpy(bool)
         open_, settled = rows[~known], rows[known]
-        hashes, checks, ids = joined(open_, "hashes", 8), joined(open_, "checks", 4), joined(open_, "ids", 8)
+        hashes, checks, ids = joined(open_, "hashes", 8), joined(open_, "checks", 1), joined(open_, "ids", 8)
         order = _order(hashes, checks, ids)
         hashes, checks, ids = hashes[order], checks[order], ids[order]
         _, repeat = _repeats(hashes, checks, ids)
