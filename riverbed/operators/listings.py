@@ -68,6 +68,14 @@ def _shift_to_next(keys: DataFrame, seq: DataFrame) -> DataFrame:
     return keys.withColumnRenamed("poll_id", "src_poll").join(follows, "src_poll").drop("src_poll")
 
 
+def _sorted_side(rows: DataFrame) -> DataFrame:
+    """Listing rows as one side of a merge join.
+
+    Listings compress so well that millions of rows can look small enough to broadcast.
+    """
+    return rows.hint("merge")
+
+
 def listing_changes(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """Keys added or removed at every ok poll after its monitor's baseline.
 
@@ -204,7 +212,7 @@ def object_modifications(polls: DataFrame, listings: DataFrame) -> DataFrame:
     prev = (_shift_to_next(keys, seq)
             .select("poll_id", "key", F.col("etag").alias("old_etag"), F.col("size_bytes").alias("old_size")))
     cur = keys.select("poll_id", "key", F.col("etag").alias("new_etag"), F.col("size_bytes").alias("new_size"))
-    return (cur.join(prev, ["poll_id", "key"]).where(F.col("old_etag") != F.col("new_etag"))
+    return (cur.join(_sorted_side(prev), ["poll_id", "key"]).where(F.col("old_etag") != F.col("new_etag"))
             .join(seq.select("poll_id", "bucket", "prefix"), "poll_id")
             .select("poll_id", "bucket", "prefix", "key", "old_etag", "new_etag", "old_size", "new_size"))
 
@@ -227,12 +235,12 @@ def object_lifetimes(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """
     seq = poll_sequence(polls)
     keys = key_sets(listings, seq)
-    continued = (keys.join(_shift_to_next(keys, seq), ["poll_id", "key"], "left_semi")
+    continued = (keys.join(_sorted_side(_shift_to_next(keys, seq)), ["poll_id", "key"], "left_semi")
                  .withColumn("continues", F.lit(1)))
     last = (seq.groupBy(*MONITOR).agg(F.max(F.struct("polled_at", "poll_id")).alias("last"))
             .select(F.col("last.poll_id").alias("poll_id"), F.lit(True).alias("at_end")))
     rows = (keys.join(seq.select("poll_id", "bucket", "prefix", "polled_at"), "poll_id")
-            .join(continued, ["poll_id", "key"], "left")
+            .join(_sorted_side(continued), ["poll_id", "key"], "left")
             .join(last, "poll_id", "left"))
     return rows.groupBy("bucket", "prefix", "key").agg(
         F.min("polled_at").alias("first_seen"),
@@ -381,7 +389,7 @@ def detection_lag(polls: DataFrame, listings: DataFrame, accuracy: int = 10000)
     added = listing_changes(polls, listings).where(F.col("change") == "added")
     modified = listings.select("poll_id", "key", "last_modified").distinct()
     times = polls.select("poll_id", "polled_at")
-    lags = (added.join(modified, ["poll_id", "key"]).join(times, "poll_id")
+    lags = (added.join(_sorted_side(modified), ["poll_id", "key"]).join(times, "poll_id")
             .select("bucket", "prefix",
                     ((F.unix_micros("polled_at") - F.unix_micros("last_modified")) / 1e6).alias("lag")))
     return lags.groupBy("bucket", "prefix").agg(
@@ -438,7 +446,7 @@ def object_moves(polls: DataFrame, listings: DataFrame) -> DataFrame:
                .select("poll_id", "key", F.coalesce("new_etag", "old_etag").alias("etag"), F.col("new_etag").isNotNull().alias("added")))
     moved = (changed.groupBy("poll_id", "etag").agg(F.bool_or("added").alias("came"), F.bool_and("added").alias("only_came"))
              .where("came AND NOT only_came").select("poll_id", "etag"))
-    gathered = changed.join(moved, ["poll_id", "etag"]).groupBy("poll_id", "etag").agg(
+    gathered = changed.join(_sorted_side(moved), ["poll_id", "etag"]).groupBy("poll_id", "etag").agg(
         F.sort_array(F.collect_list(F.when(~F.col("added"), F.col("key")))).alias("old_keys"),
         F.sort_array(F.collect_list(F.when(F.col("added"), F.col("key")))).alias("new_keys"))
     return gathered.join(later, "poll_id").select("poll_id", "bucket", "prefix", "etag", "old_keys", "new_keys")
@@ -480,7 +488,7 @@ def writes_after_success(polls: DataFrame, listings: DataFrame) -> DataFrame:
     members = (seen.select(*MONITOR, "key").distinct().select("*", F.explode(folders).alias("folder"))
                .join(complete, [*MONITOR, "folder"]).where(F.col("key") != F.concat("folder", F.lit(MARKER))))
     # A version that the completing poll lists is never late, however often it comes back.
-    versions = (seen.join(members, [*MONITOR, "key"]).where("nth >= completed.nth")
+    versions = (seen.join(_sorted_side(members), [*MONITOR, "key"]).where("nth >= completed.nth")
                 .groupBy(*MONITOR, "folder", "key", "completed", "etag").agg(F.min(F.struct("nth", "polled_at")).alias("first"))
                 .where("first.nth > completed.nth"))
     return versions.groupBy(*MONITOR, "folder", "key", F.col("completed.polled_at").alias("completed_at")).agg(

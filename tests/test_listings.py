@@ -37,6 +37,17 @@ def test_rename_overwrite_failed_poll_and_empty_bucket(spark):
     assert mods == [(2, "a", "e1", "e2")]
 
 
+@pytest.mark.parametrize("job", [listings.object_modifications, listings.object_lifetimes])
+def test_listing_rows_are_never_broadcast(spark, scratch, job):
+    _polls(spark, [(1, 0, "ok"), (2, 1, "ok")]).write.parquet(f"{scratch}/polls")
+    _listing(spark, [(p, f"k{i}", 1, f"e{p}") for p in (1, 2) for i in range(3)]).write.parquet(f"{scratch}/listings")
+    found = job(spark.read.parquet(f"{scratch}/polls"), spark.read.parquet(f"{scratch}/listings"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [poll_id#" in line and ", key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert found.count() == 3
+
+
 def test_quiet_runs_are_reported_once(spark):
     # quiet, quiet, changed, quiet, quiet after the baseline
     polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "ok"), (4, 3, "ok"), (5, 4, "ok"), (6, 5, "ok")])
