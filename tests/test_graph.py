@@ -232,6 +232,18 @@ def test_pagerank_with_co_partitioned_transitions(spark):
     assert max(abs(small[i] - large[i]) / small[i] for i in range(n)) < 1e-9
 
 
+def test_ranks_and_communities_are_never_broadcast(spark):
+    vertices = spark.createDataFrame([(i,) for i in range(6)], "id BIGINT")
+    arcs = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 0, 2.0), (4, 5, 1.0)], "a BIGINT, b BIGINT, w DOUBLE")
+    edges = arcs.selectExpr("a AS src", "b AS dst")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert communities.pagerank(vertices, arcs).count() == 6
+        assert communities.label_propagation(vertices, edges).count() == 6
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_ring_jobs_reuse_a_stored_ring_table(spark, data_dir, scratch):
     from tests.oracle import rows_of_spark
     base = f"{data_dir}/sf0.01"
