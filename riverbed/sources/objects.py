@@ -48,8 +48,8 @@ def _walk(root: str, prefix: str, share: int):
             rows = []
             while waiting and seen < share:
                 folder = waiting.pop()
-                # The prefix's own folder need not exist; another one that vanished is a failure.
-                infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=folder == top))
+                # The prefix's own folder need not exist; a root or another folder that vanished is a failure.
+                infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=folder == top != ""))
                 seen += len(infos) + 1
                 for info in infos:
                     key = info.path[len(base) + 1:]

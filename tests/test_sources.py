@@ -4,6 +4,10 @@ import json
 import os
 from unittest.mock import MagicMock
 
+import pandas as pd
+import pytest
+
+from riverbed.sources import objects
 from riverbed.sources.graph import read_graph
 from riverbed.sources.objects import capture_listing, inventory_objects, list_objects
 from riverbed.streaming.topic_streams import kafka_source
@@ -106,3 +110,10 @@ def test_topic_reader_subscribes_from_the_given_offsets():
     assert dict(call.args for call in reader.option.call_args_list) == {
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "app.messages", "startingOffsets": "earliest"}
     reader.load.assert_called_once_with()
+
+
+def test_root_that_vanishes_during_a_listing_is_a_failure(scratch):
+    top = pd.DataFrame({"folder": [""]})
+    assert [len(rows) for rows in objects._walk(scratch, "", 10)(iter([top]))] == [0]
+    with pytest.raises(FileNotFoundError):
+        list(objects._walk(f"{scratch}/gone", "", 10)(iter([top])))
