@@ -160,10 +160,10 @@ SELECT topic, count(DISTINCT key) AS n_keys_est FROM topic_records WHERE key IS
 
 def minute_counts(records: DataFrame) -> DataFrame:
     """Records and non-empty messages per topic and UTC minute of record time."""
-    return (records.groupBy("topic", F.window("timestamp", "1 minute").alias("w"))
+    return (records.groupBy("topic", F.window("timestamp", "1 minute")["start"].alias("window_start"))
             .agg(F.count("*").alias("n_records"),
                  F.count_if(F.col("value").isNotNull() & (F.length("value") > 0)).alias("n_messages"))
-            .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            .select("topic", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
                     "n_records", "n_messages"))
 
 

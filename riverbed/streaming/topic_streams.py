@@ -113,7 +113,9 @@ def counts_per_minute(records: DataFrame, out_dir: str, lateness: str = "3 hours
     record adds to its own window however late its batch is.
     """
     ledger = BatchLedger(records.sparkSession, f"{out_dir}/counts", MINUTE_SCHEMA)
-    deduped = (records.withWatermark("timestamp", lateness)
+    # A value's first byte is enough to tell empty messages, so payloads stay out of the shuffle.
+    slim = records.select(*topics.RECORD_ID, "timestamp", F.substring("value", 1, 1).alias("value"))
+    deduped = (slim.withWatermark("timestamp", lateness)
                .dropDuplicatesWithinWatermark(topics.RECORD_ID))
     run_available(deduped, lambda batch, batch_id: ledger.write(topics.minute_counts(batch), batch_id),
                   f"{out_dir}/checkpoint")

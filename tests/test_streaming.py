@@ -193,6 +193,24 @@ def test_records_two_hours_late_count(spark, scratch):
     assert sorted(r.n_records for r in counts.collect()) == [1, 2]
 
 
+def test_minute_counts_carry_no_payloads(spark, scratch, monkeypatch):
+    # Made-up records; the last one is delivered twice.
+    start = dt.datetime(2026, 3, 1, 12, 0, 59, 999_999, tzinfo=dt.timezone.utc)
+    values = [None, b"", b"\x00", b"0", "\u00e9".encode() * 1000, b"long" * 1000, b"long" * 1000]
+    rows = [(b"k", value, "app.messages", 0, min(offset, 5), start, 0) for offset, value in enumerate(values)]
+    spark.createDataFrame(rows, topic_streams.RECORD_SCHEMA).write.parquet(f"{scratch}/records")
+    records, count = stream_table(spark, f"{scratch}/records", "topic_records"), topics.minute_counts
+
+    found = topic_streams.counts_per_minute(records, f"{scratch}/out").collect()
+    minute = start.replace(second=0, microsecond=0, tzinfo=None)
+    assert [tuple(r) for r in found] == [("app.messages", minute, minute + dt.timedelta(minutes=1), 6, 4)]
+
+    # Counting by length instead of topic shows what reaches the counts of a batch.
+    monkeypatch.setattr(topics, "minute_counts", lambda batch: count(batch.withColumn("topic", F.length("value").cast("string"))))
+    found = topic_streams.counts_per_minute(records, f"{scratch}/lengths").collect()
+    assert {r.topic: r.n_records for r in found} == {None: 1, "0": 1, "1": 4}
+
+
 def test_continuous_monitor_picks_up_new_polls(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.01"
     poll_files = _split(base, "bucket_polls", f"{scratch}/staging", 3, order_by="polled_at")
