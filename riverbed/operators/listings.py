object_moves: drop keys that stayed before comparing listings

Symptom: finding moved objects shuffled every listing several times, though few keys come or go between two polls.
Evidence: on 366,942 listing rows, 67 MB were shuffled and 105 MB read: twice to drop repeated rows, and again for both sides of the join of each poll with the one before.
Fix: listing rows are shuffled once, by key and span of polls, and a window drops keys that the polls on both sides list too. Only keys that came or went are made distinct and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 217 -> 208 s, shuffle 0.93 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.01 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 185 -> 104 MB; at 6 GB of input CPU 531 -> 310 s, shuffle 5.54 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 326 -> 122 MB; with hot keys, at 1 GB of input CPU 241 -> 169 s, shuffle 0.93 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.01 GB, longest task 4 -> 1 s, peak JVM execution memory of a task 185 -> 104 MB.

@@ -17,10 +17,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from riverbed.functions.time import utc_date
 
 MONITOR = ["bucket", "prefix"]
+# Neighbouring listings are compared in spans of so many polls.
+SPAN_POLLS = 128
 
 # DuckDB building blocks for the reference SQL: the ok-poll sequence with each
 # poll's predecessor, the distinct key sets, and the change rows.
@@ -68,6 +71,29 @@ def _shift_to_next(keys: DataFrame, seq: DataFrame) -> DataFrame:
     return keys.withColumnRenamed("poll_id", "src_poll").join(follows, "src_poll").drop("src_poll")
 
 
+def _side_by_side(listings: DataFrame, seq: DataFrame) -> DataFrame:
+    """Listing rows of ok polls, partitioned so that windows over :func:`_polls_near` need no other shuffle.
+
+    ``nth`` is the poll's place in its monitor's sequence, and ``latest`` tells the last one. The sequence is cut
+    into spans, so that a key that every poll lists doesn't gather in one task. Polls at the ends of a span are
+    copied into the one beside it; the rows at ``home`` are those that have both neighbours with them.
+    """
+    w = Window.partitionBy(*MONITOR).orderBy("polled_at", "poll_id")
+    places = seq.select("poll_id", F.first("poll_id").over(w).alias("monitor"), F.row_number().over(w).alias("nth"),
+                        F.lead("poll_id").over(w).isNull().alias("latest"))
+    spans = F.array_distinct(F.array(*[F.floor((F.col("nth") + n) / SPAN_POLLS) for n in (-1, 0, 1)]))
+    places = (places.withColumn("span", F.explode(spans))
+              .withColumn("home", F.col("span") == F.floor(F.col("nth") / SPAN_POLLS)))
+    # Given a number, Spark doesn't merge partitions by size: listings compress so well that tasks would get too many rows.
+    parts = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listings.join(places, "poll_id").repartition(parts, "monitor", "span", "key")
+
+
+def _polls_near(first: int, last: int) -> WindowSpec:
+    """The same key's rows in the polls ``first`` to ``last`` places after a row's own."""
+    return Window.partitionBy("monitor", "span", "key").orderBy("nth").rangeBetween(first, last)
+
+
 def _sorted_side(rows: DataFrame) -> DataFrame:
     """Listing rows as one side of a merge join.
 
@@ -439,10 +465,15 @@ def object_moves(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """
     seq = poll_sequence(polls)
     later = seq.where(F.col("prev_poll_id").isNotNull()).select("poll_id", "bucket", "prefix")
-    keys = key_sets(listings, seq, ("etag",))
-    current = keys.join(later, "poll_id", "left_semi").withColumnRenamed("etag", "new_etag")
-    previous = _shift_to_next(keys, seq).withColumnRenamed("etag", "old_etag")
-    changed = (current.join(previous, ["poll_id", "key"], "full_outer").where("new_etag IS NULL OR old_etag IS NULL")
+    # Most keys are listed by the polls beside as well. Such rows are dropped first, so that few are left to join.
+    listed = F.bool_and(F.col("key").isNotNull() & F.col("etag").isNotNull())
+    rows = (_side_by_side(listings, seq)
+            .withColumn("came", ~F.coalesce(listed.over(_polls_near(-1, -1)), F.col("nth") == 1))
+            .withColumn("went", ~F.coalesce(listed.over(_polls_near(1, 1)), F.col("latest"))))
+    keys = key_sets(rows.where("home AND (came OR went)"), seq, ("etag", "came", "went"))
+    current = keys.select("poll_id", "key", F.col("etag").alias("new_etag"), "came")
+    previous = _shift_to_next(keys, seq).select("poll_id", "key", F.col("etag").alias("old_etag"), "went")
+    changed = (current.join(previous, ["poll_id", "key"], "full_outer").where("old_etag IS NULL AND came OR new_etag IS NULL AND went")
                .select("poll_id", "key", F.coalesce("new_etag", "old_etag").alias("etag"), F.col("new_etag").isNotNull().alias("added")))
     moved = (changed.groupBy("poll_id", "etag").agg(F.bool_or("added").alias("came"), F.bool_and("added").alias("only_came"))
              .where("came AND NOT only_came").select("poll_id", "etag"))

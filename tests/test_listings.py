@@ -22,6 +22,13 @@ def _listing(spark, rows):
         [(pid, key, size, etag, T0) for pid, key, size, etag in rows], LIST_SCHEMA)
 
 
+def _joined_rows(monkeypatch):
+    """Listing rows that jobs pass on to be joined, a table for each job."""
+    joined, key_sets = [], listings.key_sets
+    monkeypatch.setattr(listings, "key_sets", lambda rows, *rest: joined.append(rows) or key_sets(rows, *rest))
+    return joined
+
+
 def test_rename_overwrite_failed_poll_and_empty_bucket(spark):
     polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "error"), (4, 3, "ok"), (5, 4, "ok"), (6, 5, "ok")])
     rows = [(1, "a", 1, "e1"), (1, "b", 1, "e1"), (1, "b", 1, "e1"),
@@ -157,6 +164,25 @@ def test_moves_gather_keys_of_one_content(spark):
     assert got == {(3, "same"): (["a", "b"], ["C", "c", "d"]), (4, "same"): (["C", "c", "d"], ["e"])}
 
 
+@pytest.mark.parametrize("span", [2, 128])
+def test_moves_join_only_keys_that_came_or_went(spark, monkeypatch, span):
+    monkeypatch.setattr(listings, "SPAN_POLLS", span)
+    joined = _joined_rows(monkeypatch)
+    polls = _polls(spark, [(p, p, "ok") for p in range(1, 7)])
+    rows = [(p, key, 1, etag) for p in range(1, 7) for key, etag in (("stays", "s"), ("stays", "s"), (f"name {p}", "m"))]
+    got = {(r.poll_id, r.etag): (r.old_keys, r.new_keys) for r in listings.object_moves(polls, _listing(spark, rows)).collect()}
+    assert got == {(p, "m"): ([f"name {p - 1}"], [f"name {p}"]) for p in range(2, 7)}
+    assert {r.key for r in joined[0].collect()} == {f"name {p}" for p in range(1, 7)}
+
+
+def test_moves_match_nothing_without_key_or_etag(spark):
+    polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "ok")])
+    rows = [(1, "a", 1, None), (1, "b", 1, "x"), (2, "a", 1, "x"), (2, "a", 1, "x"), (3, "a", 1, None), (3, "c", 1, "x"),
+            (1, None, 1, "n"), (2, None, 1, "n"), (1, "d", 1, None), (2, "e", 1, None)]
+    got = {(r.poll_id, r.etag): (r.old_keys, r.new_keys) for r in listings.object_moves(polls, _listing(spark, rows)).collect()}
+    assert got == {(2, "x"): (["b"], ["a"]), (3, "x"): (["a"], ["c"]), (2, "n"): ([], [])}
+
+
 def test_files_are_late_after_the_marker_only(spark):
     polls = _polls(spark, [(1, 0, "ok"), (2, 1, "ok"), (3, 2, "error"), (4, 3, "ok"), (5, 4, "ok")])
     rows = [(1, "d/early", 1, "x"), (2, "d/_SUCCESS", 0, "m"), (2, "d/early", 1, "y"), (2, "d/back", 1, "x"), (2, "d/e/_SUCCESS", 0, "m"),
