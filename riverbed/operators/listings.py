object_modifications: drop unchanged objects before comparing listings

Symptom: finding overwritten objects shuffled every listing three times, though few objects change between two polls.
Evidence: on 366,942 listing rows, 57 MB were shuffled and 74 MB read to find 317 overwrites.
Fix: listing rows are shuffled once, by key and span of polls, and a window keeps only those with two versions among their own poll and the ones beside it. The join compares just these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 212 -> 152 s, shuffle 0.78 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 153 -> 70 MB; at 6 GB of input CPU 501 -> 252 s, shuffle 4.69 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 314 -> 85 MB; with hot keys, at 1 GB of input CPU 186 -> 170 s, shuffle 0.78 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 153 -> 70 MB.

@@ -234,7 +234,10 @@ def snapshot_diff(polls: DataFrame, listings: DataFrame, poll_a: int, poll_b: in
 def object_modifications(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """Keys kept between consecutive ok polls whose etag changed (overwrites in place)."""
     seq = poll_sequence(polls)
-    keys = key_sets(listings, seq, ("etag", "size_bytes"))
+    # Most objects stay as they are. Their rows are dropped first, so that few are left to join.
+    near = _polls_near(-1, 1)
+    rows = _side_by_side(listings, seq).withColumn("overwritten", F.min("etag").over(near) != F.max("etag").over(near))
+    keys = key_sets(rows.where("home AND overwritten"), seq, ("etag", "size_bytes"))
     prev = (_shift_to_next(keys, seq)
             .select("poll_id", "key", F.col("etag").alias("old_etag"), F.col("size_bytes").alias("old_size")))
     cur = keys.select("poll_id", "key", F.col("etag").alias("new_etag"), F.col("size_bytes").alias("new_size"))

@@ -44,6 +44,19 @@ def test_rename_overwrite_failed_poll_and_empty_bucket(spark):
     assert mods == [(2, "a", "e1", "e2")]
 
 
+@pytest.mark.parametrize("span", [2, 128])
+def test_modifications_join_only_overwritten_objects(spark, monkeypatch, span):
+    monkeypatch.setattr(listings, "SPAN_POLLS", span)
+    joined = _joined_rows(monkeypatch)
+    polls = _polls(spark, [(p, p, "ok") for p in range(1, 7)])
+    rows = [(p, key, p, etag) for p in range(1, 7) for key, etag in (("stays", "s"), ("stays", "s"), ("changes", f"e{p}"), (None, f"e{p}"))]
+    # No etag differs from none; of a key listed twice, each version is compared.
+    rows += [(1, "unknown", 1, None), (2, "unknown", 1, "u"), (3, "twice", 1, "a"), (4, "twice", 1, "a"), (4, "twice", 2, "b")]
+    got = {tuple(r)[3:] for r in listings.object_modifications(polls, _listing(spark, rows)).collect()}
+    assert got == {("changes", f"e{p - 1}", f"e{p}", p - 1, p) for p in range(2, 7)} | {("twice", "a", "b", 1, 2)}
+    assert {r.key for r in joined[0].collect()} == {"changes", "twice", None}
+
+
 @pytest.mark.parametrize("job", [listings.object_modifications, listings.object_lifetimes])
 def test_listing_rows_are_never_broadcast(spark, scratch, job):
     _polls(spark, [(1, 0, "ok"), (2, 1, "ok")]).write.parquet(f"{scratch}/polls")
